@@ -131,9 +131,9 @@ def top_contacts_of_busiest(dist: DataFrame, n: int = 10) -> DataFrame:
 
 def unique_recipient_domains(df: DataFrame, home_domain: str) -> DataFrame:
     """Distinct trimmed, lower-cased, non-empty, non-home recipient domains."""
-    d = F.lower(F.trim(F.explode("recipient_domain")))
     return (
-        df.select(d.alias("domain"))
+        df.select(F.explode("recipient_domain").alias("domain"))
+        .select(F.lower(F.trim("domain")).alias("domain"))
         .filter((F.col("domain") != "") & (F.col("domain") != home_domain.lower()))
         .distinct()
     )

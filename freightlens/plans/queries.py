@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.functions.text import clean_body, party_set_key
-from freightlens.operators import contacts, crosswalk, linking, messages
+from freightlens.operators import audits, contacts, crosswalk, directory, linking, reports, threads
 from freightlens.plans.run import TrackingRun
 
 _RUNS: dict = {}
@@ -176,3 +176,301 @@ def carrier_automation_candidates(spark: SparkSession, root: str) -> DataFrame:
     return c.select(
         "carrier_code", "carrier_name", "top_address", "top_pct", "total", "confidence_score", "unique_addresses"
     )
+
+
+# -- directory and raw-mail audits ----------------------------------------------
+
+def worker_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Staff with job, branch rollup, location and personal mailbox name."""
+    t = run_for(spark, root).tables
+    return directory.worker_directory(t.workers, t.branches)
+
+
+def classify_mailboxes(spark: SparkSession, root: str) -> DataFrame:
+    """Every receiving mailbox seen in mail, as an individual's or a shared one."""
+    t = run_for(spark, root).tables
+    return directory.classify_mailboxes(t.message_events, directory.worker_directory(t.workers, t.branches))
+
+
+def flatten_mailboxes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per receiving mailbox of each notification."""
+    return directory.flatten_mailboxes(run_for(spark, root).events)
+
+
+def messages_with_workers(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted messages with the sender's login and mailbox type and the staff among recipients."""
+    run = run_for(spark, root)
+    t = run.tables
+    d = directory.worker_directory(t.workers, t.branches)
+    return directory.attach_workers(run.extract(), d, directory.classify_mailboxes(t.message_events, d))
+
+
+def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Message ids delivered more than once, with copies, mailboxes, body versions and receive gap."""
+    return audits.duplicate_delivery_report(run_for(spark, root).events)
+
+
+def sender_volume_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Sending domains by volume, to expose skew and automated senders."""
+    return audits.sender_volume_by_domain(run_for(spark, root).events)
+
+
+def thread_summary(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return audits.thread_summary(run.events, run.config.home_domain)
+
+
+def send_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return audits.send_hour_profile(run.events, run.config.home_domain)
+
+
+def message_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Validation status of every notification row ('ok' or the first failed check)."""
+    return audits.validation_status(run_for(spark, root).events).select("message_id", "time_received_utc", "status")
+
+
+def strip_tags_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Tag-stripping fallback text of every notification row."""
+    from freightlens.functions.text import strip_tags
+
+    return run_for(spark, root).events.select(
+        "message_id", "time_received_utc", strip_tags(F.col("email_text")).alias("text_fallback")
+    )
+
+
+# -- extract-level reports --------------------------------------------------------
+
+
+def profile_extract(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_extract(run_for(spark, root).extract())
+
+
+def message_fanout(spark: SparkSession, root: str) -> DataFrame:
+    return reports.message_fanout(run_for(spark, root).extract())
+
+
+def unique_recipient_domains(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return contacts.unique_recipient_domains(run.extract(), run.config.home_domain)
+
+
+def domain_overlap(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return contacts.domain_overlap(run.extract(False), run.config.home_domain).select(
+        "domain", "home_rows", "external_rows", "side"
+    )
+
+
+def number_thread_messages(spark: SparkSession, root: str) -> DataFrame:
+    rows = threads.number_thread_messages(run_for(spark, root).extract())
+    return rows.select("message_id", "time_received_utc", "conversation_id", "position")
+
+
+def largest_threads(spark: SparkSession, root: str) -> DataFrame:
+    return threads.largest_threads(run_for(spark, root).extract(), 25).select("conversation_id", "messages", "rank")
+
+
+def thread_timeline(spark: SparkSession, root: str, conversation_id: str | None = None) -> DataFrame:
+    """One thread's messages in send order; by default the thread with the most messages."""
+    ext = run_for(spark, root).extract()
+    if conversation_id is None:
+        top = threads.largest_threads(ext, 1).select(F.col("conversation_id").alias("_c"))
+        rows = ext.join(top, ext["conversation_id"] == top["_c"], "left_semi")
+    else:
+        rows = ext.filter(F.col("conversation_id") == F.lit(conversation_id))
+    return threads.number_thread_messages(rows).select("position", "message_id", "time_sent_utc", "sender", "subject")
+
+
+def cleaning_stats(spark: SparkSession, root: str) -> DataFrame:
+    ext = run_for(spark, root).extract().select("email_text")
+    return reports.cleaning_stats(ext.withColumn("email_text_clean", clean_body(F.col("email_text"))))
+
+
+def export_truncated_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted messages with the cleaned body cut to 32,000 characters and no raw HTML."""
+    from freightlens.sources.sinks import truncated_bodies
+
+    return truncated_bodies(run_for(spark, root).extract())
+
+
+# -- crosswalk reports --------------------------------------------------------------
+
+
+def crosswalk_stats(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return reports.crosswalk_stats(run.crosswalk, run.lookup)
+
+
+def refnum_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Reference strings held by groups of two or more loads, which the lookup resolves to one."""
+    keys = crosswalk.lookup_keys(run_for(spark, root).crosswalk)
+    return (
+        keys.groupBy("refnum")
+        .agg(F.count_distinct("load_number").alias("loads"), F.count_distinct("party_code").alias("customers"))
+        .filter(F.col("loads") >= 2)
+    )
+
+
+# -- linking reports --------------------------------------------------------------------
+
+
+def enrichment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.enrichment_summary(run_for(spark, root).identified())
+
+
+def match_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.match_rate(run_for(spark, root).identified())
+
+
+def match_count_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return reports.match_count_histogram(run_for(spark, root).identified())
+
+
+def propagation_gain(spark: SparkSession, root: str) -> DataFrame:
+    return reports.propagation_gain(run_for(spark, root).linked())
+
+
+def messages_by_match_status(spark: SparkSession, root: str) -> DataFrame:
+    return run_for(spark, root).linked().select("message_id", (F.col("match_count") > 0).alias("matched"))
+
+
+def messages_for_customer(spark: SparkSession, root: str, customer_code: str = "C0000000") -> DataFrame:
+    rows = threads.find_by_member(run_for(spark, root).linked(), "party_codes_final", customer_code)
+    return rows.select("message_id", "conversation_id", "load_numbers_final")
+
+
+def messages_for_loads(spark: SparkSession, root: str, loads: list[str] | None = None) -> DataFrame:
+    wanted = ["400000000", "400000001", "400000002"] if loads is None else loads
+    rows = threads.find_by_any_member(run_for(spark, root).linked(), "load_numbers", wanted)
+    return rows.select("message_id", "conversation_id", "load_numbers")
+
+
+def missing_thread_loads(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return linking.missing_loads(run.linked(), run.crosswalk)
+
+
+def thread_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    linked = run.linked().filter(F.col("conversation_id").isNotNull())
+    return linking.audit_thread_loads(linked, run.crosswalk)
+
+
+def multi_row_threads(spark: SparkSession, root: str) -> DataFrame:
+    return reports.multi_row_threads(run_for(spark, root).linked())
+
+
+def unmatched_identifier_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier tokens that match no known reference, with the number of messages carrying each."""
+    linked = run_for(spark, root).linked()
+    tokens = linked.select(F.explode(F.array_except("identifiers", "matched_refnums")).alias("token"))
+    return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def crosswalk_loads_without_mail(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswalk loads that no linked tracking message mentions."""
+    run = run_for(spark, root)
+    linked = run.linked()
+    mentioned = linked.select(
+        F.explode(F.array_union("load_numbers", F.coalesce("load_numbers_final", F.array().cast("array<string>")))).alias("_l")
+    )
+    loads = run.crosswalk.groupBy("load_number").agg(
+        F.min("carrier_code").alias("carrier_code"), F.array_sort(F.collect_set("party_code")).alias("party_codes")
+    )
+    return loads.join(mentioned, loads["load_number"].cast("string") == mentioned["_l"], "left_anti")
+
+
+def load_message_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: messages, threads and send-time span of the mail that concerns it."""
+    linked = run_for(spark, root).linked()
+    per = linked.select(
+        F.explode(F.array_distinct("load_numbers_final")).alias("load_number"), "conversation_id", "time_sent_utc"
+    )
+    return per.groupBy("load_number").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("conversation_id").alias("threads"),
+        F.min("time_sent_utc").alias("first_sent"),
+        F.max("time_sent_utc").alias("last_sent"),
+    )
+
+
+# -- candidate-job reports ----------------------------------------------------------------
+
+
+def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    stages = [
+        ("linked", run.linked()),
+        ("external_mail", run.outreach_rows()),
+        ("first_response", run.first_response_rows()),
+        ("with_customer", run.first_response_rows().filter(F.coalesce(F.size("party_codes_final"), F.lit(0)) > 0)),
+    ]
+    return reports.filter_funnel(stages)
+
+
+def first_response_retention(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return reports.first_response_retention(run.outreach_rows(), run.first_response_rows())
+
+
+def emails_per_thread(spark: SparkSession, root: str) -> DataFrame:
+    return reports.emails_per_thread(run_for(spark, root).first_response_rows())
+
+
+def distribution_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.distribution_totals(run_for(spark, root).recipient_distribution())
+
+
+def high_concentration_groups(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return reports.high_concentration(run.customer_distribution(), run.config.high_concentration_pct)
+
+
+def candidate_summary(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return reports.candidate_summary(run.customer_distribution(), run.customer_candidates())
+
+
+def top_carriers_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    d = run_for(spark, root).recipient_distribution()
+    return contacts.top_by_volume(d, 5).select("carrier_code", "carrier_name", "total", "rank")
+
+
+def top_contacts_of_busiest(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.top_contacts_of_busiest(run_for(spark, root).recipient_distribution(), 10)
+
+
+def carrier_external_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier: the external domains our staff write to about its loads, with occurrences."""
+    run = run_for(spark, root)
+    rows = contacts.with_recipient_addresses(run.outreach_rows().filter(F.col("carrier_code").isNotNull()), run.config.home_domain)
+    doms = rows.select("carrier_code", F.explode("_addr").alias("a")).select(
+        "carrier_code", F.substring_index(F.col("a"), "@", -1).alias("domain")
+    )
+    return doms.groupBy("carrier_code", "domain").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def carrier_monthly_outreach(spark: SparkSession, root: str) -> DataFrame:
+    """Outreach messages per carrier and month, normalised by the month's workdays."""
+    rows = run_for(spark, root).outreach_rows().filter(F.col("carrier_code").isNotNull())
+    per = rows.groupBy("carrier_code", "month_start").agg(
+        F.count(F.lit(1)).alias("messages"), F.max("workdays").alias("workdays")
+    )
+    return per.select(
+        "carrier_code",
+        "month_start",
+        "messages",
+        "workdays",
+        F.when(F.col("workdays") > 0, F.col("messages") / F.col("workdays")).alias("per_workday"),
+    )
+
+
+def top_contact_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each carrier's leading outreach address month by month."""
+    run = run_for(spark, root)
+    rows = contacts.with_recipient_addresses(
+        run.outreach_rows().filter(F.col("carrier_code").isNotNull()), run.config.home_domain
+    )
+    d = contacts.top_contact(contacts.contact_distribution(rows, ["carrier_code", "month_start"], "_addr"))
+    return d.select("carrier_code", "month_start", "top_address", "top_pct", "total")
