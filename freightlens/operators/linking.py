@@ -89,10 +89,13 @@ def match_identifiers(df: DataFrame, lookup: DataFrame, use_body: bool = True) -
 
 
 def dedupe_messages(df: DataFrame) -> DataFrame:
-    """One row per message_id: the least by (time_sent_utc, time_received_utc, email_text), nulls last."""
-    return least_row_per_key(
-        df, ["message_id"], [F.col("time_sent_utc"), F.col("time_received_utc"), F.col("email_text")]
-    )
+    """One row per message_id: the least by (time_sent_utc, time_received_utc, email_text), nulls last.
+
+    Copies tied on all three are ordered further by thread, subject, sender and
+    recipients, so the pick never depends on partitioning.
+    """
+    order = ["time_sent_utc", "time_received_utc", "email_text", "conversation_id", "subject", "sender", "recipient"]
+    return least_row_per_key(df, ["message_id"], [F.col(c) for c in order if c in df.columns])
 
 
 def first_match_per_thread(df: DataFrame) -> DataFrame:
