@@ -156,3 +156,60 @@ def refnum_lookup(flat: DataFrame) -> DataFrame:
         F.col("_w._o5").alias("carrier_code"),
         F.col("_w._o7").alias("carrier_name"),
     )
+
+
+def crosswalk_validation(tables: dict[str, DataFrame], flat: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For every load, the first reason it misses the crosswalk, or 'in_crosswalk'.
+
+    Reasons in pipeline order: 'deleted' (no live activity row), 'before_start'
+    (live, but created before the window), 'no_customer' (no live order and
+    customer party), 'no_booking' (no live, non-bounced truckload booking),
+    'no_carrier_party' (booked carrier has no carrier-type party),
+    'several_carriers' (more than one carrier remains). All measures are
+    per-load aggregates joined on the load number.
+    """
+    start_ts = F.lit(dt.datetime(config.crosswalk_start.year, config.crosswalk_start.month, config.crosswalk_start.day)).cast("timestamp_ntz")
+    act = tables["load_activity"].filter(F.col("load_number").isNotNull()).groupBy("load_number").agg(
+        F.count_if(F.col("is_deleted") == 0).alias("live_activity"),
+        F.count_if((F.col("is_deleted") == 0) & (F.col("created_at") >= start_ts)).alias("in_window"),
+    )
+    chain = load_customers(
+        tables["load_activity"], tables["customer_orders"], tables["order_parties"], tables["parties"],
+        config.crosswalk_start, config.customer_prefix,
+    )
+    customers = chain.groupBy("load_number").agg(F.count_distinct("party_code").alias("customers"))
+    b = tables["load_bookings"].filter((F.col("bounced") == F.lit(False)) & (F.col("is_truckload") == F.lit(True)))
+    bookings = b.groupBy("load_number").agg(F.count(F.lit(1)).alias("bookings"))
+    carrier_types = tables["party_types"].filter(F.col("description") == config.carrier_type).select("party_type_id")
+    carrier_codes = tables["parties"].join(F.broadcast(carrier_types), "party_type_id", "left_semi").select(
+        F.col("party_code").alias("carrier_code")
+    ).distinct()
+    carriers = b.join(carrier_codes, "carrier_code", "left_semi").groupBy("load_number").agg(
+        F.count_distinct("carrier_code").alias("carriers")
+    )
+    kept = flat.select("load_number").distinct().withColumn("in_crosswalk", F.lit(True))
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    out = act.join(customers, "load_number", "left").join(bookings, "load_number", "left").join(
+        carriers, "load_number", "left"
+    ).join(kept, "load_number", "left")
+    status = (
+        F.when(F.col("in_crosswalk"), "in_crosswalk")
+        .when(z("live_activity") == 0, "deleted")
+        .when(z("in_window") == 0, "before_start")
+        .when(z("customers") == 0, "no_customer")
+        .when(z("bookings") == 0, "no_booking")
+        .when(z("carriers") == 0, "no_carrier_party")
+        .when(z("carriers") > 1, "several_carriers")
+        .otherwise("other")
+    )
+    return out.select(
+        "load_number",
+        status.alias("status"),
+        z("live_activity").cast("long").alias("live_activity"),
+        z("customers").cast("long").alias("customers"),
+        z("bookings").cast("long").alias("bookings"),
+        z("carriers").cast("long").alias("carriers"),
+    )

@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.functions.text import clean_body, party_set_key
-from freightlens.operators import audits, contacts, crosswalk, directory, linking, reports, threads
+from freightlens.operators import (
+    audits,
+    components,
+    contacts,
+    crosswalk,
+    directory,
+    linking,
+    reports,
+    responses,
+    sketches,
+    threads,
+)
 from freightlens.plans.run import TrackingRun
 
 _RUNS: dict = {}
@@ -474,3 +485,50 @@ def top_contact_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
     d = contacts.top_contact(contacts.contact_distribution(rows, ["carrier_code", "month_start"], "_addr"))
     return d.select("carrier_code", "month_start", "top_address", "top_pct", "total")
+
+
+# -- graphs, timing and estimates -----------------------------------------------------
+
+def refnum_ambiguity_components(spark: SparkSession, root: str) -> DataFrame:
+    """Loads tied together by shared reference strings, with component id and size."""
+    return components.refnum_ambiguity_components(run_for(spark, root).crosswalk)
+
+
+def shipment_case_components(spark: SparkSession, root: str) -> DataFrame:
+    """Threads grouped into shipment cases through the loads they share."""
+    return components.shipment_case_components(run_for(spark, root).linked())
+
+
+def carrier_response_latency(spark: SparkSession, root: str) -> DataFrame:
+    return responses.carrier_response_latency(run_for(spark, root).linked(False))
+
+
+def approx_response_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return responses.approx_latency_quantiles(run_for(spark, root).linked(False))
+
+
+def approx_distinct_senders_per_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct outside senders per carrier (HyperLogLog++, 1% relative error)."""
+    linked = run_for(spark, root).linked(False)
+    rows = linked.filter((F.col("sender_is_home") == 0) & F.col("carrier_code_final").isNotNull())
+    return sketches.approx_distinct(
+        rows.select(F.col("carrier_code_final").alias("carrier_code"), F.lower(F.trim("sender")).alias("s")),
+        "carrier_code",
+        F.col("s"),
+        0.01,
+        "senders_estimate",
+    )
+
+
+def approx_heavy_hitter_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """External addresses receiving at least about 1% of our outreach, from bounded-memory summaries."""
+    run = run_for(spark, root)
+    firsts = audits.first_stored_rows(run.tables.stored_order("message_events"))
+    entries = audits.outreach_address_entries(firsts, run.config.home_domain)
+    return sketches.heavy_hitters(entries, "address", 0.01)
+
+
+def crosswalk_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: why it does or does not reach the crosswalk."""
+    run = run_for(spark, root)
+    return crosswalk.crosswalk_validation(run.tables.orders(), run.crosswalk, run.config)

@@ -9,6 +9,7 @@ passing ``source="catalog"``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -139,5 +140,10 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def stored_order(self, name: str) -> DataFrame:
+        """The table with ``_file`` and ``_row`` columns giving each row's stored position."""
+        df = self[name]
+        return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
     def orders(self) -> dict[str, DataFrame]:
         return {n: self[n] for n in ORDER_TABLES}
