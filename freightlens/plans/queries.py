@@ -532,3 +532,50 @@ def crosswalk_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per load: why it does or does not reach the crosswalk."""
     run = run_for(spark, root)
     return crosswalk.crosswalk_validation(run.tables.orders(), run.crosswalk, run.config)
+
+
+# -- streaming jobs ---------------------------------------------------------------------------
+
+
+def _stream_args(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
+    from freightlens.streaming.common import source_pattern, state_dir
+
+    src = source_pattern(root)
+    return src, state_dir(spark, job, src)
+
+
+def incremental_message_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the notifications into an append-only table of distinct rows, partitioned by ingest date."""
+    from freightlens.streaming.jobs import ingest_messages
+
+    src, base = _stream_args(spark, root, "message_ingest")
+    return ingest_messages(spark, src, base)
+
+
+def streaming_hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    from freightlens.streaming.jobs import hourly_message_counts
+
+    src, base = _stream_args(spark, root, "hourly_message_counts")
+    return hourly_message_counts(spark, src, base)
+
+
+def streaming_thread_first_response(spark: SparkSession, root: str) -> DataFrame:
+    from freightlens.streaming.jobs import thread_first_response
+
+    src, base = _stream_args(spark, root, "thread_first_response")
+    return thread_first_response(spark, src, base, run_for(spark, root).config.home_domain)
+
+
+def streaming_outreach_address_counts(spark: SparkSession, root: str) -> DataFrame:
+    from freightlens.streaming.jobs import outreach_address_counts
+
+    src, base = _stream_args(spark, root, "outreach_address_counts")
+    return outreach_address_counts(spark, src, base, run_for(spark, root).config.home_domain)
+
+
+def streaming_load_mentions(spark: SparkSession, root: str) -> DataFrame:
+    from freightlens.streaming.jobs import load_mentions
+
+    run = run_for(spark, root)
+    src, base = _stream_args(spark, root, "load_mentions")
+    return load_mentions(spark, src, base, run.lookup, run.config)

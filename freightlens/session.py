@@ -35,28 +35,30 @@ def build_session(master: str | None = None, app_name: str = "freightlens", shuf
     return b.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Uses the session's ``spark.checkpoint.dir`` (the cluster's shared storage).
-    When a session has none (a local test session), a folder under the session's
-    warehouse directory is used and recorded as the session's checkpoint folder.
+    The session's ``spark.checkpoint.dir`` (the cluster's shared storage). A
+    session without one (a local test session) uses a folder under its
+    warehouse directory.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_freightlens_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_freightlens"
+    return configured
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` writes to the shared folder; returns the folder in use."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job's own tables, beside the checkpoints on shared storage."""
-    base = checkpoint_dir(spark)
+    """A stable folder for a job's own tables under the shared folder."""
+    base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
