@@ -579,3 +579,78 @@ def streaming_load_mentions(spark: SparkSession, root: str) -> DataFrame:
     run = run_for(spark, root)
     src, base = _stream_args(spark, root, "load_mentions")
     return load_mentions(spark, src, base, run.lookup, run.config)
+
+
+# -- similarity and models ----------------------------------------------------------------------
+
+CLASSIFIER_CUTOFF = "2025-05-20"
+
+
+def _first_messages(spark: SparkSession, root: str) -> DataFrame:
+    run = run_for(spark, root)
+    return audits.first_stored_rows(run.tables.stored_order("message_events")).drop("_file", "_row")
+
+
+def near_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of different messages whose cleaned bodies are nearly the same (5-word shingles)."""
+    from freightlens.operators.similarity import near_duplicate_pairs, shingles
+
+    firsts = _first_messages(spark, root)
+    cleaned = firsts.select(F.col("message_id").alias("id"), clean_body(F.col("email_text")).alias("clean"))
+    docs = cleaned.select("id", shingles(F.col("clean")).alias("shingles"))
+    pairs = near_duplicate_pairs(docs, 0.9)
+    return pairs.select(F.col("id_a").alias("message_id_a"), F.col("id_b").alias("message_id_b"), "similarity")
+
+
+def _classifier(spark: SparkSession, root: str):
+    import datetime as dt
+
+    from freightlens.operators.models import train_tracking_classifier
+    from freightlens.streaming.common import state_dir
+
+    cutoff = dt.date.fromisoformat(CLASSIFIER_CUTOFF)
+    path = state_dir(spark, "tracking_classifier", root) + "/model"
+    return train_tracking_classifier(_first_messages(spark, root), cutoff, path)
+
+
+def tracking_message_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Label held-out messages (sent on or after the cutoff) as tracking mail from their text."""
+    from freightlens.operators.models import predict_tracking
+
+    model, _, held = _classifier(spark, root)
+    return predict_tracking(model, held).select("message_id", "predicted", "score")
+
+
+def tracking_classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the tracking classifier against always predicting the majority."""
+    from freightlens.operators.models import accuracy_report, predict_tracking
+
+    model, train, held = _classifier(spark, root)
+    return accuracy_report(predict_tracking(model, held), train)
+
+
+def body_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Topics of cleaned bodies (k-means over TF-IDF), each named by its heaviest terms."""
+    from freightlens.operators.models import topic_clusters
+
+    firsts = _first_messages(spark, root)
+    docs = firsts.select("message_id", clean_body(F.col("email_text")).alias("text"))
+    return topic_clusters(docs)
+
+
+def automation_readiness_model(spark: SparkSession, root: str) -> DataFrame:
+    """Readiness score per (carrier, customer) pair from a model of how concentration persists."""
+    import datetime as dt
+
+    from freightlens.operators.models import readiness_model
+
+    run = run_for(spark, root)
+    c = run.config
+    mid = c.start + (c.end - c.start) / 2
+    cut = F.lit(dt.datetime(mid.year, mid.month, mid.day)).cast("timestamp_ntz")
+    rows = contacts.per_customer_rows(run.first_response_rows().filter(F.col("carrier_code").isNotNull()))
+    rows = contacts.with_recipient_addresses(rows, c.home_domain)
+    keys = ["carrier_code", "party_code"]
+    early = contacts.contact_distribution(rows.filter(F.col("time_sent_utc") < cut), keys, "_addr")
+    late = contacts.contact_distribution(rows.filter(F.col("time_sent_utc") >= cut), keys, "_addr")
+    return readiness_model(early, late, run.customer_distribution(), max(1, c.min_total // 2), c.min_top_pct)
