@@ -654,3 +654,25 @@ def automation_readiness_model(spark: SparkSession, root: str) -> DataFrame:
     early = contacts.contact_distribution(rows.filter(F.col("time_sent_utc") < cut), keys, "_addr")
     late = contacts.contact_distribution(rows.filter(F.col("time_sent_utc") >= cut), keys, "_addr")
     return readiness_model(early, late, run.customer_distribution(), max(1, c.min_total // 2), c.min_top_pct)
+
+
+# -- SQL export ------------------------------------------------------------------------------------
+
+EXPORT_SQL = "tracking_mail_by_classification.sql"
+EXPORT_LIMIT = 1000
+
+
+def sql_query_export(spark: SparkSession, root: str) -> DataFrame:
+    """Run the packaged SQL file with bound parameters, cap the rows, write CSV, return what was written."""
+    import os
+    import uuid
+
+    from freightlens.cli import export_sql
+    from freightlens.session import job_dir
+
+    cfg = run_for(spark, root).config
+    path = os.path.join(os.path.dirname(os.path.dirname(__file__)), "sources", "sql", EXPORT_SQL)
+    out = job_dir(spark, "sql_export", uuid.uuid4().hex, "result.csv")
+    params = {"home": cfg.home_domain, "start": str(cfg.start), "end": str(cfg.end)}
+    export_sql(spark, path, root, params, EXPORT_LIMIT, out)
+    return spark.read.option("header", True).option("inferSchema", True).csv(out)
