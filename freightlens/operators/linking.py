@@ -131,12 +131,20 @@ def link_messages(
     config: TrackingConfig = DEFAULT_CONFIG,
     dedupe: bool = True,
     propagate: bool = True,
+    materialize=None,
 ) -> DataFrame:
-    """Extracted messages -> one row per message (when ``dedupe``) with matches and thread match."""
+    """Extracted messages -> one row per message (when ``dedupe``) with matches and thread match.
+
+    ``materialize`` (e.g. a checkpoint) is applied to the identifier table (after
+    the bodies are cleaned and dropped) and to the result: both feed several
+    self-joins downstream, and cutting lineage there keeps the cleaning from
+    being planned more than once.
+    """
+    keep = materialize or (lambda df: df)
     rows = dedupe_messages(extract) if dedupe else extract
-    rows = add_identifiers(rows, config).drop("email_text", "email_text_clean")
+    rows = keep(add_identifiers(rows, config).drop("email_text", "email_text_clean"))
     matched = match_identifiers(rows, lookup)
-    return propagate_thread_match(matched) if propagate else matched
+    return keep(propagate_thread_match(matched) if propagate else matched)
 
 
 def thread_loads(rows: DataFrame, load_carriers: DataFrame) -> DataFrame:

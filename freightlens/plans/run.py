@@ -1,9 +1,13 @@
 """One analysis run over a folder of input tables.
 
-``TrackingRun`` builds each stage of the job once, lazily, and hands the same
-DataFrame to every report that needs it, so a report never re-plans the whole
-chain from scratch. Stages stay lazy plans: nothing is collected, and Spark
-only executes when a result is written or counted.
+``TrackingRun`` builds each stage of the job once and hands the same
+DataFrame to every report that needs it. Two hub stages are checkpointed to
+the shared checkpoint folder: the identifier table (bodies cleaned once, then
+dropped) and the linked messages. Downstream steps join these tables with
+their own per-thread aggregates several times; reading a written copy keeps
+those plans small, runs the body cleaning once, and means a lost executor
+recomputes from the checkpoint rather than from the raw mail. Everything else
+stays a lazy plan, and nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.operators import contacts, crosswalk, linking, messages, threads
+from freightlens.session import checkpoint_dir
 from freightlens.sources.tables import Tables
 
 
@@ -26,6 +31,11 @@ class TrackingRun:
         self.tables = Tables(spark, root, source)
         self._stages: dict = {}
 
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Write a stage to the shared checkpoint folder and continue from the written copy."""
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def _stage(self, key, build):
         if key not in self._stages:
             self._stages[key] = build()
@@ -61,14 +71,16 @@ class TrackingRun:
         """Extracted rows (copies kept) with identifiers and matches, before one row per message."""
         return self._stage(
             ("identified", home_only),
-            lambda: linking.link_messages(self.extract(home_only), self.lookup, self.config, dedupe=False, propagate=False),
+            lambda: linking.link_messages(
+                self.extract(home_only), self.lookup, self.config, dedupe=False, propagate=False, materialize=self._materialize
+            ),
         )
 
     def linked(self, home_only: bool | None = None) -> DataFrame:
         """One row per message with matches and the thread's first customer match."""
         return self._stage(
             ("linked", home_only),
-            lambda: linking.link_messages(self.extract(home_only), self.lookup, self.config),
+            lambda: linking.link_messages(self.extract(home_only), self.lookup, self.config, materialize=self._materialize),
         )
 
     def outreach_rows(self) -> DataFrame:
