@@ -21,12 +21,12 @@ from freightlens.sources.sql_files import preview, register_tables, run_sql_file
 from freightlens.sources.tables import SCHEMAS
 
 
-def export_sql(spark, sql_path: str, tables: str, params: dict, limit: int | None, out: str):
+def export_sql(spark, sql_path: str, tables: str, params: dict, limit: int | None, out: str, mode: str = "errorifexists"):
     register_tables(spark, tables, list(SCHEMAS))
     df = run_sql_file(spark, sql_path, params)
     if limit is not None:
         df = preview(df, limit)
-    write_by_suffix(df, out)
+    write_by_suffix(df, out, mode)
     return df
 
 
@@ -43,16 +43,20 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
         p.add_argument("--out", required=True)
         p.add_argument("--master", default=None)
+        p.add_argument("--overwrite", action="store_true", help="replace an existing output path")
     args = ap.parse_args(argv)
     spark = build_session(args.master)
+    fn = None
     if args.cmd == "job":
         fn = getattr(queries, args.name, None)
         if fn is None or args.name.startswith("_"):
             ap.error(f"unknown job {args.name}")
-        write_by_suffix(fn(spark, args.tables), args.out)
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    if args.cmd == "job":
+        write_by_suffix(fn(spark, args.tables), args.out, mode)
     else:
         params = dict(p.split("=", 1) for p in args.param)
-        export_sql(spark, args.path, args.tables, params, args.limit, args.out)
+        export_sql(spark, args.path, args.tables, params, args.limit, args.out, mode)
     return 0
 
 

@@ -74,7 +74,7 @@ def train_tracking_classifier(messages: DataFrame, cutoff: dt.date, model_path:
     train, held = split_by_time(rows, cutoff)
     model = classifier_pipeline().fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return model, train, held
 
 

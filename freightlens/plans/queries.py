@@ -609,7 +609,9 @@ def _classifier(spark: SparkSession, root: str):
     from freightlens.streaming.common import state_dir
 
     cutoff = dt.date.fromisoformat(CLASSIFIER_CUTOFF)
-    path = state_dir(spark, "tracking_classifier", root) + "/model"
+    import uuid
+
+    path = state_dir(spark, "tracking_classifier", root) + f"/model-{uuid.uuid4().hex}"
     return train_tracking_classifier(_first_messages(spark, root), cutoff, path)
 
 
