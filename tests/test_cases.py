@@ -198,3 +198,16 @@ def test_distribution_order_and_totals(spark):
 def test_external_addresses_keep_case_variants_separately(spark):
     got = one(spark, lambda c: T.external_addresses(c, HOME), ["Ops@C.example ", "ops@c.example", "me@haulmark.example", "none"], "v array<string>")
     assert got == ["ops@c.example", "ops@c.example"]
+
+
+def test_thread_numbering_when_one_thread_dominates(spark):
+    base = dt.datetime(2025, 3, 3)
+    rows = [("hot", f"m{i:04d}", base + dt.timedelta(minutes=i % 50), base) for i in range(400)]
+    rows += [("small", "a", base, base), ("small", "b", base, base), (None, "z", None, base)]
+    df = spark.createDataFrame(rows, "conversation_id string, message_id string, time_sent_utc timestamp_ntz, time_received_utc timestamp_ntz")
+    out = threads.number_thread_messages(df, partitions=8)
+    hot = sorted((r.time_sent_utc, r.message_id, r.position) for r in out.filter(F.col("conversation_id") == "hot").collect())
+    assert [p for _, _, p in hot] == list(range(1, 401))
+    small = {r.message_id: r.position for r in out.filter(F.col("conversation_id") == "small").collect()}
+    assert small == {"a": 1, "b": 2}
+    assert out.filter(F.col("conversation_id").isNull()).first().position == 1
