@@ -33,3 +33,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
     r = right.withColumnRenamed(key, "_k")
     out = left.join(r, left[key].eqNullSafe(r["_k"]), how)
     return out.drop("_k") if how not in ("left_semi", "left_anti") else out
+
+
+def with_row(df: DataFrame, one: DataFrame) -> DataFrame:
+    """Add the columns of a one-row DataFrame to every row of ``df``.
+
+    The row is a scalar subquery (evaluated once and shared by all its
+    references), so no join is planned at all.
+    """
+    packed = one.select(F.struct(*one.columns).alias("_row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one.columns])

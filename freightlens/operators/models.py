@@ -86,8 +86,8 @@ def predict_tracking(model, held: DataFrame) -> DataFrame:
 
 def accuracy_report(predictions: DataFrame, train: DataFrame) -> DataFrame:
     """Held-out accuracy and the accuracy of always predicting the training majority."""
-    majority = train.agg((F.avg("label") >= 0.5).alias("_maj")).withColumn("_k", F.lit(1))
-    joined = predictions.withColumn("_k", F.lit(1)).join(F.broadcast(majority), "_k")
+    majority = train.agg(F.avg("label") >= 0.5).scalar()
+    joined = predictions.withColumn("_maj", majority)
     return joined.agg(
         F.avg((F.col("predicted") == (F.col("label") == 1)).cast("double")).alias("accuracy"),
         F.avg((F.col("_maj") == (F.col("label") == 1)).cast("double")).alias("majority_accuracy"),

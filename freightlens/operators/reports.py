@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.operators.common import with_row
+
 
 def _pct(n, d):
     return F.try_divide(F.lit(100.0) * n, d)
 
 
-def _one_row_join(df: DataFrame, one: DataFrame) -> DataFrame:
-    """Attach a one-row result to every row (broadcast equi-join on a constant key)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(one.withColumn("_k", F.lit(1))), "_k").drop("_k")
-
-
 def profile_extract(extract: DataFrame) -> DataFrame:
     return extract.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -46,7 +43,7 @@ def crosswalk_stats(flat: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("grouped_rows")
     )
     keys = lookup.agg(F.count(F.lit(1)).alias("lookup_keys"))
-    return _one_row_join(_one_row_join(flat_rows, grouped), keys)
+    return with_row(with_row(flat_rows, grouped), keys)
 
 
 def enrichment_summary(rows: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def match_count_histogram(rows: DataFrame, n: int = 10) -> DataFrame:
     freq = matched.groupBy("match_count").agg(F.count(F.lit(1)).alias("emails"))
     smallest = freq.orderBy("match_count").limit(n)
     stats = matched.agg(F.avg("match_count").alias("mean_count"), F.max("match_count").cast("int").alias("max_count"))
-    return _one_row_join(smallest, stats).select("match_count", "emails", "mean_count", "max_count")
+    return with_row(smallest, stats).select("match_count", "emails", "mean_count", "max_count")
 
 
 def propagation_gain(linked: DataFrame) -> DataFrame:
@@ -116,7 +113,7 @@ def propagation_gain(linked: DataFrame) -> DataFrame:
         (_pct(a, e) - _pct(b, e)).alias("gained_points"),
         (e - a).alias("unmatched_after"),
     )
-    return _one_row_join(_one_row_join(out, customers), loads)
+    return with_row(with_row(out, customers), loads)
 
 
 def message_fanout(extract: DataFrame) -> DataFrame:
@@ -148,7 +145,7 @@ def first_response_retention(before: DataFrame, after: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias(f"emails_{tag}"), F.count_distinct("conversation_id").alias(f"threads_{tag}")
         )
 
-    both = _one_row_join(counts(before, "before"), counts(after, "after"))
+    both = with_row(counts(before, "before"), counts(after, "after"))
     return both.select(
         "emails_before",
         "emails_after",
@@ -172,13 +169,13 @@ def emails_per_thread(rows: DataFrame, bins: int = 10) -> DataFrame:
     idx = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("n") - F.col("min_rows")) * bins / width), F.lit(bins - 1))
     )
-    binned = _one_row_join(per, stats.select("min_rows", "max_rows")).select(idx.cast("int").alias("b"))
+    binned = with_row(per, stats.select("min_rows", "max_rows")).select(idx.cast("int").alias("b"))
     hist = binned.groupBy("b").agg(F.count(F.lit(1)).alias("c")).agg(
         F.map_from_entries(F.collect_list(F.struct("b", "c"))).alias("_m")
     )
     filled = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0)).cast("long"))
     t = F.col("threads")
-    return _one_row_join(stats, hist).select(
+    return with_row(stats, hist).select(
         "threads",
         "mean_rows",
         "min_rows",
@@ -216,7 +213,7 @@ def candidate_summary(dist: DataFrame, candidates: DataFrame) -> DataFrame:
         F.avg("confidence_score").alias("mean_score"),
         F.median("unique_addresses").cast("double").alias("median_unique_addresses"),
     )
-    both = _one_row_join(cands, groups)
+    both = with_row(cands, groups)
     return both.select(
         "candidates",
         "groups",
