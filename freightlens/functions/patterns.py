@@ -24,6 +24,10 @@ IDENTIFIER_PATTERNS: tuple[tuple[str, int], ...] = (
 # The six-to-seven digit pattern (eighth above) is used on subjects only.
 SUBJECT_ONLY_PATTERN = 7
 
+# Literals a match of a pattern must contain (by pattern index): a text without
+# any of them cannot match, so the regex is skipped for it.
+PATTERN_LITERALS = {2: ("REF",), 3: ("LOAD", "LID"), 4: ("ORD",), 5: ("SHIP",), 8: ("#",)}
+
 # A mail address anywhere in a text (the "|" inside the last class is literal).
 ADDRESS = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}\b"
 

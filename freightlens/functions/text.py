@@ -145,13 +145,26 @@ def clean_body(c: Column, keep_newlines: bool = False) -> Column:
 # Identifiers
 
 
-def identifier_patterns(prefixes: tuple[str, ...]) -> list[tuple[str, int]]:
+def identifier_patterns(prefixes: tuple[str, ...]) -> list[tuple[str, int, tuple[str, ...]]]:
+    """(pattern, group, required literals) for each identifier pattern."""
     alt = "|".join(prefixes)
-    return [("(?U)" + p.replace("{prefixes}", alt), g) for p, g in P.IDENTIFIER_PATTERNS]
-
-
-def _extract_all(upper_text: Column, pats: list[tuple[str, int]]) -> Column:
-    parts = [F.regexp_extract_all(upper_text, F.lit(p), g) for p, g in pats]
+    return [
+        ("(?U)" + p.replace("{prefixes}", alt), g, P.PATTERN_LITERALS.get(i, ()))
+        for i, (p, g) in enumerate(P.IDENTIFIER_PATTERNS)
+    ]
+
+
+def _extract_all(upper_text: Column, pats: list[tuple[str, int, tuple[str, ...]]]) -> Column:
+    parts = []
+    for p, g, literals in pats:
+        found = F.regexp_extract_all(upper_text, F.lit(p), g)
+        if literals:
+            present = None
+            for lit in literals:
+                test = F.instr(upper_text, lit) > 0
+                present = test if present is None else present | test
+            found = F.when(present, found).otherwise(F.array().cast("array<string>"))
+        parts.append(found)
     return F.array_sort(F.array_distinct(F.concat(*parts)))
 
 

@@ -43,3 +43,17 @@ def with_row(df: DataFrame, one: DataFrame) -> DataFrame:
     """
     packed = one.select(F.struct(*one.columns).alias("_row")).scalar()
     return df.select("*", *[packed[c].alias(c) for c in one.columns])
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition when a scan yields fewer partitions than cores.
+
+    Text work (regexes, entity decoding) is CPU-bound per row. A file made of a
+    single large row group is one input split, so without this step one task
+    would clean every body. On a cluster reading many files the input already
+    has more partitions than cores and nothing changes.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

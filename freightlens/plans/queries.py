@@ -25,6 +25,7 @@ from freightlens.operators import (
     sketches,
     threads,
 )
+from freightlens.operators.common import spread_for_cpu
 from freightlens.plans.run import TrackingRun
 
 _RUNS: dict = {}
@@ -86,14 +87,15 @@ def refnum_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_message_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Plain-text body of every notification row (copies kept)."""
-    ev = run_for(spark, root).events
+    ev = spread_for_cpu(run_for(spark, root).events.select("message_id", "time_received_utc", "email_text"))
     return ev.select("message_id", "time_received_utc", clean_body(F.col("email_text")).alias("email_text_clean"))
 
 
 def message_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Identifier candidates from the subject and the cleaned body of every notification row."""
     run = run_for(spark, root)
-    rows = linking.add_identifiers(run.events.select("message_id", "time_received_utc", "subject", "email_text"), run.config)
+    rows = spread_for_cpu(run.events.select("message_id", "time_received_utc", "subject", "email_text"))
+    rows = linking.add_identifiers(rows, run.config)
     return rows.select("message_id", "time_received_utc", "ids_subject", "ids_body")
 
 
@@ -245,9 +247,8 @@ def strip_tags_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Tag-stripping fallback text of every notification row."""
     from freightlens.functions.text import strip_tags
 
-    return run_for(spark, root).events.select(
-        "message_id", "time_received_utc", strip_tags(F.col("email_text")).alias("text_fallback")
-    )
+    ev = spread_for_cpu(run_for(spark, root).events.select("message_id", "time_received_utc", "email_text"))
+    return ev.select("message_id", "time_received_utc", strip_tags(F.col("email_text")).alias("text_fallback"))
 
 
 # -- extract-level reports --------------------------------------------------------
