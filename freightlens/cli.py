@@ -5,6 +5,7 @@ Examples::
     python -m freightlens.cli job customer_automation_candidates --tables /data/tables --out cands.csv
     python -m freightlens.cli sql my_query.sql --tables /data/tables --param start=2025-02-03 \\
         --param end=2025-06-13 --limit 1000 --out result.parquet
+    python -m freightlens.cli pipeline --tables /data/tables --out /shared/runs/2025-06-16
 
 Output is Parquet when the path ends in ``.parquet`` and CSV (lists as JSON
 text) otherwise. Run it with ``spark-submit`` on a cluster.
@@ -39,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("path")
     s.add_argument("--param", action="append", default=[], help="name=value")
     s.add_argument("--limit", type=int, default=None)
-    for p in (j, s):
+    r = sub.add_parser("pipeline", help="write every production output of one run into a new folder")
+    for p in (j, s, r):
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
         p.add_argument("--out", required=True)
         p.add_argument("--master", default=None)
@@ -54,6 +56,10 @@ def main(argv: list[str] | None = None) -> int:
     mode = "overwrite" if args.overwrite else "errorifexists"
     if args.cmd == "job":
         write_by_suffix(fn(spark, args.tables), args.out, mode)
+    elif args.cmd == "pipeline":
+        from freightlens.plans.exports import run_pipeline
+
+        run_pipeline(spark, args.tables, args.out)
     else:
         params = dict(p.split("=", 1) for p in args.param)
         export_sql(spark, args.path, args.tables, params, args.limit, args.out, mode)
