@@ -68,12 +68,13 @@ def attach_workers(messages: DataFrame, directory: DataFrame, mailbox_types: Dat
 
     A sender matching several directory rows yields one row per match. Recipient
     logins are found by exploding (message row, recipient) pairs and joining the
-    directory on the address, then collected per message row.
+    directory on the address, then collected per message row; the row key is the
+    whole (narrow) input row, so pass only the columns the result needs.
     """
     d = directory.filter(F.col("email_address").isNotNull()).select(
         F.col("email_address").alias("_addr"), "login", "mailbox"
     )
-    rows = messages.withColumn("_row", F.struct("message_id", "time_received_utc", "sender", "recipient", "mailboxes", "subject"))
+    rows = messages.withColumn("_row", F.struct(*messages.columns))
     recips = (
         rows.select("_row", F.explode(F.array_distinct("recipient")).alias("_addr"))
         .join(d.select("_addr", "login"), "_addr")

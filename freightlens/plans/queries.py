@@ -215,7 +215,8 @@ def messages_with_workers(spark: SparkSession, root: str) -> DataFrame:
     run = run_for(spark, root)
     t = run.tables
     d = directory.worker_directory(t.workers, t.branches)
-    return directory.attach_workers(run.extract(), d, directory.classify_mailboxes(t.message_events, d))
+    ext = run.extract().select("message_id", "time_received_utc", "sender", "recipient")
+    return directory.attach_workers(ext, d, directory.classify_mailboxes(t.message_events, d))
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -275,8 +276,8 @@ def domain_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_thread_messages(spark: SparkSession, root: str) -> DataFrame:
-    rows = threads.number_thread_messages(run_for(spark, root).extract())
-    return rows.select("message_id", "time_received_utc", "conversation_id", "position")
+    ext = run_for(spark, root).extract().select("message_id", "time_received_utc", "conversation_id", "time_sent_utc")
+    return threads.number_thread_messages(ext).select("message_id", "time_received_utc", "conversation_id", "position")
 
 
 def largest_threads(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +286,9 @@ def largest_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def thread_timeline(spark: SparkSession, root: str, conversation_id: str | None = None) -> DataFrame:
     """One thread's messages in send order; by default the thread with the most messages."""
-    ext = run_for(spark, root).extract()
+    ext = run_for(spark, root).extract().select(
+        "conversation_id", "message_id", "time_sent_utc", "time_received_utc", "sender", "subject"
+    )
     if conversation_id is None:
         top = threads.largest_threads(ext, 1).select(F.col("conversation_id").alias("_c"))
         rows = ext.join(top, ext["conversation_id"] == top["_c"], "left_semi")
@@ -524,8 +527,8 @@ def approx_distinct_senders_per_carrier(spark: SparkSession, root: str) -> DataF
 def approx_heavy_hitter_addresses(spark: SparkSession, root: str) -> DataFrame:
     """External addresses receiving at least about 1% of our outreach, from bounded-memory summaries."""
     run = run_for(spark, root)
-    firsts = audits.first_stored_rows(run.tables.stored_order("message_events"))
-    entries = audits.outreach_address_entries(firsts, run.config.home_domain)
+    rows = run.tables.stored_order("message_events").select("message_id", "sender", "recipients", "_file", "_row")
+    entries = audits.outreach_address_entries(audits.first_stored_rows(rows), run.config.home_domain)
     return sketches.heavy_hitters(entries, "address", 0.01)
 
 
@@ -587,16 +590,18 @@ def streaming_load_mentions(spark: SparkSession, root: str) -> DataFrame:
 CLASSIFIER_CUTOFF = "2025-05-20"
 
 
-def _first_messages(spark: SparkSession, root: str) -> DataFrame:
+def _first_messages(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Each message id's first row in stored order, with only ``columns``."""
     run = run_for(spark, root)
-    return audits.first_stored_rows(run.tables.stored_order("message_events")).drop("_file", "_row")
+    rows = run.tables.stored_order("message_events").select("message_id", *columns, "_file", "_row")
+    return audits.first_stored_rows(rows).drop("_file", "_row")
 
 
 def near_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different messages whose cleaned bodies are nearly the same (5-word shingles)."""
     from freightlens.operators.similarity import near_duplicate_pairs, shingles
 
-    firsts = _first_messages(spark, root)
+    firsts = spread_for_cpu(_first_messages(spark, root, ["email_text"]))
     cleaned = firsts.select(F.col("message_id").alias("id"), clean_body(F.col("email_text")).alias("clean"))
     docs = cleaned.select("id", shingles(F.col("clean")).alias("shingles"))
     pairs = near_duplicate_pairs(docs, 0.9)
@@ -613,7 +618,8 @@ def _classifier(spark: SparkSession, root: str):
     import uuid
 
     path = state_dir(spark, "tracking_classifier", root) + f"/model-{uuid.uuid4().hex}"
-    return train_tracking_classifier(_first_messages(spark, root), cutoff, path)
+    cols = ["subject", "email_text", "sender", "recipients", "classification", "time_sent_utc"]
+    return train_tracking_classifier(_first_messages(spark, root, cols), cutoff, path)
 
 
 def tracking_message_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -636,7 +642,7 @@ def body_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Topics of cleaned bodies (k-means over TF-IDF), each named by its heaviest terms."""
     from freightlens.operators.models import topic_clusters
 
-    firsts = _first_messages(spark, root)
+    firsts = spread_for_cpu(_first_messages(spark, root, ["email_text"]))
     docs = firsts.select("message_id", clean_body(F.col("email_text")).alias("text"))
     return topic_clusters(docs)
 

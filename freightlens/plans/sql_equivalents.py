@@ -260,3 +260,19 @@ SELECT message_id, time_received_utc,
        trim(regexp_replace(regexp_replace(coalesce(email_text, ''), '<[^>]+>', ' ', 'g'), '[\\s\\p{Z}]+', ' ', 'g')) AS text_fallback
 FROM message_events
 """
+
+# Extracted messages with staff identity of the sender and the staff among recipients.
+MESSAGES_WITH_WORKERS_SQL = f"""
+WITH ext AS ({EXTRACTED_MESSAGES_SQL}),
+dir AS ({WORKER_DIRECTORY_SQL}),
+boxes AS ({CLASSIFIED_MAILBOXES_SQL})
+SELECT e.message_id, e.time_received_utc, e.sender,
+       d.login AS sender_login, d.mailbox AS sender_mailbox,
+       coalesce(b.mailbox_type, 'Shared') AS sender_mailbox_type,
+       coalesce((SELECT list_sort(list_distinct(list(d2.login))) FROM dir d2
+                 WHERE d2.email_address IS NOT NULL AND list_contains(e.recipient, d2.email_address)),
+                CAST([] AS VARCHAR[])) AS recipient_logins
+FROM ext e
+LEFT JOIN dir d ON d.email_address = e.sender
+LEFT JOIN boxes b ON b.mailbox_name = d.mailbox
+"""
