@@ -69,7 +69,15 @@ def match_identifiers(df: DataFrame, lookup: DataFrame, use_body: bool = True) -
         F.max(F.array_contains(F.col("_ids.s"), F.col("refnum"))).alias("_in_subject"),
         F.max(F.array_contains(F.col("_ids.b"), F.col("refnum"))).alias("_in_body"),
     )
-    out = keyed.join(per_pair, "_ids", "left")
+    # Rows without any identifier cannot match; they bypass the join, so their
+    # shared (empty) key never becomes one hot shuffle partition.
+    has_ids = F.size(F.concat(F.col("ids_subject"), body)) > 0
+    empty = per_pair.limit(0).drop("_ids")
+    out = keyed.filter(has_ids).join(per_pair, "_ids", "left").unionByName(
+        keyed.filter(~has_ids).select(
+            *keyed.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema.fields]
+        )
+    )
     in_s = F.coalesce(F.col("_in_subject"), F.lit(False))
     in_b = F.coalesce(F.col("_in_body"), F.lit(False))
     return (
