@@ -102,6 +102,11 @@ def decode_entities(c: Column) -> Column:
     return _entity_decoder()(c)
 
 
+def html_to_text(c: Column) -> Column:
+    """Markup removed (comments, head/script/style elements, tags) and entities decoded; null is ''."""
+    return decode_entities(remove_markup(F.coalesce(c, F.lit(""))))
+
+
 def strip_headers(c: Column) -> Column:
     """Delete the text of each line (between CR/LF) that begins with a mail header name."""
     names = "|".join(P.HEADER_NAMES)
@@ -136,8 +141,7 @@ def strip_tags(c: Column) -> Column:
 def clean_body(c: Column, keep_newlines: bool = False) -> Column:
     """Raw body to plain text: newlines, markup, entities, headers, disclaimers, spaces."""
     text = F.coalesce(c, F.lit("")) if keep_newlines else strip_newlines(c)
-    text = decode_entities(remove_markup(text))
-    text = strip_disclaimers(strip_headers(text))
+    text = strip_disclaimers(strip_headers(html_to_text(text)))
     return collapse_whitespace(text)
 
 

@@ -76,6 +76,21 @@ def with_party_set(df: DataFrame, empty: str = "NO_PARTYCODE") -> DataFrame:
     return df.withColumn("party_set", party_set_key(F.col("party_codes_final"), empty))
 
 
+def recipients_by_carrier_party_set(linked: DataFrame, home_domain: str, empty: str = "NO_PARTYCODE") -> DataFrame:
+    """Recipient distribution per (carrier, sorted set of the thread's customers); each row counts once."""
+    return recipients_by_carrier(with_party_set(linked, empty), home_domain, ["carrier_code", "party_set"])
+
+
+def senders_by_carrier_party_set(linked: DataFrame, home_domain: str, empty: str = "NO_PARTYCODE") -> DataFrame:
+    """Sender distribution per (carrier, sorted set of the thread's customers)."""
+    return senders_by_carrier(with_party_set(linked, empty), home_domain, ["carrier_code", "party_set"])
+
+
+def recipients_by_carrier_customer(rows: DataFrame, home_domain: str) -> DataFrame:
+    """Recipient distribution per (carrier, customer); a row counts once per distinct thread customer."""
+    return recipients_by_carrier(per_customer_rows(rows), home_domain, ["carrier_code", "party_code"])
+
+
 def per_customer_rows(df: DataFrame) -> DataFrame:
     """One row per row and distinct customer of ``party_codes_final``; rows with none drop."""
     return df.withColumn("party_code", F.explode(F.array_distinct("party_codes_final")))

@@ -29,14 +29,16 @@ def _empty():
     return F.array().cast("array<string>")
 
 
-def add_clean_body(df: DataFrame, body: str = "email_text", keep_newlines: bool = False) -> DataFrame:
-    return df.withColumn("email_text_clean", clean_body(F.col(body), keep_newlines))
+def clean_bodies(df: DataFrame, column: str = "email_text", keep_newlines: bool = False) -> DataFrame:
+    """Adds ``email_text_clean``: the body as plain text (see :func:`clean_body`)."""
+    return df.withColumn("email_text_clean", clean_body(F.col(column), keep_newlines))
+
 
 
 def add_identifiers(df: DataFrame, config: TrackingConfig = DEFAULT_CONFIG, clean_col: str = "email_text_clean") -> DataFrame:
     """Adds ``ids_subject`` and ``ids_body``; cleans the body first when needed."""
     if clean_col not in df.columns:
-        df = add_clean_body(df)
+        df = clean_bodies(df)
     return df.withColumn("ids_subject", subject_identifiers(F.col("subject"), config.id_prefixes)).withColumn(
         "ids_body", body_identifiers(F.col(clean_col), config.id_prefixes, config.body_id_limit)
     )
@@ -155,6 +157,52 @@ def link_messages(
     return keep(propagate_thread_match(matched) if propagate else matched)
 
 
+def link_by_subject(messages: DataFrame, lookup: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every row matched on its subject identifiers only (row count kept)."""
+    from freightlens.functions.text import subject_identifiers
+
+    rows = messages.withColumn("ids_subject", subject_identifiers(F.col("subject"), config.id_prefixes)).withColumn(
+        "ids_body", _empty()
+    )
+    return match_identifiers(rows, lookup, use_body=False)
+
+
+def link_by_subject_and_body(
+    messages: DataFrame, lookup: DataFrame, config: TrackingConfig = DEFAULT_CONFIG, body_column: str = "email_text"
+) -> DataFrame:
+    """Every row matched on the union of subject and cleaned-body identifiers, with the match source."""
+    return match_identifiers(add_identifiers(clean_bodies(messages, body_column), config), lookup)
+
+
+def link_all_carriers(messages: DataFrame, lookup: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """As :func:`link_by_subject_and_body`; ``carrier_codes``/``carrier_names`` hold every matched carrier."""
+    return link_by_subject_and_body(messages, lookup, config)
+
+
+def expand_thread_loads(rows: DataFrame, flat: DataFrame) -> DataFrame:
+    """Distinct (thread, load) named by the rows, each with its crosswalk carrier (null if absent)."""
+    return thread_loads(rows, load_carriers(flat))
+
+
+def attribute_multi_load(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Credit each row to every carrier of its thread's loads that is among its own carrier codes.
+
+    Instead of pairing every row with every load of its thread, each row is
+    exploded over its own (few) carrier codes and semi-joined with the distinct
+    (thread, carrier) pairs of the thread's loads, so a thread with many rows
+    and many loads never forms row-by-load pairs. Rows without carrier codes
+    count nowhere. The carrier's name is the least crosswalk name of its loads.
+    """
+    thread_carriers = (
+        loads.filter(F.col("carrier_code").isNotNull())
+        .groupBy("conversation_id", "carrier_code")
+        .agg(F.min("carrier_name").alias("_load_carrier_name"))
+    )
+    per_carrier = rows.drop("carrier_code", "carrier_name").withColumn("carrier_code", F.explode("carrier_codes"))
+    paired = per_carrier.join(thread_carriers, ["conversation_id", "carrier_code"])
+    return paired.withColumnRenamed("_load_carrier_name", "carrier_name")
+
+
 def thread_loads(rows: DataFrame, load_carriers: DataFrame) -> DataFrame:
     """Distinct (thread, load) over the rows' load lists, each with its crosswalk carrier (null if absent)."""
     pairs = rows.select("conversation_id", F.explode("load_numbers").alias("load_number")).distinct()

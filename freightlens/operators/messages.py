@@ -65,6 +65,11 @@ def select_messages(df: DataFrame, start: dt.date, end: dt.date, topic: str = "t
     )
 
 
+def explode_recipients(df: DataFrame) -> DataFrame:
+    """One row per recipient (column ``recipient``); rows with a null or empty list disappear."""
+    return df.withColumn("recipient", F.explode("recipients")).drop("recipients")
+
+
 def drop_empty_recipients(df: DataFrame) -> DataFrame:
     """Rows with a null or empty recipient list carry no recipient and drop out."""
     return df.filter(F.size("recipients") > 0)

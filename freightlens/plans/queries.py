@@ -110,16 +110,8 @@ def link_messages_to_loads(spark: SparkSession, root: str) -> DataFrame:
 def link_messages_by_subject(spark: SparkSession, root: str) -> DataFrame:
     """Subject-only matching of every extracted row (row count kept)."""
     run = run_for(spark, root)
-    rows = run.extract().select(
-        "message_id", "time_received_utc", "conversation_id", "subject"
-    )
-    from freightlens.functions.text import subject_identifiers
-
-    rows = rows.withColumn("ids_subject", subject_identifiers(F.col("subject"), run.config.id_prefixes)).withColumn(
-        "ids_body", F.array().cast("array<string>")
-    )
-    out = linking.match_identifiers(rows, run.lookup, use_body=False)
-    return out.select(
+    rows = run.extract().select("message_id", "time_received_utc", "conversation_id", "subject")
+    return linking.link_by_subject(rows, run.lookup, run.config).select(
         "message_id",
         "time_received_utc",
         "ids_subject",
@@ -137,27 +129,23 @@ def link_messages_by_subject(spark: SparkSession, root: str) -> DataFrame:
 
 def carrier_recipient_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier: the external addresses our staff write to, ranked with shares."""
-    return run_for(spark, root).recipient_distribution().select(*DIST_COLUMNS)
+    return run_for(spark, root).carrier_contacts("outbound").select(*DIST_COLUMNS)
 
 
 def carrier_sender_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier: the external addresses that write to us, ranked with shares."""
-    return run_for(spark, root).sender_distribution().select(*DIST_COLUMNS)
+    return run_for(spark, root).carrier_contacts("inbound").select(*DIST_COLUMNS)
 
 
 def carrier_party_set_recipient_contacts(spark: SparkSession, root: str) -> DataFrame:
-    run = run_for(spark, root)
-    rows = contacts.with_party_set(run.outreach_rows(), run.config.no_party_code)
-    d = contacts.recipients_by_carrier(rows, run.config.home_domain, ["carrier_code", "party_set"])
+    """Per (carrier, set of the thread's customers): the external addresses our staff write to."""
+    d = run_for(spark, root).carrier_party_contacts("outbound")
     return d.select("carrier_code", "party_set", "carrier_name", *contacts.DIST_TAIL)
 
 
 def carrier_party_set_sender_contacts(spark: SparkSession, root: str) -> DataFrame:
-    run = run_for(spark, root)
-    from freightlens.operators.threads import drop_internal_only
-
-    rows = contacts.with_party_set(drop_internal_only(run.linked(False)), run.config.no_party_code)
-    d = contacts.senders_by_carrier(rows, run.config.home_domain, ["carrier_code", "party_set"])
+    """Per (carrier, set of the thread's customers): the external addresses that write to us."""
+    d = run_for(spark, root).carrier_party_contacts("inbound")
     return d.select("carrier_code", "party_set", "carrier_name", *contacts.DIST_TAIL)
 
 

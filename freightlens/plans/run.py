@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.operators import contacts, crosswalk, linking, messages, threads
+from freightlens.operators.common import least_row_per_key
 from freightlens.session import checkpoint_dir
 from freightlens.sources.tables import Tables
 
@@ -98,9 +99,7 @@ class TrackingRun:
         """Per (carrier, customer): the first-response outreach distribution."""
 
         def build():
-            rows = contacts.per_customer_rows(self.first_response_rows().filter(F.col("carrier_code").isNotNull()))
-            rows = contacts.with_recipient_addresses(rows, self.config.home_domain)
-            return contacts.contact_distribution(rows, ["carrier_code", "party_code"], "_addr")
+            return contacts.recipients_by_carrier_customer(self.first_response_rows(), self.config.home_domain)
 
         return self._stage("customer_dist", build)
 
@@ -126,27 +125,13 @@ class TrackingRun:
 
         def build():
             rows = self.identified()
-            loads = linking.thread_loads(rows, linking.load_carriers(self.crosswalk))
-            thread_carriers = (
-                loads.filter(F.col("carrier_code").isNotNull())
-                .groupBy("conversation_id", "carrier_code")
-                .agg(F.min("carrier_name").alias("load_carrier_name"))
-            )
+            loads = linking.expand_thread_loads(rows, self.crosswalk)
             cut = threads.until_first_response(threads.drop_internal_only(rows), self.config.home_domain)
-            per_carrier = cut.drop("carrier_code", "carrier_name").withColumn("carrier_code", F.explode("carrier_codes"))
-            paired = per_carrier.join(thread_carriers, ["conversation_id", "carrier_code"])
-            from freightlens.operators.common import least_row_per_key
-
-            slim = paired.select(
-                "message_id",
-                "carrier_code",
-                "time_sent_utc",
-                "time_received_utc",
-                "recipient",
-                F.col("load_carrier_name").alias("carrier_name"),
+            paired = linking.attribute_multi_load(cut, loads).select(
+                "message_id", "carrier_code", "time_sent_utc", "time_received_utc", "recipient", "carrier_name"
             )
             return least_row_per_key(
-                slim, ["message_id", "carrier_code"], [F.col("time_sent_utc"), F.col("time_received_utc")]
+                paired, ["message_id", "carrier_code"], [F.col("time_sent_utc"), F.col("time_received_utc")]
             )
 
         return self._stage("carrier_pairs", build)
@@ -177,3 +162,15 @@ class TrackingRun:
             "sender_dist",
             lambda: contacts.senders_by_carrier(threads.drop_internal_only(self.linked(False)), self.config.home_domain),
         )
+
+    def carrier_contacts(self, direction: str = "outbound") -> DataFrame:
+        """Per carrier: addresses we write to (``outbound``) or that write to us (``inbound``)."""
+        return self.recipient_distribution() if direction == "outbound" else self.sender_distribution()
+
+    def carrier_party_contacts(self, direction: str = "outbound") -> DataFrame:
+        """As :meth:`carrier_contacts`, per carrier and set of the thread's customers."""
+        c = self.config
+        if direction == "outbound":
+            return contacts.recipients_by_carrier_party_set(self.outreach_rows(), c.home_domain, c.no_party_code)
+        rows = threads.drop_internal_only(self.linked(False))
+        return contacts.senders_by_carrier_party_set(rows, c.home_domain, c.no_party_code)
