@@ -673,3 +673,32 @@ def sql_query_export(spark: SparkSession, root: str) -> DataFrame:
     params = {"home": cfg.home_domain, "start": str(cfg.start), "end": str(cfg.end)}
     export_sql(spark, path, root, params, EXPORT_LIMIT, out)
     return spark.read.option("header", True).option("inferSchema", True).csv(out)
+
+
+# -- added: contact changes ---------------------------------------------------------------------------
+
+
+def carrier_contact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a carrier's leading outreach address differs from its previous month's.
+
+    Built on the monthly leading-contact view; the window runs per carrier over
+    its months, so its size is bounded by the number of months, not by mail
+    volume. A change means automation aimed at the old address may go stale.
+    """
+    from pyspark.sql import Window
+
+    monthly = top_contact_by_month(spark, root)
+    w = Window.partitionBy("carrier_code").orderBy("month_start")
+    with_prev = monthly.select(
+        "carrier_code",
+        "month_start",
+        "top_address",
+        "top_pct",
+        F.lag("month_start").over(w).alias("previous_month"),
+        F.lag("top_address").over(w).alias("previous_address"),
+        F.lag("top_pct").over(w).alias("previous_pct"),
+    )
+    changed = with_prev.filter(F.col("previous_month").isNotNull() & ~F.col("top_address").eqNullSafe(F.col("previous_address")))
+    return changed.select(
+        "carrier_code", "month_start", "previous_month", "previous_address", "previous_pct", "top_address", "top_pct"
+    )

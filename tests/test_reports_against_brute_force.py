@@ -204,3 +204,20 @@ def test_response_latency(spark, case):
             per_carrier[carrier][1].append((min(t1s) - t0).total_seconds() / 60)
     exp = [(c, n, len(m), statistics.median(m) if m else None) for c, (n, m) in per_carrier.items()]
     assert sorted(norm(tuple(r)) for r in q.carrier_response_latency(spark, root).collect()) == sorted(norm(x) for x in exp)
+
+
+def test_carrier_contact_changes(spark, case):
+    root, *_, linked, _rows = case
+    rows = [r for r in brute.drop_internal(linked) if r["carrier_code"] is not None]
+    dist = brute.distribution(((r["carrier_code"], r["month_start"]), r["carrier_name"], brute.recipient_addresses(r)) for r in rows)
+    per = defaultdict(list)
+    for (c, m), d in dist.items():
+        per[c].append((m, d["addresses"][0], d["percentages"][0]))
+    exp = []
+    for c, months in per.items():
+        months.sort()
+        for (pm, pa, pp), (m, a, p) in zip(months, months[1:]):
+            if a != pa:
+                exp.append((c, m, pm, pa, pp, a, p))
+    got = sorted(norm(tuple(r)) for r in q.carrier_contact_changes(spark, root).collect())
+    assert got == sorted(norm(x) for x in exp)
