@@ -44,6 +44,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return nbrs.unionByName(selves).filter(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when the edges are disjoint stars: each leaf has one centre, no centre is a leaf.
+
+    The rounds preserve connectivity, so once the edges form such stars each
+    star is a whole component and its centre is the component's least node:
+    the exact stopping condition.
+    """
+    centres = edges.select(F.col("v").alias("u")).distinct()
+    if edges.select("u").join(centres, "u", "left_semi").limit(1).count() > 0:
+        return False
+    return edges.groupBy("u").count().filter(F.col("count") > 1).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``edges(u, v)`` of string node ids -> ``(node, component)``, component = least node id.
 
@@ -54,11 +67,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     current = edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = _small_star(_large_star(current)).checkpoint()
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

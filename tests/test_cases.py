@@ -211,3 +211,18 @@ def test_thread_numbering_when_one_thread_dominates(spark):
     small = {r.message_id: r.position for r in out.filter(F.col("conversation_id") == "small").collect()}
     assert small == {"a": 1, "b": 2}
     assert out.filter(F.col("conversation_id").isNull()).first().position == 1
+
+
+def test_connected_components_on_hard_shapes(spark):
+    from freightlens.operators.components import connected_components
+
+    edges = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(60)]  # a long chain
+    edges += [("h", f"s{i:03d}") for i in range(200)]  # a hub with many spokes
+    edges += [("x1", "y"), ("x2", "y"), ("y", "z0")]  # stars sharing a leaf
+    edges += [("solo", "solo")]  # an isolated node
+    df = spark.createDataFrame(edges, "u string, v string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert {got[f"c{i:03d}"] for i in range(61)} == {"c000"}
+    assert {got[f"s{i:03d}"] for i in range(200)} | {got["h"]} == {"h"}
+    assert {got["x1"], got["x2"], got["y"], got["z0"]} == {"x1"}
+    assert got["solo"] == "solo"
