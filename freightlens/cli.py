@@ -18,17 +18,7 @@ import argparse
 from freightlens.plans import queries
 from freightlens.session import build_session
 from freightlens.sources.sinks import write_by_suffix
-from freightlens.sources.sql_files import preview, register_tables, run_sql_file
-from freightlens.sources.tables import SCHEMAS
-
-
-def export_sql(spark, sql_path: str, tables: str, params: dict, limit: int | None, out: str, mode: str = "errorifexists"):
-    register_tables(spark, tables, list(SCHEMAS))
-    df = run_sql_file(spark, sql_path, params)
-    if limit is not None:
-        df = preview(df, limit)
-    write_by_suffix(df, out, mode)
-    return df
+from freightlens.sources.sql_files import export_sql
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -8,11 +8,15 @@ reuse the same stage plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
-from freightlens.functions.text import clean_body, party_set_key
+from freightlens.functions.text import clean_body, strip_tags
 from freightlens.operators import (
     audits,
     components,
@@ -26,7 +30,20 @@ from freightlens.operators import (
     threads,
 )
 from freightlens.operators.common import spread_for_cpu
+from freightlens.operators.models import (
+    accuracy_report,
+    predict_tracking,
+    readiness_model,
+    topic_clusters,
+    train_tracking_classifier,
+)
+from freightlens.operators.similarity import near_duplicate_pairs, shingles
 from freightlens.plans.run import TrackingRun
+from freightlens.session import job_dir
+from freightlens.sources.sinks import truncated_bodies
+from freightlens.sources.sql_files import export_sql
+from freightlens.streaming import jobs as streams
+from freightlens.streaming.common import source_pattern, state_dir
 
 _RUNS: dict = {}
 
@@ -234,7 +251,6 @@ def message_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_tags_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Tag-stripping fallback text of every notification row."""
-    from freightlens.functions.text import strip_tags
 
     ev = spread_for_cpu(run_for(spark, root).events.select("message_id", "time_received_utc", "email_text"))
     return ev.select("message_id", "time_received_utc", strip_tags(F.col("email_text")).alias("text_fallback"))
@@ -292,7 +308,6 @@ def cleaning_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def export_truncated_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Extracted messages with the cleaned body cut to 32,000 characters and no raw HTML."""
-    from freightlens.sources.sinks import truncated_bodies
 
     return truncated_bodies(run_for(spark, root).extract())
 
@@ -530,7 +545,6 @@ def crosswalk_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_args(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    from freightlens.streaming.common import source_pattern, state_dir
 
     src = source_pattern(root)
     return src, state_dir(spark, job, src)
@@ -538,39 +552,34 @@ def _stream_args(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
 
 def incremental_message_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the notifications into an append-only table of distinct rows, partitioned by ingest date."""
-    from freightlens.streaming.jobs import ingest_messages
 
     src, base = _stream_args(spark, root, "message_ingest")
-    return ingest_messages(spark, src, base)
+    return streams.ingest_messages(spark, src, base)
 
 
 def streaming_hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
-    from freightlens.streaming.jobs import hourly_message_counts
 
     src, base = _stream_args(spark, root, "hourly_message_counts")
-    return hourly_message_counts(spark, src, base)
+    return streams.hourly_message_counts(spark, src, base)
 
 
 def streaming_thread_first_response(spark: SparkSession, root: str) -> DataFrame:
-    from freightlens.streaming.jobs import thread_first_response
 
     src, base = _stream_args(spark, root, "thread_first_response")
-    return thread_first_response(spark, src, base, run_for(spark, root).config.home_domain)
+    return streams.thread_first_response(spark, src, base, run_for(spark, root).config.home_domain)
 
 
 def streaming_outreach_address_counts(spark: SparkSession, root: str) -> DataFrame:
-    from freightlens.streaming.jobs import outreach_address_counts
 
     src, base = _stream_args(spark, root, "outreach_address_counts")
-    return outreach_address_counts(spark, src, base, run_for(spark, root).config.home_domain)
+    return streams.outreach_address_counts(spark, src, base, run_for(spark, root).config.home_domain)
 
 
 def streaming_load_mentions(spark: SparkSession, root: str) -> DataFrame:
-    from freightlens.streaming.jobs import load_mentions
 
     run = run_for(spark, root)
     src, base = _stream_args(spark, root, "load_mentions")
-    return load_mentions(spark, src, base, run.lookup, run.config)
+    return streams.load_mentions(spark, src, base, run.lookup, run.config)
 
 
 # -- similarity and models ----------------------------------------------------------------------
@@ -587,7 +596,6 @@ def _first_messages(spark: SparkSession, root: str, columns: list[str]) -> DataF
 
 def near_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different messages whose cleaned bodies are nearly the same (5-word shingles)."""
-    from freightlens.operators.similarity import near_duplicate_pairs, shingles
 
     firsts = spread_for_cpu(_first_messages(spark, root, ["email_text"]))
     cleaned = firsts.select(F.col("message_id").alias("id"), clean_body(F.col("email_text")).alias("clean"))
@@ -597,13 +605,7 @@ def near_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classifier(spark: SparkSession, root: str):
-    import datetime as dt
-
-    from freightlens.operators.models import train_tracking_classifier
-    from freightlens.streaming.common import state_dir
-
     cutoff = dt.date.fromisoformat(CLASSIFIER_CUTOFF)
-    import uuid
 
     path = state_dir(spark, "tracking_classifier", root) + f"/model-{uuid.uuid4().hex}"
     cols = ["subject", "email_text", "sender", "recipients", "classification", "time_sent_utc"]
@@ -612,7 +614,6 @@ def _classifier(spark: SparkSession, root: str):
 
 def tracking_message_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Label held-out messages (sent on or after the cutoff) as tracking mail from their text."""
-    from freightlens.operators.models import predict_tracking
 
     model, _, held = _classifier(spark, root)
     return predict_tracking(model, held).select("message_id", "predicted", "score")
@@ -620,7 +621,6 @@ def tracking_message_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def tracking_classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy of the tracking classifier against always predicting the majority."""
-    from freightlens.operators.models import accuracy_report, predict_tracking
 
     model, train, held = _classifier(spark, root)
     return accuracy_report(predict_tracking(model, held), train)
@@ -628,7 +628,6 @@ def tracking_classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def body_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Topics of cleaned bodies (k-means over TF-IDF), each named by its heaviest terms."""
-    from freightlens.operators.models import topic_clusters
 
     firsts = spread_for_cpu(_first_messages(spark, root, ["email_text"]))
     docs = firsts.select("message_id", clean_body(F.col("email_text")).alias("text"))
@@ -637,9 +636,6 @@ def body_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def automation_readiness_model(spark: SparkSession, root: str) -> DataFrame:
     """Readiness score per (carrier, customer) pair from a model of how concentration persists."""
-    import datetime as dt
-
-    from freightlens.operators.models import readiness_model
 
     run = run_for(spark, root)
     c = run.config
@@ -661,11 +657,6 @@ EXPORT_LIMIT = 1000
 
 def sql_query_export(spark: SparkSession, root: str) -> DataFrame:
     """Run the packaged SQL file with bound parameters, cap the rows, write CSV, return what was written."""
-    import os
-    import uuid
-
-    from freightlens.cli import export_sql
-    from freightlens.session import job_dir
 
     cfg = run_for(spark, root).config
     path = os.path.join(os.path.dirname(os.path.dirname(__file__)), "sources", "sql", EXPORT_SQL)
@@ -685,7 +676,6 @@ def carrier_contact_changes(spark: SparkSession, root: str) -> DataFrame:
     its months, so its size is bounded by the number of months, not by mail
     volume. A change means automation aimed at the old address may go stale.
     """
-    from pyspark.sql import Window
 
     monthly = top_contact_by_month(spark, root)
     w = Window.partitionBy("carrier_code").orderBy("month_start")

@@ -11,7 +11,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.sources.tables import Tables
+from freightlens.sources.sinks import write_by_suffix
+from freightlens.sources.tables import SCHEMAS, Tables
 
 _PLACEHOLDER = re.compile(r"\{([A-Za-z_][A-Za-z0-9_]*)\}")
 
@@ -41,3 +42,15 @@ def run_sql_file(spark: SparkSession, path: str, params: dict | None = None) ->
 def preview(df: DataFrame, limit: int) -> DataFrame:
     """Cap a result at ``limit`` rows (a preview of a query's output)."""
     return df.limit(limit)
+
+
+def export_sql(
+    spark: SparkSession, sql_path: str, tables: str, params: dict, limit: int | None, out: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Run a SQL file over the table folder with bound parameters, cap it, write it by suffix."""
+    register_tables(spark, tables, list(SCHEMAS))
+    df = run_sql_file(spark, sql_path, params)
+    if limit is not None:
+        df = preview(df, limit)
+    write_by_suffix(df, out, mode)
+    return df
