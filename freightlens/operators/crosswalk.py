@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.functions.text import nulls_last
+from freightlens.functions.timeparts import day_start
 
 CROSSWALK_COLUMNS = ["load_number", "party_code", "party_name", "refnum", "carrier_code", "carrier_name"]
 GROUP_KEYS = ["load_number", "party_code", "carrier_code", "carrier_name"]
@@ -41,7 +42,7 @@ def load_customers(
 ) -> DataFrame:
     """Live loads created on or after ``start`` with each live customer party of their order."""
     a = live_rows(activity).filter(
-        F.col("created_at") >= F.lit(dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz")
+        F.col("created_at") >= day_start(start)
     ).select("load_number", "order_number")
     o = live_rows(orders).select("order_id", "order_number")
     op = live_rows(order_parties).select("order_party_id", "order_id", "party_number")
@@ -168,7 +169,7 @@ def crosswalk_validation(tables: dict[str, DataFrame], flat: DataFrame, config:
     'several_carriers' (more than one carrier remains). All measures are
     per-load aggregates joined on the load number.
     """
-    start_ts = F.lit(dt.datetime(config.crosswalk_start.year, config.crosswalk_start.month, config.crosswalk_start.day)).cast("timestamp_ntz")
+    start_ts = day_start(config.crosswalk_start)
     act = tables["load_activity"].filter(F.col("load_number").isNotNull()).groupBy("load_number").agg(
         F.count_if(F.col("is_deleted") == 0).alias("live_activity"),
         F.count_if((F.col("is_deleted") == 0) & (F.col("created_at") >= start_ts)).alias("in_window"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.functions.text import domain_of, home_flag
+from freightlens.functions.timeparts import day_start
 from freightlens.operators.common import null_safe_join
 
 EXTRACT_COLUMNS = [
@@ -47,7 +48,7 @@ EXTRACT_COLUMNS = [
 
 
 def _ts(d: dt.date) -> F.Column:
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return day_start(d)
 
 
 def select_messages(df: DataFrame, start: dt.date, end: dt.date, topic: str = "tracking", exclude: str = "noreply") -> DataFrame:

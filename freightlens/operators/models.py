@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import domain_of, strip_tags
+from freightlens.functions.timeparts import day_start
 
 
 def message_text(df: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def classifier_pipeline(features: int = 1 << 18) -> Pipeline:
 
 
 def split_by_time(df: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
-    ts = F.lit(dt.datetime(cutoff.year, cutoff.month, cutoff.day)).cast("timestamp_ntz")
+    ts = day_start(cutoff)
     return df.filter(F.col("time_sent_utc") < ts), df.filter(F.col("time_sent_utc") >= ts)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.functions.text import clean_body, strip_tags
+from freightlens.functions.timeparts import day_start
 from freightlens.operators import (
     audits,
     components,
@@ -640,7 +641,7 @@ def automation_readiness_model(spark: SparkSession, root: str) -> DataFrame:
     run = run_for(spark, root)
     c = run.config
     mid = c.start + (c.end - c.start) / 2
-    cut = F.lit(dt.datetime(mid.year, mid.month, mid.day)).cast("timestamp_ntz")
+    cut = day_start(mid)
     rows = contacts.per_customer_rows(run.first_response_rows().filter(F.col("carrier_code").isNotNull()))
     rows = contacts.with_recipient_addresses(rows, c.home_domain)
     keys = ["carrier_code", "party_code"]

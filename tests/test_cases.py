@@ -226,3 +226,21 @@ def test_connected_components_on_hard_shapes(spark):
     assert {got[f"s{i:03d}"] for i in range(200)} | {got["h"]} == {"h"}
     assert {got["x1"], got["x2"], got["y"], got["z0"]} == {"x1"}
     assert got["solo"] == "solo"
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    import os
+
+    from freightlens.plans.run import TrackingRun
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = TrackingRun(spark, root)
+        a = (utc.extract().count(), utc.crosswalk.count())
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la = TrackingRun(spark, root)
+        b = (la.extract().count(), la.crosswalk.count())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert a == b
