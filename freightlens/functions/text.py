@@ -19,10 +19,6 @@ from freightlens.functions import patterns as P
 _MAX_LEN = 2**31 - 1
 
 
-def lit_pattern(p: str) -> Column:
-    return F.lit(p)
-
-
 # --------------------------------------------------------------------------
 # Addresses and domains
 

@@ -19,6 +19,7 @@ from freightlens.functions.text import (
     half_even_pct,
     party_set_key,
 )
+from freightlens.operators.threads import filter_by_sender_side
 
 DIST_TAIL = ["addresses", "percentages", "total", "unique_addresses"]
 
@@ -66,9 +67,7 @@ def recipients_by_carrier(linked: DataFrame, home_domain: str, keys: list[str] |
 
 
 def senders_by_carrier(linked: DataFrame, home_domain: str, keys: list[str] | None = None) -> DataFrame:
-    rows = with_sender_address(
-        linked.filter(F.col("carrier_code").isNotNull() & (F.col("sender_is_home") == 0)), home_domain
-    )
+    rows = with_sender_address(filter_by_sender_side(linked, home=False).filter(F.col("carrier_code").isNotNull()), home_domain)
     return contact_distribution(rows, keys or ["carrier_code"], "_addr")
 
 
@@ -122,8 +121,10 @@ def top_by_volume(dist: DataFrame, n: int = 5) -> DataFrame:
     return ranked(dist, [F.col("total").desc(), F.col("carrier_code").asc()], n)
 
 
-def top_by_concentration(dist: DataFrame, n: int = 20) -> DataFrame:
-    return ranked(top_contact(dist), [F.col("top_pct").desc(), F.col("total").desc(), F.col("carrier_code").asc()], n)
+def top_by_concentration(dist: DataFrame, n: int = 20, keys: list[str] | None = None) -> DataFrame:
+    """Groups by leading share, then volume, then key: the review list of a distribution."""
+    order = [F.col("top_pct").desc(), F.col("total").desc(), *[F.col(k).asc() for k in (keys or ["carrier_code"])]]
+    return ranked(top_contact(dist), order, n)
 
 
 def top_candidates(candidates: DataFrame, keys: list[str], n: int = 20) -> DataFrame:

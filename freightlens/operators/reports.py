@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.operators.common import with_row
+from freightlens.operators.crosswalk import group_crosswalk
 
 
 def _pct(n, d):
@@ -39,9 +40,7 @@ def cleaning_stats(rows: DataFrame, raw: str = "email_text", clean: str = "email
 
 def crosswalk_stats(flat: DataFrame, lookup: DataFrame) -> DataFrame:
     flat_rows = flat.agg(F.count(F.lit(1)).alias("flat_rows"))
-    grouped = flat.select("load_number", "party_code", "carrier_code", "carrier_name").distinct().agg(
-        F.count(F.lit(1)).alias("grouped_rows")
-    )
+    grouped = group_crosswalk(flat).agg(F.count(F.lit(1)).alias("grouped_rows"))
     keys = lookup.agg(F.count(F.lit(1)).alias("lookup_keys"))
     return with_row(with_row(flat_rows, grouped), keys)
 

@@ -244,3 +244,34 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert a == b
+
+
+def test_inventory_helpers(spark):
+    from freightlens.config import DEFAULT_CONFIG
+
+    df = spark.createDataFrame(
+        [("m1", ["a@x.example", "b@x.example"], 1, 2), ("m2", [], 0, 0), ("m3", None, 1, 1)],
+        "message_id string, recipients array<string>, sender_is_home int, match_count int",
+    )
+    assert [r.recipient for r in messages.explode_recipients(df).collect()] == ["a@x.example", "b@x.example"]
+    assert [r.message_id for r in threads.find_by_key(df, "message_id", ["m2", "zz"]).collect()] == ["m2"]
+    assert sorted(r.message_id for r in threads.filter_by_match(df, True).collect()) == ["m1", "m3"]
+    assert [r.message_id for r in threads.filter_by_match(df, False).collect()] == ["m2"]
+    assert [r.message_id for r in threads.filter_by_sender_side(df, home=False).collect()] == ["m2"]
+
+    lookup = spark.createDataFrame(
+        [("400000001", "400000001", "C1", "T1", "A"), ("400000002", "400000002", "C1", "T2", "B")],
+        "refnum string, load_number string, party_code string, carrier_code string, carrier_name string",
+    )
+    msgs = spark.createDataFrame(
+        [("m1", "Load 400000001", "<p>also 400000002</p>")], "message_id string, subject string, email_text string"
+    )
+    r = linking.link_all_carriers(msgs, lookup, DEFAULT_CONFIG).first()
+    assert (r.carrier_codes, r.carrier_code, r.match_source) == (["T1", "T2"], "T1", "both")
+
+    flat = spark.createDataFrame(
+        [(1, "C1", "n", "a", "T1", "X"), (1, "C1", "n", "b", "T1", "X"), (1, None, None, None, "T1", "X")],
+        "load_number long, party_code string, party_name string, refnum string, carrier_code string, carrier_name string",
+    )
+    got = sorted((r.party_code or "", r.refnums) for r in crosswalk.group_crosswalk(flat).collect())
+    assert got == [("", []), ("C1", ["a", "b"])]
