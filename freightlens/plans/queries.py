@@ -693,3 +693,23 @@ def carrier_contact_changes(spark: SparkSession, root: str) -> DataFrame:
     return changed.select(
         "carrier_code", "month_start", "previous_month", "previous_address", "previous_pct", "top_address", "top_pct"
     )
+
+
+def worker_outreach_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per staff login and week: outreach messages, threads and distinct carriers.
+
+    Outreach rows (linked home-sent mail without internal-only mail) are matched
+    to the staff directory by exact sender address; senders outside the
+    directory (shared mailboxes) are left out. Weeks start on Monday.
+    """
+    run = run_for(spark, root)
+    staff = directory.worker_directory(run.tables.workers, run.tables.branches).filter(
+        F.col("email_address").isNotNull()
+    ).select(F.col("email_address").alias("sender"), "login")
+    rows = run.outreach_rows().join(staff, "sender")
+    week = F.to_date(F.date_trunc("week", F.col("time_sent_utc")))
+    return rows.groupBy("login", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("conversation_id").alias("threads"),
+        F.count_distinct("carrier_code").alias("carriers"),
+    )

@@ -221,3 +221,31 @@ def test_carrier_contact_changes(spark, case):
                 exp.append((c, m, pm, pa, pp, a, p))
     got = sorted(norm(tuple(r)) for r in q.carrier_contact_changes(spark, root).collect())
     assert got == sorted(norm(x) for x in exp)
+
+
+def test_worker_outreach_load(spark, case):
+    import datetime as dt
+
+    import duckdb
+
+    from freightlens.plans import sql_equivalents as s
+
+    root, *_, linked, _rows = case
+    con = duckdb.connect()
+    for t in ("workers", "branches"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    staff = defaultdict(list)
+    for login, addr in con.execute(f"SELECT login, email_address FROM ({s.WORKER_DIRECTORY_SQL}) WHERE email_address IS NOT NULL").fetchall():
+        staff[addr].append(login)
+    per = defaultdict(list)
+    for r in brute.drop_internal(linked):
+        for login in staff.get(r["sender"], []):
+            d = r["time_sent_utc"].date()
+            per[(login, d - dt.timedelta(days=d.weekday()))].append(r)
+    exp = [
+        (k[0], k[1], len(rs), len({r["conversation_id"] for r in rs if r["conversation_id"] is not None}),
+         len({r["carrier_code"] for r in rs if r["carrier_code"] is not None}))
+        for k, rs in per.items()
+    ]
+    got = sorted(norm(tuple(r)) for r in q.worker_outreach_load(spark, root).collect())
+    assert got == sorted(norm(x) for x in exp)
