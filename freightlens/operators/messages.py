@@ -94,7 +94,8 @@ def regroup_recipients(df: DataFrame, home_domain: str) -> DataFrame:
     flags as two further independent sorted sets.
     """
     keys = [c for c in df.columns if c != "recipients"]
-    merged = df.groupBy(*keys).agg(F.flatten(F.collect_list("recipients")).alias("_all"))
+    # collect_set merges identical recipient lists (exact repeated rows) before the shuffle.
+    merged = df.groupBy(*keys).agg(F.flatten(F.collect_set("recipients")).alias("_all"))
     recipient = F.array_sort(F.array_distinct("_all"))
     return (
         merged.withColumn("recipient", recipient)
