@@ -276,3 +276,14 @@ FROM ext e
 LEFT JOIN dir d ON d.email_address = e.sender
 LEFT JOIN boxes b ON b.mailbox_name = d.mailbox
 """
+
+# Reference strings held by groups of two or more loads.
+REFNUM_COLLISIONS_SQL = f"""
+WITH flat AS ({LOAD_CROSSWALK_SQL}),
+keys AS (
+  SELECT DISTINCT upper(refnum) AS refnum, load_number, party_code, carrier_code, carrier_name
+  FROM flat WHERE refnum IS NOT NULL AND upper(refnum) <> ''
+)
+SELECT refnum, count(DISTINCT load_number) AS loads, count(DISTINCT party_code) AS customers
+FROM keys GROUP BY refnum HAVING count(DISTINCT load_number) >= 2
+"""
