@@ -53,7 +53,10 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     would clean every body. On a cluster reading many files the input already
     has more partitions than cores and nothing changes.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    return df.repartition(target) if current < target else df
