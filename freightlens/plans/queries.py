@@ -713,3 +713,16 @@ def worker_outreach_load(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("conversation_id").alias("threads"),
         F.count_distinct("carrier_code").alias("carriers"),
     )
+
+
+def carrier_reply_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and month of our first outreach: threads, threads answered, answered share.
+
+    Uses the same per-thread first outreach and first outside reply as the
+    response-latency job, so the two reports agree.
+    """
+    per = responses.first_outreach_and_reply(run_for(spark, root).linked(False)).filter(F.col("carrier_code").isNotNull())
+    monthly = per.groupBy("carrier_code", F.trunc(F.to_date("t0"), "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("threads"), F.count("t1").alias("answered")
+    )
+    return monthly.withColumn("answered_pct", F.lit(100.0) * F.col("answered") / F.col("threads"))

@@ -204,6 +204,18 @@ def test_response_latency(spark, case):
             per_carrier[carrier][1].append((min(t1s) - t0).total_seconds() / 60)
     exp = [(c, n, len(m), statistics.median(m) if m else None) for c, (n, m) in per_carrier.items()]
     assert sorted(norm(tuple(r)) for r in q.carrier_response_latency(spark, root).collect()) == sorted(norm(x) for x in exp)
+    monthly = defaultdict(lambda: [0, 0])
+    for rs in by_thread.values():
+        t0s = [r["time_sent_utc"] for r in rs if r["sender_is_home"] == 1 and 0 in (r["recipient_is_home"] or [])]
+        carrier = max((r["carrier_code_final"] for r in rs if r["carrier_code_final"] is not None), default=None)
+        if not t0s or carrier is None:
+            continue
+        t0 = min(t0s)
+        key = (carrier, t0.date().replace(day=1))
+        monthly[key][0] += 1
+        monthly[key][1] += any(r["sender_is_home"] == 0 and r["time_sent_utc"] > t0 for r in rs)
+    exp_m = [(c, m, n, a, 100.0 * a / n) for (c, m), (n, a) in monthly.items()]
+    assert sorted(norm(tuple(r)) for r in q.carrier_reply_rate_by_month(spark, root).collect()) == sorted(norm(x) for x in exp_m)
 
 
 def test_carrier_contact_changes(spark, case):
