@@ -50,6 +50,7 @@ _RUNS: dict = {}
 
 
 def run_for(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> TrackingRun:
+    """The shared run for a session, table folder and configuration (stages are built once per run)."""
     key = (id(spark), root, config)
     run = _RUNS.get(key)
     if run is None or run.spark is not spark:
@@ -236,11 +237,13 @@ def sender_volume_by_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def thread_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per thread: messages, rows, send span, home and outside messages, distinct senders."""
     run = run_for(spark, root)
     return audits.thread_summary(run.events, run.config.home_domain)
 
 
 def send_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages per hour of day, for our side and for outside senders."""
     run = run_for(spark, root)
     return audits.send_hour_profile(run.events, run.config.home_domain)
 
@@ -261,19 +264,23 @@ def strip_tags_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Size and send-date span of the extracted tracking mail."""
     return reports.profile_extract(run_for(spark, root).extract())
 
 
 def message_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted rows per message id, exposing repeated deliveries."""
     return reports.message_fanout(run_for(spark, root).extract())
 
 
 def unique_recipient_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct outside domains our tracking mail was sent to."""
     run = run_for(spark, root)
     return contacts.unique_recipient_domains(run.extract(), run.config.home_domain)
 
 
 def domain_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Outside domains written to by our staff, by outside senders, or both."""
     run = run_for(spark, root)
     return contacts.domain_overlap(run.extract(False), run.config.home_domain).select(
         "domain", "home_rows", "external_rows", "side"
@@ -281,11 +288,13 @@ def domain_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_thread_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Position of each extracted row in its thread, in send order."""
     ext = run_for(spark, root).extract().select("message_id", "time_received_utc", "conversation_id", "time_sent_utc")
     return threads.number_thread_messages(ext).select("message_id", "time_received_utc", "conversation_id", "position")
 
 
 def largest_threads(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 threads with the most distinct messages, ranked."""
     return threads.largest_threads(run_for(spark, root).extract(), 25).select("conversation_id", "messages", "rank")
 
 
@@ -303,6 +312,7 @@ def thread_timeline(spark: SparkSession, root: str, conversation_id: str | None
 
 
 def cleaning_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean body length before and after cleaning over the extracted mail, and the reduction."""
     ext = run_for(spark, root).extract().select("email_text")
     return reports.cleaning_stats(ext.withColumn("email_text_clean", clean_body(F.col("email_text"))))
 
@@ -317,6 +327,7 @@ def export_truncated_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crosswalk_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes of the flat crosswalk, its groups and the lookup."""
     run = run_for(spark, root)
     return reports.crosswalk_stats(run.crosswalk, run.lookup)
 
@@ -335,48 +346,58 @@ def refnum_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrichment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier extraction and matching over all extracted rows (copies kept)."""
     return reports.enrichment_summary(run_for(spark, root).identified())
 
 
 def match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Matched and unmatched extracted rows, and the share matched through subject, body or both."""
     return reports.match_rate(run_for(spark, root).identified())
 
 
 def match_count_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Frequencies of the ten smallest match counts among matched rows, with mean and maximum."""
     return reports.match_count_histogram(run_for(spark, root).identified())
 
 
 def propagation_gain(spark: SparkSession, root: str) -> DataFrame:
+    """How many more messages gain a customer once each thread's first match is spread."""
     return reports.propagation_gain(run_for(spark, root).linked())
 
 
 def messages_by_match_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each linked message with whether it matched a load."""
     return run_for(spark, root).linked().select("message_id", (F.col("match_count") > 0).alias("matched"))
 
 
 def messages_for_customer(spark: SparkSession, root: str, customer_code: str = "C0000000") -> DataFrame:
+    """Linked messages whose thread's customers include the given code."""
     rows = threads.find_by_member(run_for(spark, root).linked(), "party_codes_final", customer_code)
     return rows.select("message_id", "conversation_id", "load_numbers_final")
 
 
 def messages_for_loads(spark: SparkSession, root: str, loads: list[str] | None = None) -> DataFrame:
+    """Linked messages naming any load of the given list."""
     wanted = ["400000000", "400000001", "400000002"] if loads is None else loads
     rows = threads.find_by_any_member(run_for(spark, root).linked(), "load_numbers", wanted)
     return rows.select("message_id", "conversation_id", "load_numbers")
 
 
 def missing_thread_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Thread and load pairs named by linked messages but absent from the crosswalk (expected empty)."""
     run = run_for(spark, root)
     return linking.missing_loads(run.linked(), run.crosswalk)
 
 
 def thread_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """For each thread's first matched message: each load's crosswalk rows and first customer and carrier."""
     run = run_for(spark, root)
     linked = run.linked().filter(F.col("conversation_id").isNotNull())
     return linking.audit_thread_loads(linked, run.crosswalk)
 
 
 def multi_row_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Threads that keep more than one linked message: count, rows and mean rows."""
     return reports.multi_row_threads(run_for(spark, root).linked())
 
 
@@ -418,6 +439,7 @@ def load_message_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows left and removed by each filter of the candidate job, stage by stage."""
     run = run_for(spark, root)
     stages = [
         ("linked", run.linked()),
@@ -429,34 +451,41 @@ def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_response_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and threads kept by the cut at each thread's first outbound response."""
     run = run_for(spark, root)
     return reports.first_response_retention(run.outreach_rows(), run.first_response_rows())
 
 
 def emails_per_thread(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per thread after the first-response cut: statistics and a ten-bin histogram."""
     return reports.emails_per_thread(run_for(spark, root).first_response_rows())
 
 
 def distribution_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Number of carrier groups and total address occurrences of the recipient distribution."""
     return reports.distribution_totals(run_for(spark, root).recipient_distribution())
 
 
 def high_concentration_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier and customer groups whose leading address takes at least 80 percent, with mean volume."""
     run = run_for(spark, root)
     return reports.high_concentration(run.customer_distribution(), run.config.high_concentration_pct)
 
 
 def candidate_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Share of groups that qualify as candidates and their typical volume, share, score and spread."""
     run = run_for(spark, root)
     return reports.candidate_summary(run.customer_distribution(), run.customer_candidates())
 
 
 def top_carriers_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The five carriers with the most outreach address occurrences, ranked."""
     d = run_for(spark, root).recipient_distribution()
     return contacts.top_by_volume(d, 5).select("carrier_code", "carrier_name", "total", "rank")
 
 
 def top_contacts_of_busiest(spark: SparkSession, root: str) -> DataFrame:
+    """The ten leading addresses, with shares, of the busiest carrier."""
     return contacts.top_contacts_of_busiest(run_for(spark, root).recipient_distribution(), 10)
 
 
@@ -508,10 +537,12 @@ def shipment_case_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def carrier_response_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier: threads with our outreach, threads answered, exact median reply minutes."""
     return responses.carrier_response_latency(run_for(spark, root).linked(False))
 
 
 def approx_response_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier with answers: answered count and approximate 50th and 90th percentile reply minutes."""
     return responses.approx_latency_quantiles(run_for(spark, root).linked(False))
 
 
@@ -560,24 +591,28 @@ def incremental_message_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
 
+    """Rows and distinct messages per hour of send time, maintained from a stream."""
     src, base = _stream_args(spark, root, "hourly_message_counts")
     return streams.hourly_message_counts(spark, src, base)
 
 
 def streaming_thread_first_response(spark: SparkSession, root: str) -> DataFrame:
 
+    """Per thread: first outreach, first outside reply after it and the minutes between, from a stream."""
     src, base = _stream_args(spark, root, "thread_first_response")
     return streams.thread_first_response(spark, src, base, run_for(spark, root).config.home_domain)
 
 
 def streaming_outreach_address_counts(spark: SparkSession, root: str) -> DataFrame:
 
+    """Occurrences and messages per outside address our staff write to, from a stream."""
     src, base = _stream_args(spark, root, "outreach_address_counts")
     return streams.outreach_address_counts(spark, src, base, run_for(spark, root).config.home_domain)
 
 
 def streaming_load_mentions(spark: SparkSession, root: str) -> DataFrame:
 
+    """Per known load: first mention and number of messages naming it, from a stream."""
     run = run_for(spark, root)
     src, base = _stream_args(spark, root, "load_mentions")
     return streams.load_mentions(spark, src, base, run.lookup, run.config)
