@@ -35,7 +35,6 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
         p.add_argument("--out", required=True)
         p.add_argument("--master", default=None)
-        p.add_argument("--overwrite", action="store_true", help="replace an existing output path")
     args = ap.parse_args(argv)
     spark = build_session(args.master)
     fn = None
@@ -43,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         fn = getattr(queries, args.name, None)
         if fn is None or args.name.startswith("_"):
             ap.error(f"unknown job {args.name}")
-    mode = "overwrite" if args.overwrite else "errorifexists"
+    mode = "errorifexists"
     if args.cmd == "job":
         write_by_suffix(fn(spark, args.tables), args.out, mode)
     elif args.cmd == "pipeline":

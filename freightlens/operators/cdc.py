@@ -5,30 +5,29 @@ Layout under one base folder (shared storage):
 ``replicas/<table>/batch_id=<n>``  every change batch as delivered (an
     append-only change log; the current replica is the latest row per primary
     key, the table's first column);
-``crosswalk/bucket=<b>``  the crosswalk, partitioned by a hash bucket of the
-    load number.
+``crosswalk/bucket=<b>/batch_id=<n>``  versions of the crosswalk's hash buckets
+    of the load number.
 
 A batch touches a set of loads: those reached from its changed rows (new and
 previous versions) through the replica keys. Every crosswalk rule is per load,
-so rebuilding only those loads from the current replicas is exact. Their
-buckets are rewritten (old rows of other loads kept, new rows added) through a
-staging folder and swapped in with dynamic partition overwrite, so readers see
-the previous table until the batch completes, and loads that no longer qualify
-disappear.
+so rebuilding only those loads from the current replicas is exact. Each touched
+bucket gets a new version (old rows of other loads kept, new rows added),
+appended and then committed; readers take every bucket's latest committed
+version, so they see the previous table until the batch completes, loads that
+no longer qualify disappear, and no file is ever replaced or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.operators.common import least_row_per_key
 from freightlens.operators.crosswalk import build_crosswalk
+from freightlens.session import checkpoint_dir
 from freightlens.sources.tables import ORDER_TABLES, SCHEMAS
-from freightlens.streaming.common import read_facts
+from freightlens.streaming.common import read_facts, write_batch_facts
 
 BUCKETS = 64
 _CROSSWALK_TYPES = [
@@ -51,6 +50,7 @@ class CrosswalkStore:
         self.base = base.rstrip("/")
         self.config = config
         self.buckets = buckets
+        checkpoint_dir(spark)
 
     # -- replicas -------------------------------------------------------------
     def _log(self, name: str) -> str:
@@ -70,11 +70,19 @@ class CrosswalkStore:
     def replicas(self, before_batch: int | None = None) -> dict[str, DataFrame]:
         return {n: self.replica(n, before_batch) for n in ORDER_TABLES}
 
-    def crosswalk(self) -> DataFrame:
+    def _current_buckets(self) -> DataFrame | None:
+        """Rows of each bucket's latest version (markers included), with the bucket column."""
         got = read_facts(self.spark, f"{self.base}/crosswalk")
         if got is None:
-            return self.spark.createDataFrame([], "load_number bigint, party_code string, party_name string, refnum string, carrier_code string, carrier_name string")
-        return got.filter(F.col("load_number").isNotNull()).drop("bucket")
+            return None
+        latest = got.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+        return got.join(latest, ["bucket", "batch_id"], "left_semi").filter(F.col("load_number").isNotNull()).drop("batch_id")
+
+    def crosswalk(self) -> DataFrame:
+        current = self._current_buckets()
+        if current is None:
+            return self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _CROSSWALK_TYPES))
+        return current.drop("bucket")
 
     # -- change handling ----------------------------------------------------------
     def _touched_loads(self, changes: dict[str, DataFrame], states: list[dict[str, DataFrame]]) -> DataFrame:
@@ -118,16 +126,9 @@ class CrosswalkStore:
         return touched.filter(F.col("load_number").isNotNull()).distinct()
 
     def apply(self, batch_id: int, changes: dict[str, DataFrame]) -> None:
-        """Merge one change batch: log it, rebuild the touched loads, swap their buckets."""
+        """Merge one change batch: log it, rebuild the touched loads, append their buckets' new versions."""
         for name, ch in changes.items():
-            (
-                ch.select(*SCHEMAS[name].fieldNames())
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(self._log(name))
-            )
+            write_batch_facts(ch.select(*SCHEMAS[name].fieldNames()), self._log(name), batch_id)
         before = self.replicas(before_batch=batch_id)
         after = self.replicas()
         touched = self._touched_loads(changes, [before, after]).checkpoint()
@@ -136,19 +137,11 @@ class CrosswalkStore:
             {**after, "load_activity": after["load_activity"].join(touched, "load_number", "left_semi")}, self.config
         ).withColumn("bucket", bucket)
         buckets = touched.select(bucket.alias("bucket")).distinct()
-        current = read_facts(self.spark, f"{self.base}/crosswalk")
         merged = rebuilt
+        current = self._current_buckets()
         if current is not None:
             kept = current.join(buckets, "bucket", "left_semi").join(touched, "load_number", "left_anti")
-            merged = kept.filter(F.col("load_number").isNotNull()).unionByName(rebuilt)
-        # One marker row per touched bucket, so a bucket whose loads all left is rewritten too.
+            merged = kept.unionByName(rebuilt)
+        # One marker row per touched bucket, so a bucket whose loads all left gets a new (empty) version.
         markers = buckets.select(*[F.lit(None).cast(t).alias(c) for c, t in _CROSSWALK_TYPES], "bucket")
-        staging = f"{self.base}/_staging/{uuid.uuid4().hex}"
-        merged.unionByName(markers).write.parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{self.base}/crosswalk")
-        )
+        write_batch_facts(merged.unionByName(markers).checkpoint(), f"{self.base}/crosswalk", batch_id, ("bucket",))

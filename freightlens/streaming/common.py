@@ -1,17 +1,20 @@
 """Building blocks shared by the streaming jobs.
 
 Pattern: a Structured Streaming file source feeds ``foreachBatch``; each
-micro-batch writes compact facts into a table partitioned by ``batch_id`` with
-dynamic partition overwrite. Re-running a batch after a failure rewrites
-exactly that batch's partition, so replays never double count, and the
-streaming checkpoint records which input files were taken, so a restart
-resumes where the stop left off. Results are aggregations over the facts.
-No state grows inside the executors' memory: the facts live in the table.
+micro-batch appends compact facts as a new attempt folder partitioned by
+``batch_id`` and records the attempt in a commit log once it is written.
+Readers take the latest committed attempt of each batch, so a batch re-run
+after a failure replaces its earlier attempt logically without any file being
+deleted, and the streaming checkpoint records which input files were taken, so
+a restart resumes where the stop left off. Results are aggregations over the
+facts. No state grows inside the executors' memory: the facts live in tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +44,27 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def write_batch_facts(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's facts; a replay of the batch replaces them."""
+    """Append one attempt of a batch's facts, then record the attempt as committed.
+
+    Nothing is ever replaced or deleted: a replayed batch writes a new attempt,
+    and readers take the latest committed attempt of every batch, so a replay
+    never double counts and a half-written attempt is never read.
+    """
+    attempt = "a" + uuid.uuid4().hex
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(*partition_by, "batch_id", "attempt")
         .parquet(path)
     )
+    commit = df.sparkSession.createDataFrame(
+        [(batch_id, attempt, time.time_ns())], "batch_id long, attempt string, committed_at long"
+    )
+    commit.write.mode("append").parquet(f"{path}/_commits")
 
 
-def read_facts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The facts written so far, or None before the first batch."""
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
         reader = spark.read
         if schema:
@@ -64,6 +76,22 @@ def read_facts(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         raise
 
 
+def read_facts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The committed facts so far (latest attempt of each batch), or None before the first commit.
+
+    Folders written by :func:`write_batch_facts` carry a commit log; other
+    folders (plain append-only tables) are read as they are.
+    """
+    data = _read_or_none(spark, path, schema)
+    if data is None or "attempt" not in data.columns:
+        return data
+    commits = _read_or_none(spark, f"{path}/_commits")
+    if commits is None:
+        return None
+    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    return data.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def run_available(stream: DataFrame, checkpoint: str, handler, name: str | None = None) -> None:
     """Process everything available now, batch by batch, then stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
