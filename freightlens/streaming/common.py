@@ -23,6 +23,10 @@ from freightlens.session import job_dir
 from freightlens.sources.tables import SCHEMAS
 
 
+# Version of the folder layout under the state folder; a new layout starts afresh.
+STATE_LAYOUT = "layout-2"
+
+
 def source_pattern(root: str, name: str = "message_events") -> str:
     """A glob that matches exactly ``<root>/<name>.parquet`` (a file or a folder)."""
     return f"{root.rstrip('/')}/{name}[.]parquet"
@@ -40,7 +44,7 @@ def read_stream(spark: SparkSession, path: str, name: str = "message_events", ma
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for one job over one source, on the shared checkpoint storage."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", job, tag)
+    return job_dir(spark, "streams", STATE_LAYOUT, job, tag)
 
 
 def write_batch_facts(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
