@@ -2,9 +2,10 @@
 
 Layout under one base folder (shared storage):
 
-``replicas/<table>/batch_id=<n>``  every change batch as delivered (an
-    append-only change log; the current replica is the latest row per primary
-    key, the table's first column);
+``replicas/<table>/bucket=<b>/batch_id=<n>``  versions of hash buckets of each
+    replica's primary key (its first column); a batch writes a new version of
+    only the buckets its changed keys fall into, so the current replica is a
+    scan that keeps each bucket's latest version;
 ``crosswalk/bucket=<b>/batch_id=<n>``  versions of the crosswalk's hash buckets
     of the load number.
 
@@ -53,23 +54,45 @@ class CrosswalkStore:
         checkpoint_dir(spark)
 
     # -- replicas -------------------------------------------------------------
-    def _log(self, name: str) -> str:
+    def _state(self, name: str) -> str:
         return f"{self.base}/replicas/{name}"
 
+    def _replica_rows(self, name: str, before_batch: int | None = None) -> DataFrame | None:
+        """Current rows of one replica with their key bucket: each bucket's latest version."""
+        got = read_facts(self.spark, self._state(name))
+        if got is None:
+            return None
+        if before_batch is not None:
+            got = got.filter(F.col("batch_id") < before_batch)
+        latest = got.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+        return got.join(latest, ["bucket", "batch_id"], "left_semi").drop("batch_id")
+
     def replica(self, name: str, before_batch: int | None = None) -> DataFrame:
-        """Current rows of one replica (latest version per key), optionally as of before a batch."""
-        log = read_facts(self.spark, self._log(name))
-        cols = SCHEMAS[name].fieldNames()
-        if log is None:
+        """Current rows of one replica (latest version per primary key), optionally as of before a batch."""
+        rows = self._replica_rows(name, before_batch)
+        if rows is None:
             return self.spark.createDataFrame([], SCHEMAS[name])
-        if before_batch is not None:
-            log = log.filter(F.col("batch_id") < before_batch)
-        latest = least_row_per_key(log, [_key(name)], [-F.col("batch_id")])
-        return latest.select(*cols)
+        return rows.select(*SCHEMAS[name].fieldNames())
 
     def replicas(self, before_batch: int | None = None) -> dict[str, DataFrame]:
         return {n: self.replica(n, before_batch) for n in ORDER_TABLES}
 
+    def _apply_replica(self, name: str, batch_id: int, changes: DataFrame) -> None:
+        """New versions of the key buckets the batch touches: kept rows plus the changed rows."""
+        key = _key(name)
+        cols = SCHEMAS[name].fieldNames()
+        changed = least_row_per_key(changes.select(*cols), [key], [F.col(c) for c in cols if c != key])
+        changed = changed.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int"))
+        merged = changed
+        current = self._replica_rows(name, before_batch=batch_id)
+        if current is not None:
+            touched = changed.select("bucket").distinct()
+            kept = current.join(touched, "bucket", "left_semi").join(changed.select(key), key, "left_anti")
+            merged = kept.unionByName(changed)
+        # The scan's file list is fixed when the query is planned, so appending to
+        # the folder it reads from is safe.
+        write_batch_facts(merged, self._state(name), batch_id, ("bucket",))
+
     def _current_buckets(self) -> DataFrame | None:
         """Rows of each bucket's latest version (markers included), with the bucket column."""
         got = read_facts(self.spark, f"{self.base}/crosswalk")
@@ -128,9 +151,10 @@ class CrosswalkStore:
     def apply(self, batch_id: int, changes: dict[str, DataFrame]) -> None:
         """Merge one change batch: log it, rebuild the touched loads, append their buckets' new versions."""
         for name, ch in changes.items():
-            write_batch_facts(ch.select(*SCHEMAS[name].fieldNames()), self._log(name), batch_id)
-        before = self.replicas(before_batch=batch_id)
-        after = self.replicas()
+            self._apply_replica(name, batch_id, ch)
+        # Both states feed many joins below; keep them cached for this batch only.
+        before = {n: df.persist() for n, df in self.replicas(before_batch=batch_id).items()}
+        after = {n: df.persist() for n, df in self.replicas().items()}
         touched = self._touched_loads(changes, [before, after]).checkpoint()
         bucket = F.pmod(F.xxhash64("load_number"), F.lit(self.buckets)).cast("int")
         rebuilt = build_crosswalk(
@@ -144,4 +168,6 @@ class CrosswalkStore:
             merged = kept.unionByName(rebuilt)
         # One marker row per touched bucket, so a bucket whose loads all left gets a new (empty) version.
         markers = buckets.select(*[F.lit(None).cast(t).alias(c) for c, t in _CROSSWALK_TYPES], "bucket")
-        write_batch_facts(merged.unionByName(markers).checkpoint(), f"{self.base}/crosswalk", batch_id, ("bucket",))
+        write_batch_facts(merged.unionByName(markers), f"{self.base}/crosswalk", batch_id, ("bucket",))
+        for df in (*before.values(), *after.values()):
+            df.unpersist()
