@@ -761,3 +761,19 @@ def carrier_reply_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("threads"), F.count("t1").alias("answered")
     )
     return monthly.withColumn("answered_pct", F.lit(100.0) * F.col("answered") / F.col("threads"))
+
+
+def carrier_first_contact_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier: threads with our first outreach and the share answered within 1, 4 and 24 hours.
+
+    Uses the per-thread first outreach and first outside reply of the
+    response-latency job; unanswered threads count as not answered in time.
+    """
+    per = responses.first_outreach_and_reply(run_for(spark, root).linked(False)).filter(F.col("carrier_code").isNotNull())
+    within = {h: F.count_if(F.col("minutes") <= h * 60.0) for h in (1, 4, 24)}
+    agg = per.groupBy("carrier_code").agg(F.count(F.lit(1)).alias("threads"), *[c.alias(f"_w{h}") for h, c in within.items()])
+    return agg.select(
+        "carrier_code",
+        "threads",
+        *[(F.lit(100.0) * F.col(f"_w{h}") / F.col("threads")).alias(f"within_{h}h_pct") for h in within],
+    )

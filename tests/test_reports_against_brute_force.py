@@ -215,6 +215,10 @@ def test_response_latency(spark, case):
         monthly[key][0] += 1
         monthly[key][1] += any(r["sender_is_home"] == 0 and r["time_sent_utc"] > t0 for r in rs)
     exp_m = [(c, m, n, a, 100.0 * a / n) for (c, m), (n, a) in monthly.items()]
+    exp_sla = [
+        (c, n, *[100.0 * sum(x <= h * 60 for x in mins) / n for h in (1, 4, 24)]) for c, (n, mins) in per_carrier.items()
+    ]
+    assert sorted(norm(tuple(r)) for r in q.carrier_first_contact_sla(spark, root).collect()) == sorted(norm(x) for x in exp_sla)
     assert sorted(norm(tuple(r)) for r in q.carrier_reply_rate_by_month(spark, root).collect()) == sorted(norm(x) for x in exp_m)
 
 
