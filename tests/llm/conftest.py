@@ -1,0 +1,27 @@
+import os
+import sys
+
+import pytest
+
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    from freightlens.session import build_session
+
+    scratch = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "local[4]",
+        app_name="corpus-tests",
+        shuffle_partitions=4,
+        extra={
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.checkpoint.dir": f"file://{scratch}/checkpoints",
+            "spark.driver.memory": "4g",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
