@@ -4,10 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.llm import simhash
+from freightlens.llm import decontamination, packing, quality, secrets, simhash
 from freightlens.llm.frames import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    return quality.quality_report(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they come from."""
+    return decontamination.contamination_report(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, access keys, private keys and signed tokens in every document, with their places."""
+    return secrets.secret_report(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.pack_documents(read_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

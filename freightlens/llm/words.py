@@ -1,6 +1,6 @@
 """Words of a batch of texts as 64-bit hashes, computed on whole byte buffers.
 
-``word_hashes`` treats the texts of a batch as one byte buffer and hashes every
+``WordHasher`` treats the texts of a batch as one byte buffer and hashes every
 word with a few numpy passes instead of a Python step per word. A word's hash is
 its polynomial ``sum((byte + 1) * BASE ** position)`` modulo 2**64, taken from
 prefix sums and then mixed, so equal words have equal hashes wherever they stand.
@@ -26,12 +26,13 @@ def byte_classes(separators: bytes) -> np.ndarray:
     """A 256-entry table: 0 for separator bytes, else the byte with A-Z lower-cased."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 255  # no byte of UTF-8 text
     table[np.frombuffer(separators, np.uint8)] = 0
     return table
 
 
 #: Words are runs of anything but ASCII white space.
-BY_WHITE_SPACE = byte_classes(b"\x00" + WHITE_SPACE)
+BY_WHITE_SPACE = byte_classes(WHITE_SPACE)
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
 BY_PUNCTUATION = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -99,3 +100,16 @@ def _whole_words(raw: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             end = end + int(gap[0]) if len(gap) else min(end + SLICE, len(raw))
         yield at, raw[at:end]
         at = end
+
+
+def text_slices(texts: Iterable[str | None], chars: int = 1 << 22) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``chars`` characters, to bound what is worked on at once."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text or "")
+        if held >= chars:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
