@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlens.llm import decontamination, packing, quality, secrets, simhash
+from freightlens.llm import decontamination, language_model, packing, quality, secrets, sharding, simhash, url_filter
 from freightlens.llm.frames import read_table
 
 
@@ -32,3 +33,19 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.pack_documents(read_table(spark, root, "documents"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a language model of those that are not held out."""
+    return language_model.perplexity_report(read_table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of nearly equal bytes that keep equal texts together, with each document's place."""
+    placed = sharding.shard_documents(read_table(spark, root, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages may be used, by url rules and by the links between hosts."""
+    return url_filter.judge_pages(read_table(spark, root, "pages"))
