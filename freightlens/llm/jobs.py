@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import decontamination, language_model, packing, quality, secrets, sharding, simhash, url_filter
+from freightlens.llm import decontamination, embeddings, language_model, packing, quality, secrets, sharding, simhash, url_filter
 from freightlens.llm.frames import read_table
 
 
@@ -49,3 +49,8 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages may be used, by url rules and by the links between hosts."""
     return url_filter.judge_pages(read_table(spark, root, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding among those with its label."""
+    return embeddings.near_duplicate_vectors(read_table(spark, root, "embeddings"))

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.frames import free_name, settled
+from freightlens.llm.frames import dealt_to_cells, free_name, settled
 from freightlens.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -178,22 +178,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     """
     schema = "anchor long, home boolean, fingerprint long"
     homes = fingerprints.mapInArrow(partial(_place, radius=1), schema)
-    blocks = F.ceil(F.count(F.lit(1)) / HOMES_PER_BLOCK).cast("long")
-    crowded = settled(homes.groupBy("anchor").agg(blocks.alias("blocks")).filter("blocks > 1"))
     placed = fingerprints.mapInArrow(partial(_place, radius=1 + max_distance // 2), schema)
-    if crowded.isEmpty():
-        placed = placed.withColumn("block", F.lit(0).cast("long"))
-    else:
-        own = F.array(F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1))))
-        every = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)
-        placed = placed.join(crowded, "anchor", "left").withColumn("block", F.explode(F.when(F.col("home"), own).otherwise(every)))
-    dealt = placed.select("anchor", "block", "home", "fingerprint").repartition("anchor", "block")
-    return dealt.sortWithinPartitions("anchor", "block", F.desc("home")).mapInArrow(partial(_link, max_distance=max_distance), "u long, v long")
+    dealt = dealt_to_cells(placed, homes, ["anchor"], "fingerprint", HOMES_PER_BLOCK)
+    return dealt.select("anchor", "block", "home", "fingerprint").mapInArrow(partial(_link, max_distance=max_distance), "u long, v long")
 
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``(fingerprint, component)`` of the linked fingerprints; the others have no row."""
-    links = fingerprint_links(fingerprints.select("fingerprint").distinct(), max_distance)
+    links = settled(fingerprint_links(fingerprints.select("fingerprint").distinct(), max_distance))
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 

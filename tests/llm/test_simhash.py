@@ -73,8 +73,9 @@ def test_no_link_is_lost_at_any_distance(spark):
 
 
 def test_crowded_anchor_is_compared_in_blocks(spark, monkeypatch):
-    # One half is the same everywhere, so its anchor is home to every fingerprint.
-    values = [(i << 33) | 5 for i in range(200)]
+    # The lower half is the same everywhere, so its anchor is home to every fingerprint. The upper halves
+    # differ by two bits or more, so only that anchor can link them.
+    values = [(i << 33) | 5 for i in range(256) if i.bit_count() % 2 == 0]
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     whole = sorted(map(tuple, simhash.fingerprint_components(frame, 3).collect()))
     monkeypatch.setattr(simhash, "HOMES_PER_BLOCK", 16)
