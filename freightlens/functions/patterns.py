@@ -49,3 +49,7 @@ DROPPED_ELEMENTS_CLOSED = r"(?is)<(head|script|style)\b[^>]*>.*?</\1\s*>"
 ANY_TAG = r"<[^>]*>"
 FALLBACK_TAG = r"<[^>]+>"
 WHITESPACE_RUN = r"(?U)\s+"
+
+# A JSON array of strings or nulls, and nothing else.
+_JSON_ENTRY = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|null)'
+JSON_STRING_ARRAY = rf"(?s)^\s*+\[\s*+(?:{_JSON_ENTRY}\s*+(?:,\s*+{_JSON_ENTRY}\s*+)*+)?+\]\s*+$"

@@ -94,8 +94,11 @@ def _entity_decoder():
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode named and numeric HTML entities (HTML5 rules) in Arrow batches."""
-    return _entity_decoder()(c)
+    """Decode named and numeric HTML entities (HTML5 rules) in Arrow batches.
+
+    Only texts with an ampersand are sent to Python.
+    """
+    return F.coalesce(_entity_decoder()(F.when(F.contains(c, F.lit("&")), c)), c)
 
 
 def html_to_text(c: Column) -> Column:
@@ -191,8 +194,11 @@ def body_identifiers(clean: Column, prefixes: tuple[str, ...] = ("HMK", "L"), li
 
 
 def parse_list(c: Column) -> Column:
-    """List text to an array: JSON arrays parse, any other text is a one-element list."""
-    parsed = F.from_json(c, "array<string>")
+    """List text to an array: a JSON array of strings parses, any other text is a one-element list.
+
+    The array must be the whole text; its entries are strings or null.
+    """
+    parsed = F.when(c.rlike(P.JSON_STRING_ARRAY), F.from_json(c, "array<string>"))
     return F.when(c.isNull(), F.lit(None).cast("array<string>")).otherwise(
         F.coalesce(parsed, F.array(c))
     )

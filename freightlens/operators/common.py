@@ -45,18 +45,10 @@ def with_row(df: DataFrame, one: DataFrame) -> DataFrame:
     return df.select("*", *[packed[c].alias(c) for c in one.columns])
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when a scan yields fewer partitions than cores.
+def row_hash(columns: list[str]) -> Column:
+    """SHA-256 of a complete row: rows have one hash exactly if they agree in every column.
 
-    Text work (regexes, entity decoding) is CPU-bound per row. A file made of a
-    single large row group is one input split, so without this step one task
-    would clean every body. On a cluster reading many files the input already
-    has more partitions than cores and nothing changes.
+    Times are written with microseconds, all that they hold.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    return df.repartition(target) if current < target else df
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*columns), {**micros, "ignoreNullFields": "false"}), 256)

@@ -57,7 +57,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("u").count().filter(F.col("count") > 1).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``edges(u, v)`` of string node ids -> ``(node, component)``, component = least node id.
 
     Nodes only present as self-loops (u = v) are their own component.
@@ -66,12 +66,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpoint_dir(spark)
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     current = edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

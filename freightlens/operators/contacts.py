@@ -128,7 +128,8 @@ def top_by_concentration(dist: DataFrame, n: int = 20, keys: list[str] | None =
 
 
 def top_candidates(candidates: DataFrame, keys: list[str], n: int = 20) -> DataFrame:
-    return ranked(candidates, [F.col("confidence_score").desc(), *[F.col(k).asc() for k in keys]], n)
+    """The ``n`` best-scored candidates; scores that agree to four decimals tie."""
+    return ranked(candidates, [F.round("confidence_score", 4).desc(), *[F.col(k).asc() for k in keys]], n)
 
 
 def top_contacts_of_busiest(dist: DataFrame, n: int = 10) -> DataFrame:

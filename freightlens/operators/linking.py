@@ -209,8 +209,59 @@ def thread_loads(rows: DataFrame, load_carriers: DataFrame) -> DataFrame:
     return pairs.join(load_carriers, "load_number", "left")
 
 
+def credited_loads(rows: DataFrame, flat: DataFrame) -> DataFrame:
+    """Distinct (thread, load) named by the rows, with the load's customer and carrier.
+
+    The columns are prefixed with an underscore. Null conversation ids form one thread.
+    """
+    pairs = rows.select(F.col("conversation_id").alias("_thread"), F.explode("load_numbers").alias("_load")).distinct()
+    loads = load_carriers(flat).toDF("_load", "_carrier", "_carrier_name", "_party")
+    return pairs.join(loads, "_load", "left")
+
+
+def message_load_credits(rows: DataFrame, flat: DataFrame) -> DataFrame:
+    """One row per (message, thread, load) that a row is credited with.
+
+    A row is credited with the loads of its thread whose carrier is among its own carrier codes, or with
+    all loads of its thread if it has none. ``named`` tells whether a copy of the message names the load.
+    """
+    loads = credited_loads(rows, flat)
+    keys = ["message_id", "conversation_id"]
+    own = rows.select(*keys, F.explode("carrier_codes").alias("_own")).distinct()
+    thread = F.col("conversation_id").eqNullSafe(F.col("_thread"))
+    by_carrier = own.join(loads, thread & (F.col("_own") == F.col("_carrier"))).drop("_own")
+    anywhere = rows.filter(F.coalesce(F.size("carrier_codes"), F.lit(0)) <= 0).select(*keys).distinct().join(loads, thread)
+    named = rows.select(*keys, F.explode("load_numbers").alias("load_number"), F.lit(True).alias("named"))
+    credits = by_carrier.unionByName(anywhere).select(
+        *keys,
+        F.col("_load").alias("load_number"),
+        F.col("_party").alias("party_code"),
+        F.col("_carrier").alias("carrier_code"),
+        F.col("_carrier_name").alias("carrier_name"),
+        F.lit(False).alias("named"),
+    )
+    # A named load counts only where it is credited, which gives it its customer and carrier.
+    every = credits.withColumn("credited", F.lit(True)).unionByName(named.withColumn("credited", F.lit(False)), allowMissingColumns=True)
+    details = ["party_code", "carrier_code", "carrier_name"]
+    merged = every.groupBy(*keys, "load_number").agg(*[F.max(c).alias(c) for c in (*details, "named", "credited")])
+    return merged.filter("credited").select(*keys, "load_number", *details, "named")
+
+
+def with_credited_loads(rows: DataFrame, flat: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the number of loads each is credited with (at least 1) in the column ``name``."""
+    loads = credited_loads(rows, flat)
+    per_carrier = loads.groupBy("_thread", "_carrier").agg(F.count(F.lit(1)).alias("_n"))
+    # A map per thread over the carriers of its loads.
+    known = F.map_from_entries(F.collect_list(F.when(F.col("_carrier").isNotNull(), F.struct("_carrier", "_n"))))
+    per_thread = per_carrier.groupBy("_thread").agg(F.sum("_n").alias("_all"), known.alias("_by_carrier"))
+    own = F.transform(F.array_distinct("carrier_codes"), lambda c: F.coalesce(F.try_element_at("_by_carrier", c), F.lit(0)))
+    credited = F.when(F.size("carrier_codes") > 0, F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a + b)).otherwise(F.col("_all"))
+    out = rows.join(per_thread, F.col("conversation_id").eqNullSafe(F.col("_thread")), "left")
+    return out.withColumn(name, F.greatest(F.coalesce(credited, F.lit(0)), F.lit(1))).drop("_thread", "_all", "_by_carrier")
+
+
 def load_carriers(flat: DataFrame) -> DataFrame:
-    """Per load (as text): carrier code and name of its least (party_code, carrier_code) crosswalk row."""
+    """Per load (as text): carrier and customer of its least (party_code, carrier_code, carrier_name) crosswalk row."""
     order = nulls_last(F.col("party_code"), F.col("carrier_code"), F.col("carrier_name"))
     best = flat.groupBy("load_number").agg(
         F.min(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])).alias("_b")
@@ -219,6 +270,7 @@ def load_carriers(flat: DataFrame) -> DataFrame:
         F.col("load_number").cast("string").alias("load_number"),
         F.col("_b._o3").alias("carrier_code"),
         F.col("_b._o5").alias("carrier_name"),
+        F.col("_b._o1").alias("party_code"),
     )
 
 

@@ -5,8 +5,8 @@
   tag-stripped body, sender and recipient domains): hashed term frequencies,
   IDF weighting and logistic regression, all distributed fit/transform stages.
 * :func:`topic_clusters` groups cleaned bodies into k topics with k-means over
-  L2-normalised TF-IDF vectors of a bounded vocabulary, and names each topic by its heaviest
-  terms.
+  L2-normalised TF-IDF vectors of hashed words, and names each topic by the words it has in
+  excess.
 * :func:`readiness_model` predicts which (carrier, customer) pairs stay
   automatable: features from the earlier part of the window, label from the
   later part, logistic regression.
@@ -21,7 +21,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     Normalizer,
     RegexTokenizer,
@@ -29,11 +28,12 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import domain_of, strip_tags
 from freightlens.functions.timeparts import day_start
+from freightlens.session import checkpoint_dir
 
 
 def message_text(df: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def classifier_pipeline(features: int = 1 << 18) -> Pipeline:
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
@@ -96,30 +96,41 @@ def accuracy_report(predictions: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def topic_clusters(docs: DataFrame, k: int = 8, vocab: int = 2000, terms: int = 6, seed: int = 7) -> DataFrame:
-    """``docs(message_id, text)`` -> (message_id, topic, topic_terms)."""
-    pipeline = Pipeline(
+def topic_clusters(docs: DataFrame, k: int = 8, features: int = 1 << 14, terms: int = 6, seed: int = 7) -> DataFrame:
+    """``docs(message_id, text)`` -> (message_id, topic, topic_terms).
+
+    All words count. A topic is named by the words that it holds most of in excess of its share of all
+    words, from grouped counts. Words are split once and kept in the checkpoint folder for all passes.
+    """
+    checkpoint_dir(docs.sparkSession)
+    split = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tok", pattern=r"[^\p{L}]+", toLowercase=True, minTokenLength=3),
             StopWordsRemover(inputCol="tok", outputCol="words"),
-            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab, minDF=2.0),
+        ]
+    )
+    words = split.fit(docs).transform(docs).select("message_id", "words").checkpoint()
+    cluster = Pipeline(
+        stages=[
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
             KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(docs)
-    vocabulary = model.stages[2].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    # Centers are k vectors over the bounded vocabulary: a small driver-side table.
-    names = []
-    for i, c in enumerate(centers):
-        top = sorted(range(len(c)), key=lambda j: -c[j])[:terms]
-        names.append((i, [vocabulary[j] for j in top if c[j] > 0]))
-    spark = docs.sparkSession
-    labels = spark.createDataFrame(names, "topic int, topic_terms array<string>")
-    out = model.transform(docs).select("message_id", F.col("topic").cast("int").alias("topic"))
-    return out.join(F.broadcast(labels), "topic").select("message_id", "topic", "topic_terms")
+    placed = cluster.fit(words).transform(words).select("message_id", F.col("topic").cast("int").alias("topic"), "words").checkpoint()
+    counts = placed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
+    overall = counts.groupBy("word").agg(F.sum("n").alias("everywhere"))
+    sizes = counts.groupBy("topic").agg(F.sum("n").alias("size"))
+    total = counts.agg(F.sum("n")).scalar()
+    excess = F.col("n") - F.col("everywhere") * F.col("size") / total
+    order = Window.partitionBy("topic").orderBy(F.desc("excess"), "word")
+    named = counts.join(overall, "word").join(F.broadcast(sizes), "topic").select("topic", "word", excess.alias("excess"))
+    named = named.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= terms)
+    labels = named.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_terms"))
+    # One row per topic.
+    out = placed.join(F.broadcast(labels), "topic", "left")
+    return out.select("message_id", "topic", F.coalesce("topic_terms", F.array().cast("array<string>")).alias("topic_terms"))
 
 
 def readiness_features(dist: DataFrame) -> DataFrame:
@@ -144,7 +155,8 @@ def readiness_model(early: DataFrame, late: DataFrame, full: DataFrame, min_tota
     """Score every pair of ``full`` by a model trained on early features and later readiness.
 
     A pair is labelled ready when, in the later period, its leading address still
-    takes at least ``min_pct`` of at least ``min_total`` outreach occurrences.
+    takes at least ``min_pct`` of at least ``min_total`` outreach occurrences. Where all pairs have the
+    same label, every pair gets that label's constant score, in the same columns.
     """
     feats = readiness_features(early)
     later = readiness_features(late).select(
@@ -159,7 +171,7 @@ def readiness_model(early: DataFrame, late: DataFrame, full: DataFrame, min_tota
     if labels < 2:
         # One class only: the model is the constant rate of that class.
         rate = train.agg(F.avg("label").alias("r")).first()["r"] or 0.0
-        return target.withColumn("readiness_score", F.lit(float(rate))).withColumn("ready", F.lit(rate >= 0.5))
+        return target.select("carrier_code", "party_code", *FEATURES[:4], F.lit(float(rate)).alias("readiness_score"), F.lit(rate >= 0.5).alias("ready"))
     model = scoring.fit(train)
     score = vector_to_array("probability")[1]
     return model.transform(target).select(

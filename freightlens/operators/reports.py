@@ -7,7 +7,7 @@ merges once; single-row reports come back as one-row DataFrames. Rates use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.operators.common import with_row
@@ -138,6 +138,20 @@ def filter_funnel(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     return out.select("stage_no", "stage", "rows", removed.alias("removed"), pct.alias("removed_pct"))
 
 
+def unit_funnel(stages: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Units and distinct messages left per stage, and the units removed; rows carry their ``units``."""
+    counted = None
+    for number, (name, df) in enumerate(stages, start=1):
+        left = df.agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"), F.count_distinct("message_id").alias("messages"))
+        left = left.select(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), "units", "messages")
+        counted = left if counted is None else counted.unionByName(left)
+    # One row per stage.
+    before = F.lag("units").over(Window.orderBy("stage_no"))
+    out = counted.withColumn("removed", F.coalesce(before - F.col("units"), F.lit(0)))
+    share = F.when(before > 0, F.lit(100.0) * F.col("removed") / before).otherwise(F.lit(0.0))
+    return out.withColumn("removed_pct", share)
+
+
 def first_response_retention(before: DataFrame, after: DataFrame) -> DataFrame:
     def counts(df, tag):
         return df.agg(

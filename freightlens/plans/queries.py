@@ -30,7 +30,6 @@ from freightlens.operators import (
     sketches,
     threads,
 )
-from freightlens.operators.common import spread_for_cpu
 from freightlens.operators.models import (
     accuracy_report,
     predict_tracking,
@@ -43,6 +42,7 @@ from freightlens.plans.run import TrackingRun
 from freightlens.session import job_dir
 from freightlens.sources.sinks import truncated_bodies
 from freightlens.sources.sql_files import export_sql
+from freightlens.sources.tables import folder_state
 from freightlens.streaming import jobs as streams
 from freightlens.streaming.common import source_pattern, state_dir
 
@@ -50,12 +50,16 @@ _RUNS: dict = {}
 
 
 def run_for(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> TrackingRun:
-    """The shared run for a session, table folder and configuration (stages are built once per run)."""
+    """The shared run for a session, table folder and configuration (stages are built once per run).
+
+    A run is shared only while the folder's files keep their names, sizes and times.
+    """
     key = (id(spark), root, config)
-    run = _RUNS.get(key)
-    if run is None or run.spark is not spark:
+    state = folder_state(spark, root)
+    run, before = _RUNS.get(key, (None, None))
+    if run is None or run.spark is not spark or state != before:
         run = TrackingRun(spark, root, config)
-        _RUNS[key] = run
+        _RUNS[key] = run, state
     return run
 
 
@@ -104,16 +108,16 @@ def refnum_lookup(spark: SparkSession, root: str) -> DataFrame:
 # -- text -------------------------------------------------------------------
 
 
-def clean_message_bodies(spark: SparkSession, root: str) -> DataFrame:
+def clean_message_bodies(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Plain-text body of every notification row (copies kept)."""
-    ev = spread_for_cpu(run_for(spark, root).events.select("message_id", "time_received_utc", "email_text"))
+    ev = run_for(spark, root, config).events.select("message_id", "time_received_utc", "email_text")
     return ev.select("message_id", "time_received_utc", clean_body(F.col("email_text")).alias("email_text_clean"))
 
 
 def message_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Identifier candidates from the subject and the cleaned body of every notification row."""
     run = run_for(spark, root)
-    rows = spread_for_cpu(run.events.select("message_id", "time_received_utc", "subject", "email_text"))
+    rows = run.events.select("message_id", "time_received_utc", "subject", "email_text")
     rows = linking.add_identifiers(rows, run.config)
     return rows.select("message_id", "time_received_utc", "ids_subject", "ids_body")
 
@@ -146,37 +150,37 @@ def link_messages_by_subject(spark: SparkSession, root: str) -> DataFrame:
 # -- contact distributions -----------------------------------------------------
 
 
-def carrier_recipient_contacts(spark: SparkSession, root: str) -> DataFrame:
+def carrier_recipient_contacts(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per carrier: the external addresses our staff write to, ranked with shares."""
-    return run_for(spark, root).carrier_contacts("outbound").select(*DIST_COLUMNS)
+    return run_for(spark, root, config).carrier_contacts("outbound").select(*DIST_COLUMNS)
 
 
-def carrier_sender_contacts(spark: SparkSession, root: str) -> DataFrame:
+def carrier_sender_contacts(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per carrier: the external addresses that write to us, ranked with shares."""
-    return run_for(spark, root).carrier_contacts("inbound").select(*DIST_COLUMNS)
+    return run_for(spark, root, config).carrier_contacts("inbound").select(*DIST_COLUMNS)
 
 
-def carrier_party_set_recipient_contacts(spark: SparkSession, root: str) -> DataFrame:
+def carrier_party_set_recipient_contacts(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per (carrier, set of the thread's customers): the external addresses our staff write to."""
-    d = run_for(spark, root).carrier_party_contacts("outbound")
+    d = run_for(spark, root, config).carrier_party_contacts("outbound")
     return d.select("carrier_code", "party_set", "carrier_name", *contacts.DIST_TAIL)
 
 
-def carrier_party_set_sender_contacts(spark: SparkSession, root: str) -> DataFrame:
+def carrier_party_set_sender_contacts(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per (carrier, set of the thread's customers): the external addresses that write to us."""
-    d = run_for(spark, root).carrier_party_contacts("inbound")
+    d = run_for(spark, root, config).carrier_party_contacts("inbound")
     return d.select("carrier_code", "party_set", "carrier_name", *contacts.DIST_TAIL)
 
 
-def customer_carrier_contacts(spark: SparkSession, root: str) -> DataFrame:
+def customer_carrier_contacts(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per (carrier, customer): first-outreach distribution before automation thresholds."""
-    d = run_for(spark, root).customer_distribution()
+    d = run_for(spark, root, config).customer_distribution()
     return d.select("carrier_code", "party_code", "carrier_name", *contacts.DIST_TAIL)
 
 
-def customer_automation_candidates(spark: SparkSession, root: str) -> DataFrame:
+def customer_automation_candidates(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Carrier and customer pairs whose first outreach nearly always goes to one address, scored."""
-    c = run_for(spark, root).customer_candidates()
+    c = run_for(spark, root, config).customer_candidates()
     return c.select(
         "carrier_code",
         "carrier_name",
@@ -190,14 +194,53 @@ def customer_automation_candidates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def carrier_automation_candidates(spark: SparkSession, root: str) -> DataFrame:
+def carrier_automation_candidates(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Carriers whose first outreach nearly always goes to one address (multi-load credit)."""
-    c = run_for(spark, root).carrier_candidates()
+    c = run_for(spark, root, config).carrier_candidates()
     return c.select(
         "carrier_code", "carrier_name", "top_address", "top_pct", "total", "confidence_score", "unique_addresses"
     )
 
 
+def top_automation_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 carriers best suited to automated outreach, by score."""
+    top = contacts.top_candidates(carrier_automation_candidates(spark, root), ["carrier_code"], 20)
+    return top.select(
+        "rank", "carrier_code", "carrier_name", "top_address", "top_pct", "total", "confidence_score", "unique_addresses"
+    )
+
+
+def contact_concentration_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers ranked by their leading address's share, for mail we send and for mail we receive."""
+    both = carrier_recipient_contacts(spark, root).withColumn("direction", F.lit("recipient")).unionByName(
+        carrier_sender_contacts(spark, root).withColumn("direction", F.lit("sender"))
+    )
+    order = Window.partitionBy("direction").orderBy(F.desc("top_pct"), F.desc("total"), "carrier_code")
+    ranked = contacts.top_contact(both).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.select("direction", "rank", "carrier_code", "carrier_name", "top_address", "top_pct", "total")
+
+
+def message_load_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Loads, customers and carriers that each tracking message is credited to."""
+    run = run_for(spark, root)
+    return linking.message_load_credits(run.identified(), run.crosswalk)
+
+
+def multi_load_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Message and load pairs left and removed by each filter of the multi-load candidate job."""
+    run = run_for(spark, root)
+    rows = linking.with_credited_loads(run.identified(), run.crosswalk, "units")
+    external = threads.drop_internal_only(rows)
+    cut = threads.until_first_response(external, run.config.home_domain)
+    stages = [
+        ("linked", rows),
+        ("external_mail", external),
+        ("first_response", cut),
+        ("with_carrier", cut.filter(F.size("carrier_codes") > 0)),
+    ]
+    return reports.unit_funnel(stages)
+
+
 # -- directory and raw-mail audits ----------------------------------------------
 
 def worker_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +299,7 @@ def message_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def strip_tags_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Tag-stripping fallback text of every notification row."""
 
-    ev = spread_for_cpu(run_for(spark, root).events.select("message_id", "time_received_utc", "email_text"))
+    ev = run_for(spark, root).events.select("message_id", "time_received_utc", "email_text")
     return ev.select("message_id", "time_received_utc", strip_tags(F.col("email_text")).alias("text_fallback"))
 
 
@@ -633,7 +676,7 @@ def _first_messages(spark: SparkSession, root: str, columns: list[str]) -> DataF
 def near_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different messages whose cleaned bodies are nearly the same (5-word shingles)."""
 
-    firsts = spread_for_cpu(_first_messages(spark, root, ["email_text"]))
+    firsts = _first_messages(spark, root, ["email_text"])
     cleaned = firsts.select(F.col("message_id").alias("id"), clean_body(F.col("email_text")).alias("clean"))
     docs = cleaned.select("id", shingles(F.col("clean")).alias("shingles"))
     pairs = near_duplicate_pairs(docs, 0.9)
@@ -665,7 +708,7 @@ def tracking_classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def body_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Topics of cleaned bodies (k-means over TF-IDF), each named by its heaviest terms."""
 
-    firsts = spread_for_cpu(_first_messages(spark, root, ["email_text"]))
+    firsts = _first_messages(spark, root, ["email_text"])
     docs = firsts.select("message_id", clean_body(F.col("email_text")).alias("text"))
     return topic_clusters(docs)
 

@@ -1,7 +1,7 @@
 """Declared schemas and scans of the input tables.
 
-Every table is read with an explicit schema so a drifting upstream file fails
-loudly instead of silently changing types, and so Spark never has to infer.
+Every table is checked against its declared columns when it is opened, so a
+drifting upstream file fails loudly instead of giving nulls or other types.
 Tables live as ``<root>/<name>.parquet``; a catalog table can be used instead by
 passing ``source="catalog"``.
 """
@@ -112,13 +112,37 @@ def scan_table(spark: SparkSession, root: str, name: str, source: str = "parquet
     ``source="parquet"`` reads ``<root>/<name>.parquet``; ``source="catalog"``
     reads the metastore table ``<root>.<name>`` (``root`` is then a database).
     """
-    if source == "catalog":
-        return spark.table(f"{root}.{name}")
     schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    if source == "catalog":
+        table = spark.table(f"{root}.{name}")
+        if schema is not None:
+            check_columns(name, table, schema)
+        return table
+    found = spark.read.parquet(table_path(root, name))
+    if schema is None:
+        return found
+    check_columns(name, found, schema)
+    return found.select(*schema.names)
+
+
+def check_columns(name: str, found: DataFrame, schema: T.StructType) -> None:
+    """Raise an error unless the table has every declared column with its declared type."""
+    types = dict(found.dtypes)
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in schema if types.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name} lacks these columns or has them with another type: {', '.join(wrong)}")
+
+
+def folder_state(spark: SparkSession, root: str) -> tuple:
+    """Names, sizes and times of the files of all tables in a folder, on any file system that Spark reads."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    files, out = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), []
+    while files.hasNext():
+        f = files.next()
+        if f.getPath().getName().endswith(".parquet"):
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
 
 
 class Tables:
