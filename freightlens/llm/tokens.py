@@ -1,16 +1,13 @@
 """Token ids of texts as packed bytes, from a byte-level BPE rank file.
 
 Ids are little-endian unsigned 32-bit numbers in one byte string per text, four bytes an id, which
-numpy reads without copying. Most stretches between spaces recur, so their ids are kept: a text is
-cut at its single spaces, where this tokenizer never has a token across, and only new stretches
-are encoded. Texts with longer runs of white space around a space are encoded whole.
+numpy reads without copying.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 
 import numpy as np
 import tiktoken
@@ -18,9 +15,6 @@ import tiktoken
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_GAP = re.compile(r"\s \s")
-KEPT_STRETCHES = 400_000
-KEPT_LENGTH = 64
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -29,31 +23,13 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-class Encoder(dict):
-    """Stretch of text -> its packed ids; fills itself."""
+class Encoder:
+    """Encodes texts; special tokens' names in them are ordinary text."""
 
     def __init__(self, ranks: bytes):
-        super().__init__()
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = self._encode(stretch)
-        if len(stretch) <= KEPT_LENGTH:
-            self[stretch] = ids
-        return ids
-
     def ids(self, text: str | None) -> bytes:
-        """Packed ids of a text; special tokens' names in it are ordinary text, null is empty."""
-        if not text:
-            return b""
-        if LONG_GAP.search(text):
-            return self._encode(text)
-        if len(self) > KEPT_STRETCHES:
-            self.clear()
-        # Every stretch after the first begins with the space it was cut at.
-        first, *rest = text.replace(" ", "\x00 ").split("\x00") if "\x00" not in text else [text]
-        return b"".join(map(self.__getitem__, [first, *rest])) if first else b"".join(map(self.__getitem__, rest))
+        """Packed ids of a text; null is empty."""
+        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes() if text else b""
