@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import decontamination, embeddings, language_model, packing, quality, secrets, sharding, simhash, url_filter
+from freightlens.llm import decontamination, embeddings, language_model, packing, quality, secrets, sharding, simhash, surrogates, url_filter
 from freightlens.llm.frames import read_table
 
 
@@ -54,3 +56,8 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding among those with its label."""
     return embeddings.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced; without a key, a new one is drawn and forgotten."""
+    return surrogates.with_surrogates(read_table(spark, root, "documents"), key or os.urandom(32))
