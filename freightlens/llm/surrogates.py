@@ -31,6 +31,8 @@ WOMEN, MEN, ANYONE = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señ
 NAME = rf"(?P<title>\b(?:{'|'.join(WOMEN + MEN + ANYONE)})\b\.?[ ])(?P<name>[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:[ -][^\W\d_a-zа-яß-ÿ][^\W\d_]+)?)"
 PERSONAL = re.compile("|".join((EMAIL, ADDRESS, CARD, PHONE, NAME)))
 
+NUMBER_OR_EMAIL = re.compile(r"[\d@]")
+
 LATIN = (["b", "d", "f", "g", "k", "l", "m", "n", "r", "s", "t", "v"], ["a", "e", "i", "o"])
 CYRILLIC = (["б", "д", "г", "к", "л", "м", "н", "р", "с", "т", "в", "з"], ["а", "е", "и", "о"])
 SYLLABLES = 8
@@ -109,9 +111,14 @@ def _words(found: re.Match) -> list[tuple[str, str]]:
     return [(gender, w) for w in words[:-1]] + [("family", words[-1])]
 
 
+def _may_name(text: str) -> bool:
+    """Whether a form of address occurs at all: a quick test that spares most texts the patterns."""
+    return any(title in text for title in WOMEN + MEN + ANYONE)
+
+
 def replace_personal(text: str | None, key: bytes, attempts: dict[str, int]) -> tuple[str | None, int]:
     """The text with surrogates, and how many values were replaced."""
-    if not text:
+    if not text or not (NUMBER_OR_EMAIL.search(text) or _may_name(text)):
         return text, 0
 
     def surrogate(found: re.Match) -> str:
@@ -133,7 +140,8 @@ def clashing_values(docs: DataFrame, key: bytes) -> dict[str, int]:
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def hashed_values(texts: pd.Series) -> pd.Series:
-        found = ({f"{k} {w.lower()}" for m in PERSONAL.finditer(t or "") for k, w in _words(m)} for t in texts)
+        likely = (t if t and ("@" in t or _may_name(t)) else "" for t in texts)
+        found = ({f"{k} {w.lower()}" for m in PERSONAL.finditer(t) for k, w in _words(m)} for t in likely)
         return pd.Series([sorted(f) for f in found], dtype=object)
 
     values = docs.select(F.explode(hashed_values("text")).alias("value")).distinct()
