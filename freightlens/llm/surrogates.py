@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightlens.llm.frames import settled
+
 EMAIL = r"(?P<email>(?<![\w.+-])[\w.+-]*[\w+-]@[\w-]+(?:\.[\w-]+)+)"
 ADDRESS = r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
 CARD = r"(?P<card>(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-]))"
@@ -144,7 +146,7 @@ def clashing_values(docs: DataFrame, key: bytes) -> dict[str, int]:
         found = ({f"{k} {w.lower()}" for m in PERSONAL.finditer(t) for k, w in _words(m)} for t in likely)
         return pd.Series([sorted(f) for f in found], dtype=object)
 
-    values = docs.select(F.explode(hashed_values("text")).alias("value")).distinct()
+    values = settled(docs.select(F.explode(hashed_values("text")).alias("value")).distinct())
     attempts: dict[str, int] = {}
     while True:
 
