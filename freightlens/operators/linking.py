@@ -1,6 +1,7 @@
 """Linking messages to loads through shipment identifiers.
 
-Matching depends only on a row's two identifier lists, so it is computed once
+Bodies are read and cleaned once, right behind the scan: identifiers and a hash
+take their place, so no later shuffle or sort carries a body. Matching depends only on a row's two identifier lists, so it is computed once
 per distinct ``(ids_subject, ids_body)`` pair rather than per row:
 
 1. project the identifier pair of every row (a narrow step after cleaning);
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.functions.text import body_identifiers, clean_body, nulls_last, subject_identifiers
-from freightlens.operators.common import least_row_per_key
+from freightlens.operators.common import least_row_per_key, null_safe_join
+from freightlens.operators.messages import body_hash, described_messages, multi_message_threads, tracking_mail
 
 
 def _empty():
@@ -34,7 +36,6 @@ def clean_bodies(df: DataFrame, column: str = "email_text", keep_newlines: bool
     return df.withColumn("email_text_clean", clean_body(F.col(column), keep_newlines))
 
 
-
 def add_identifiers(df: DataFrame, config: TrackingConfig = DEFAULT_CONFIG, clean_col: str = "email_text_clean") -> DataFrame:
     """Adds ``ids_subject`` and ``ids_body``; cleans the body first when needed."""
     if clean_col not in df.columns:
@@ -98,18 +99,35 @@ def match_identifiers(df: DataFrame, lookup: DataFrame, use_body: bool = True) -
     )
 
 
-def dedupe_messages(df: DataFrame) -> DataFrame:
+def identified_messages(events: DataFrame, calendar: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Extracted tracking mail of all senders with ``ids_subject``, ``ids_body`` and ``body_hash`` instead of the body."""
+    rows = add_identifiers(tracking_mail(events, config), config).withColumn("body_hash", body_hash(F.col("email_text")))
+    rows = multi_message_threads(rows.drop("email_text", "email_text_clean"))
+    return described_messages(rows, calendar, config, carried=("ids_subject", "ids_body"))
+
+
+def dedupe_messages(df: DataFrame, bodies: DataFrame) -> DataFrame:
     """One row per message_id: the least by (time_sent_utc, time_received_utc, email_text), nulls last.
 
     Copies tied on all three are ordered further by thread, subject, sender and
-    recipients, so the pick never depends on partitioning.
+    recipients, so the pick never depends on partitioning. ``df`` has a
+    ``body_hash``; only the texts of messages with different bodies at the same
+    two times are looked up in ``bodies`` (message_id, email_text).
     """
-    order = ["time_sent_utc", "time_received_utc", "email_text", "conversation_id", "subject", "sender", "recipient"]
-    return least_row_per_key(df, ["message_id"], [F.col(c) for c in order if c in df.columns])
+    versions = F.min("body_hash") != F.max("body_hash")
+    tied = df.groupBy("message_id", "time_sent_utc", "time_received_utc").agg(versions.alias("_tied")).filter("_tied")
+    wanted = null_safe_join(bodies.select("message_id", "email_text"), tied.select("message_id").distinct(), "message_id", "left_semi")
+    texts = wanted.groupBy(body_hash(F.col("email_text")).alias("body_hash")).agg(F.any_value("email_text").alias("_text"))
+    order = ["time_sent_utc", "time_received_utc", "_no_body", "_text", "conversation_id", "subject", "sender", "recipient"]
+    rows = df.join(texts, "body_hash", "left").withColumn("_no_body", F.col("body_hash").isNull())
+    return least_row_per_key(rows, ["message_id"], [F.col(c) for c in order]).select(*df.columns)
 
 
 def first_match_per_thread(df: DataFrame) -> DataFrame:
-    """Per thread, the loads, customers and carrier of its least row (by send time, id) with a customer."""
+    """Per thread, the loads, customers and carrier of its least row (by send time, id) with a customer.
+
+    Null conversation ids form one thread.
+    """
     order = nulls_last(F.col("time_sent_utc"), F.col("message_id"))
     payload = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
@@ -118,12 +136,7 @@ def first_match_per_thread(df: DataFrame) -> DataFrame:
         F.col("carrier_code").alias("carrier_code_final"),
         F.col("carrier_name").alias("carrier_name_final"),
     )
-    firsts = (
-        df.filter(F.size("party_codes") > 0)
-        .filter(F.col("conversation_id").isNotNull())
-        .groupBy("conversation_id")
-        .agg(F.min(payload).alias("_f"))
-    )
+    firsts = df.filter(F.size("party_codes") > 0).groupBy("conversation_id").agg(F.min(payload).alias("_f"))
     return firsts.select(
         "conversation_id",
         *[F.col("_f")[c].alias(c) for c in ("load_numbers_final", "party_codes_final", "carrier_code_final", "carrier_name_final")],
@@ -132,35 +145,11 @@ def first_match_per_thread(df: DataFrame) -> DataFrame:
 
 def propagate_thread_match(df: DataFrame) -> DataFrame:
     """Give every message of a thread the thread's first customer match as ``*_final``."""
-    return df.join(first_match_per_thread(df), "conversation_id", "left")
-
-
-def link_messages(
-    extract: DataFrame,
-    lookup: DataFrame,
-    config: TrackingConfig = DEFAULT_CONFIG,
-    dedupe: bool = True,
-    propagate: bool = True,
-    materialize=None,
-) -> DataFrame:
-    """Extracted messages -> one row per message (when ``dedupe``) with matches and thread match.
-
-    ``materialize`` (e.g. a checkpoint) is applied to the identifier table (after
-    the bodies are cleaned and dropped) and to the result: both feed several
-    self-joins downstream, and cutting lineage there keeps the cleaning from
-    being planned more than once.
-    """
-    keep = materialize or (lambda df: df)
-    rows = dedupe_messages(extract) if dedupe else extract
-    rows = keep(add_identifiers(rows, config).drop("email_text", "email_text_clean"))
-    matched = match_identifiers(rows, lookup)
-    return keep(propagate_thread_match(matched) if propagate else matched)
+    return null_safe_join(df, first_match_per_thread(df), "conversation_id")
 
 
 def link_by_subject(messages: DataFrame, lookup: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every row matched on its subject identifiers only (row count kept)."""
-    from freightlens.functions.text import subject_identifiers
-
     rows = messages.withColumn("ids_subject", subject_identifiers(F.col("subject"), config.id_prefixes)).withColumn(
         "ids_body", _empty()
     )
@@ -192,15 +181,17 @@ def attribute_multi_load(rows: DataFrame, loads: DataFrame) -> DataFrame:
     (thread, carrier) pairs of the thread's loads, so a thread with many rows
     and many loads never forms row-by-load pairs. Rows without carrier codes
     count nowhere. The carrier's name is the least crosswalk name of its loads.
+    Null conversation ids form one thread.
     """
     thread_carriers = (
         loads.filter(F.col("carrier_code").isNotNull())
         .groupBy("conversation_id", "carrier_code")
-        .agg(F.min("carrier_name").alias("_load_carrier_name"))
+        .agg(F.min("carrier_name").alias("carrier_name"))
+        .withColumnsRenamed({"conversation_id": "_thread", "carrier_code": "_carrier"})
     )
     per_carrier = rows.drop("carrier_code", "carrier_name").withColumn("carrier_code", F.explode("carrier_codes"))
-    paired = per_carrier.join(thread_carriers, ["conversation_id", "carrier_code"])
-    return paired.withColumnRenamed("_load_carrier_name", "carrier_name")
+    same = F.col("conversation_id").eqNullSafe(F.col("_thread")) & (F.col("carrier_code") == F.col("_carrier"))
+    return per_carrier.join(thread_carriers, same).drop("_thread", "_carrier")
 
 
 def thread_loads(rows: DataFrame, load_carriers: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
@@ -87,15 +87,18 @@ def multi_message_threads(df: DataFrame) -> DataFrame:
     return null_safe_join(df, threads, "conversation_id", "left_semi")
 
 
-def regroup_recipients(df: DataFrame, home_domain: str) -> DataFrame:
+def regroup_recipients(df: DataFrame, home_domain: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """Merge rows equal in every column but ``recipients``.
 
     Adds the sorted distinct recipients as written, and their domains and home
-    flags as two further independent sorted sets.
+    flags as two further independent sorted sets. Columns in ``carried`` follow
+    from the others (a body from its hash), so they are taken along uncompared.
     """
-    keys = [c for c in df.columns if c != "recipients"]
+    keys = [c for c in df.columns if c != "recipients" and c not in carried]
     # collect_set merges identical recipient lists (exact repeated rows) before the shuffle.
-    merged = df.groupBy(*keys).agg(F.flatten(F.collect_set("recipients")).alias("_all"))
+    merged = df.groupBy(*keys).agg(
+        F.flatten(F.collect_set("recipients")).alias("_all"), *[F.any_value(c).alias(c) for c in carried]
+    )
     recipient = F.array_sort(F.array_distinct("_all"))
     return (
         merged.withColumn("recipient", recipient)
@@ -142,22 +145,39 @@ def attach_calendar(df: DataFrame, calendar: DataFrame, since: dt.date, as_of: d
     return df.join(F.broadcast(days), "sent_date", "left").join(F.broadcast(workdays), "month_start", "left")
 
 
+def body_hash(body: Column) -> Column:
+    """Stands for a body wherever bodies are only compared; null for a null body."""
+    return F.sha2(body, 256)
+
+
+def tracking_mail(events: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Notifications of the window's tracking mail that name recipients."""
+    return drop_empty_recipients(
+        select_messages(events, config.start, config.end, config.topic, config.exclude_sender)
+    )
+
+
+def described_messages(
+    rows: DataFrame, calendar: DataFrame, config: TrackingConfig = DEFAULT_CONFIG, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per distinct message copy with recipient sets, flags, time parts and workdays.
+
+    See :func:`regroup_recipients` for ``carried``.
+    """
+    merged = regroup_recipients(rows, config.home_domain, carried)
+    return attach_calendar(
+        time_parts(tag_domains(merged, config.home_domain)), calendar, config.calendar_since, config.as_of
+    )
+
+
 def extract_messages(events: DataFrame, calendar: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tracking mail of the window with recipient sets, flags, time parts and workdays.
 
     ``config.home_senders_only`` keeps only mail sent from the home domain (the
     outbound view); switch it off for analyses of inbound mail.
     """
-    base = drop_empty_recipients(
-        select_messages(events, config.start, config.end, config.topic, config.exclude_sender)
-    )
-    threads = multi_message_threads(base)
-    out = attach_calendar(
-        time_parts(tag_domains(regroup_recipients(threads, config.home_domain), config.home_domain)),
-        calendar,
-        config.calendar_since,
-        config.as_of,
-    )
+    rows = multi_message_threads(tracking_mail(events, config)).withColumn("_body", body_hash(F.col("email_text")))
+    out = described_messages(rows, calendar, config, carried=("email_text",))
     if config.home_senders_only:
         out = out.filter(F.col("sender_is_home") == 1)
     return out.select(*EXTRACT_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import domain_of, has_external_recipient
+from freightlens.operators.common import null_safe_join
 from freightlens.session import checkpoint_dir
 
 
@@ -53,7 +54,7 @@ def first_response_time(df: DataFrame, home_domain: str) -> DataFrame:
     """Per thread: send time of its earliest home-sent row with an external recipient."""
     cond = (domain_of(F.col("sender")) == F.lit(home_domain)) & has_external_recipient(F.col("recipient"), home_domain)
     return (
-        df.filter(F.col("conversation_id").isNotNull() & cond)
+        df.filter(cond)
         .groupBy("conversation_id")
         .agg(F.min("time_sent_utc").alias("_cut"))
     )
@@ -62,11 +63,11 @@ def first_response_time(df: DataFrame, home_domain: str) -> DataFrame:
 def until_first_response(df: DataFrame, home_domain: str) -> DataFrame:
     """Keep each thread's rows sent at or before its first outbound response; ties stay.
 
-    Threads without such a row drop. The cut time is a per-thread aggregate joined
+    Threads without such a row drop; null conversation ids form one thread. The cut time is a per-thread aggregate joined
     back, which stays balanced when one thread is very large.
     """
     cut = first_response_time(df, home_domain)
-    return df.join(cut, "conversation_id").filter(F.col("time_sent_utc") <= F.col("_cut")).drop("_cut")
+    return null_safe_join(df, cut, "conversation_id", "inner").filter(F.col("time_sent_utc") <= F.col("_cut")).drop("_cut")
 
 
 def message_order() -> list[Column]:

@@ -1,9 +1,9 @@
 """One analysis run over a folder of input tables.
 
 ``TrackingRun`` builds each stage of the job once and hands the same
-DataFrame to every report that needs it. Two hub stages are checkpointed to
+DataFrame to every report that needs it. The hub stages are checkpointed to
 the shared checkpoint folder: the identifier table (bodies cleaned once, then
-dropped) and the linked messages. Downstream steps join these tables with
+dropped), its matches and the linked messages. Downstream steps join these tables with
 their own per-thread aggregates several times; reading a written copy keeps
 those plans small, runs the body cleaning once, and means a lost executor
 recomputes from the checkpoint rather than from the raw mail. Everything else
@@ -68,21 +68,32 @@ class TrackingRun:
         return crosswalk.refnum_lookup(self.crosswalk)
 
     # -- linking ------------------------------------------------------------
+    def _matched(self) -> DataFrame:
+        """Extracted rows of all senders with identifiers and matches, without bodies.
+
+        Every linking job starts here, so a run reads and cleans each body once.
+        """
+
+        def build():
+            rows = self._materialize(linking.identified_messages(self.events, self.calendar, self.config))
+            return self._materialize(linking.match_identifiers(rows, self.lookup))
+
+        return self._stage("matched", build)
+
     def identified(self, home_only: bool | None = None) -> DataFrame:
         """Extracted rows (copies kept) with identifiers and matches, before one row per message."""
-        return self._stage(
-            ("identified", home_only),
-            lambda: linking.link_messages(
-                self.extract(home_only), self.lookup, self.config, dedupe=False, propagate=False, materialize=self._materialize
-            ),
-        )
+        home = self.config.home_senders_only if home_only is None else home_only
+        return threads.filter_by_sender_side(self._matched()) if home else self._matched()
 
     def linked(self, home_only: bool | None = None) -> DataFrame:
         """One row per message with matches and the thread's first customer match."""
-        return self._stage(
-            ("linked", home_only),
-            lambda: linking.link_messages(self.extract(home_only), self.lookup, self.config, materialize=self._materialize),
-        )
+        home = self.config.home_senders_only if home_only is None else home_only
+
+        def build():
+            rows = linking.dedupe_messages(self.identified(home), self.events)
+            return self._materialize(linking.propagate_thread_match(rows))
+
+        return self._stage(("linked", home), build)
 
     def outreach_rows(self) -> DataFrame:
         """Linked home-sent messages without internal-only mail."""

@@ -121,7 +121,7 @@ def link(rows, lookup, dedupe=True, propagate=True):
     if propagate:
         first = {}
         for o in out:
-            if o["conversation_id"] is None or not o["party_codes"]:
+            if not o["party_codes"]:
                 continue
             k = _key_nulls_last(o["time_sent_utc"], o["message_id"])
             cur = first.get(o["conversation_id"])
@@ -197,8 +197,6 @@ def distribution(units):
 def first_response_cut(rows):
     cut = {}
     for r in rows:
-        if r["conversation_id"] is None:
-            continue
         ext = any(
             domain(x).strip().lower() not in ("", HOME) for x in (r["recipient"] or [])
         )

@@ -86,15 +86,21 @@ def test_first_response_cut_is_idempotent(spark, rows):
 
 
 @SETTINGS
-@given(rows=st.lists(st.tuples(st.sampled_from(["m1", "m2", "m3"]), st.integers(0, 3), st.integers(0, 3), st.sampled_from(["a", "b", None])), max_size=20))
-def test_dedupe_is_idempotent_and_keeps_one_row_per_message(spark, rows):
+@given(rows=st.lists(st.tuples(st.sampled_from(["m1", "m2", "m3"]), st.integers(0, 1), st.integers(0, 1), st.sampled_from(["a", "b", "c", None])), max_size=20))
+def test_dedupe_keeps_the_least_row_of_each_message(spark, rows):
     base = dt.datetime(2025, 3, 3)
     data = [(m, base + dt.timedelta(hours=s), base + dt.timedelta(hours=r), t) for m, s, r, t in rows]
     df = spark.createDataFrame(data, "message_id string, time_sent_utc timestamp_ntz, time_received_utc timestamp_ntz, email_text string")
-    once = linking.dedupe_messages(df)
-    got = sorted((tuple(r) for r in once.collect()), key=repr)
-    assert len(got) == len({m for m, *_ in rows})
-    assert got == sorted((tuple(r) for r in linking.dedupe_messages(once).collect()), key=repr)
+    hashed = df.withColumn("body_hash", messages.body_hash(F.col("email_text")))
+    for c in ("conversation_id", "subject", "sender", "recipient"):
+        hashed = hashed.withColumn(c, F.lit(None).cast("string"))
+    got = linking.dedupe_messages(hashed.drop("email_text"), df)
+    got = got.join(hashed.select("body_hash", "email_text").distinct(), got["body_hash"].eqNullSafe(hashed["body_hash"]), "left")
+    found = {r.message_id: (r.time_sent_utc, r.time_received_utc, r.email_text) for r in got.collect()}
+    least = {}
+    for m, s, r, t in sorted(data, key=lambda x: (*x[:3], x[3] is None, x[3] or "")):
+        least.setdefault(m, (s, r, t))
+    assert found == least
 
 
 def test_empty_inputs_give_empty_typed_outputs(spark):
@@ -106,7 +112,8 @@ def test_empty_inputs_give_empty_typed_outputs(spark):
     flat = crosswalk.build_crosswalk(tables)
     lookup = crosswalk.refnum_lookup(flat)
     assert flat.count() == 0 and lookup.count() == 0
-    linked = linking.link_messages(ext, lookup)
+    matched = linking.match_identifiers(linking.identified_messages(events, cal), lookup)
+    linked = linking.propagate_thread_match(linking.dedupe_messages(matched, events))
     assert linked.count() == 0 and "load_numbers_final" in linked.columns
     dist = contacts.recipients_by_carrier(linked, HOME)
     assert dist.count() == 0 and dict(dist.dtypes)["percentages"] == "array<double>"
