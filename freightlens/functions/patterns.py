@@ -48,7 +48,7 @@ COMMENT_CLOSED = r"(?s)<!--.*?-->"
 DROPPED_ELEMENTS_CLOSED = r"(?is)<(head|script|style)\b[^>]*>.*?</\1\s*>"
 ANY_TAG = r"<[^>]*>"
 FALLBACK_TAG = r"<[^>]+>"
-WHITESPACE_RUN = r"(?U)\s+"
+WHITESPACE_RUN = r"(?U)\s{2,}|[^\S ]"
 
 # A JSON array of strings or nulls, and nothing else.
 _JSON_ENTRY = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|null)'

@@ -94,16 +94,17 @@ def _entity_decoder():
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode named and numeric HTML entities (HTML5 rules) in Arrow batches.
-
-    Only texts with an ampersand are sent to Python.
-    """
-    return F.coalesce(_entity_decoder()(F.when(F.contains(c, F.lit("&")), c)), c)
+    """Decode named and numeric HTML entities (HTML5 rules) in Arrow batches."""
+    return _entity_decoder()(c)
 
 
 def html_to_text(c: Column) -> Column:
-    """Markup removed (comments, head/script/style elements, tags) and entities decoded; null is ''."""
-    return decode_entities(remove_markup(F.coalesce(c, F.lit(""))))
+    """Markup removed (comments, head/script/style elements, tags) and entities decoded; null is ''.
+
+    Only texts with an ampersand are sent to Python.
+    """
+    raw = F.coalesce(c, F.lit(""))
+    return F.coalesce(decode_entities(F.when(F.contains(raw, F.lit("&")), remove_markup(raw))), remove_markup(raw))
 
 
 def strip_headers(c: Column) -> Column:
@@ -118,10 +119,15 @@ def strip_disclaimers(c: Column) -> Column:
     Texts without any CR or LF cannot hold a closed span, so the lazy patterns
     are only run where one exists.
     """
-    out = c
-    for pat in P.DISCLAIMERS:
-        out = F.regexp_replace(out, "(?is)" + pat, "")
-    return F.when(c.rlike("[\r\n]"), out).otherwise(c)
+
+    def stripped(text: Column) -> Column:
+        out = text
+        for pat in P.DISCLAIMERS:
+            out = F.regexp_replace(out, "(?is)" + pat, "")
+        return F.when(text.rlike("[\r\n]"), out).otherwise(text)
+
+    # The one-element array has ``c`` computed once for the test and the result.
+    return F.transform(F.array(c), stripped)[0]
 
 
 def collapse_whitespace(c: Column) -> Column:
