@@ -25,6 +25,7 @@ from freightlens.operators import (
     crosswalk,
     directory,
     linking,
+    outreach,
     reports,
     responses,
     sketches,
@@ -820,3 +821,34 @@ def carrier_first_contact_sla(spark: SparkSession, root: str) -> DataFrame:
         "threads",
         *[(F.lit(100.0) * F.col(f"_w{h}") / F.col("threads")).alias(f"within_{h}h_pct") for h in within],
     )
+
+
+# -- follow-up and planning ---------------------------------------------------------------------------
+
+BACKTEST_CUTOFF = dt.datetime(2025, 5, 20)
+BACKTEST_RULES = [(10, 70.0), (5, 80.0), (20, 80.0)]
+
+
+def unanswered_outreach(spark: SparkSession, root: str) -> DataFrame:
+    """Threads in which our latest tracking request is still unanswered on the day of the run."""
+    run = run_for(spark, root)
+    as_of = dt.datetime.combine(run.config.as_of, dt.time())
+    return outreach.unanswered_outreach(run.linked(), run.events, run.config.home_domain, as_of, run.config.exclude_sender)
+
+
+def carrier_address_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier address: first and last month it led outreach, and how many threads it took."""
+    run = run_for(spark, root)
+    return outreach.address_lifetimes(run.outreach_rows(), top_contact_by_month(spark, root), run.config.home_domain)
+
+
+def carrier_contact_plan(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per carrier: how far to automate outreach, whom to write to first and next, and at what hour."""
+    run = run_for(spark, root, config)
+    return outreach.contact_plan(run.carrier_distribution_multi(), run.carrier_pairs(), config.home_domain)
+
+
+def automation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How contacts learned from earlier outreach fare on later mail, under several thresholds."""
+    run = run_for(spark, root)
+    return outreach.automation_backtest(run.first_response_rows(), run.config.home_domain, BACKTEST_CUTOFF, BACKTEST_RULES)
