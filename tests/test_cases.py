@@ -157,7 +157,9 @@ def test_propagation_takes_thread_first_customer_match(spark):
         ("t", "m1", _ts(9), ["1"], ["C1"], "T1", "A"),
         ("t", "m2", _ts(10), ["2"], ["C2"], "T2", "B"),
         ("t", "m3", _ts(11), [], [], None, None),
-        (None, "m4", _ts(9), ["1"], ["C1"], "T1", "A"),
+        (None, "m4", _ts(9), ["4"], ["C4"], "T4", "D"),
+        (None, "m5", _ts(8), [], [], None, None),
+        ("u", "m6", _ts(8), [], [], None, None),
     ]
     df = spark.createDataFrame(
         rows,
@@ -165,7 +167,9 @@ def test_propagation_takes_thread_first_customer_match(spark):
     )
     got = {r.message_id: (r.load_numbers_final, r.party_codes_final) for r in linking.propagate_thread_match(df).collect()}
     assert got["m1"] == got["m2"] == got["m3"] == (["1"], ["C1"])
-    assert got["m4"] == (None, None)
+    # Null conversation ids form one thread.
+    assert got["m4"] == got["m5"] == (["4"], ["C4"])
+    assert got["m6"] == (None, None)
 
 
 def test_match_source_and_counts(spark):
