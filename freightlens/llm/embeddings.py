@@ -6,11 +6,10 @@ after its list's centre is taken away. Every vector is then stored in the list o
 its home, as one byte per stretch, together with the exact error of that code.
 
 A vector searches its home list and all lists whose border it is near enough to: two vectors within
-the search distance ``r`` lie at most ``r`` apart across a border, and are found if either is within
-``PROBE_PART * r`` of it. In a list, table lookups give the distance from the searching vector to each
+the search distance ``r`` lie at most ``r`` apart across a border, so one of them is within half of
+``r`` of it and reaches the other's list. In a list, table lookups give the distance from the searching vector to each
 code; whatever may lie within ``r``, given the code's error, is compared by its cosine in double
-precision. Codes therefore lose no pair, and the probes lose only pairs that lie almost straight
-across a border, each on its far side.
+precision. Neither codes nor borders therefore lose a pair.
 
 Equal vectors with equal labels are one entry. A task reports the number of links per vector and a
 spanning forest of them, never all pairs. Lists with more than ``HOMES_PER_BLOCK`` entries are searched
@@ -37,7 +36,8 @@ LIST_ROWS = 2048
 MOST_LISTS = 1024
 PIECE = 4
 CODEWORDS = 256
-PROBE_PART = 0.3
+#: Half of the search distance, and a little more for rounding.
+PROBE_PART = 0.5 + 1e-6
 HOMES_PER_BLOCK = 4096
 SEARCHED_AT_ONCE = 128
 COMPARED_AT_ONCE = 1 << 16

@@ -64,13 +64,20 @@ def test_equals_all_pairs(spark, monkeypatch):
     # Many lists, and lists searched in blocks.
     monkeypatch.setattr(embeddings, "LIST_ROWS", 100)
     monkeypatch.setattr(embeddings, "HOMES_PER_BLOCK", 16)
-    got = found(spark, rows)
-    links = sum(n for n, _ in plain(rows).values())
-    assert all(got[i][0] <= want[i][0] for i in want)
-    assert sum(n for n, *_ in got.values()) >= 0.99 * links
+    assert found(spark, rows) == want
+
+
+def test_no_link_is_lost_across_borders(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LIST_ROWS", 200)
+    rng = np.random.default_rng(5)
+    for directions in (1, 2):
+        # Made-up vectors around one centre that vary in few directions: many links cross the borders at a right angle.
+        spread = rng.normal(size=(800, directions)) @ rng.normal(size=(directions, 16))
+        rows = [(i, np.float32(v).tolist(), 0) for i, v in enumerate(rng.normal(size=16) + spread)]
+        assert found(spark, rows) == {i: (n, c, c == i) for i, (n, c) in plain(rows).items()}
 
 
-def test_recall_on_given_vectors(spark, monkeypatch):
+def test_equals_all_pairs_on_given_vectors(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "LIST_ROWS", 128)
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
     rows = [(r.vec_id, r.embedding, r.label) for r in table.collect()]
@@ -80,9 +87,8 @@ def test_recall_on_given_vectors(spark, monkeypatch):
         noise = rng.normal(size=len(v)) * np.linalg.norm(v) / np.sqrt(len(v)) * rng.uniform(0.05, 0.3)
         rows.append((10**6 + i, np.float32(v + noise).tolist(), label))
     want, got = plain(rows), found(spark, rows)
-    links = sum(n for n, _ in want.values())
-    assert links > 500 and all(got[i][0] <= want[i][0] for i in want)
-    assert sum(n for n, *_ in got.values()) >= 0.99 * links
+    assert sum(n for n, _ in want.values()) > 500
+    assert got == {i: (n, c, c == i) for i, (n, c) in want.items()}
 
 
 def test_repeated_and_unnamed_rows(spark):
