@@ -35,7 +35,10 @@ LITERALS = {
 KINDS = [*LITERALS, "key", "token"]
 
 #: DER sequences begin with the byte 0x30, OpenSSH keys with their magic string.
-BASE64_KEY = re.compile(r"(?:M[A-P]|b3BlbnNzaC1r)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Their lines may be indented, or joined by escaped line breaks as in JSON.
+LINE_BREAK = r"(?:[ \t]*(?:[\r\n]|\\+[rn]))+[ \t]*"
+BASE64_KEY = re.compile(rf"(?:M[A-P]|b3BlbnNzaC1r)[A-Za-z0-9+/]{{30,}}(?:{LINE_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+KEY_LINE = re.compile(rf"(?:{LINE_BREAK})?([A-Za-z0-9+/]+)")
 HEX_KEY = re.compile(r"(?:30|6[fF]70656[eE]737368)[0-9a-fA-F]{60,}")
 SIGNED_TOKEN = re.compile(r"ey[JA][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -116,7 +119,7 @@ def _private_key(data: bytes) -> int:
 def _base64_keys(text: str) -> list[tuple[int, int]]:
     out = []
     for found in BASE64_KEY.finditer(text):
-        places = [i for i in range(*found.span()) if text[i] not in "\r\n="]
+        places = [i for line in KEY_LINE.finditer(text, *found.span()) for i in range(*line.span(1))]
         digits = "".join(text[i] for i in places)
         digits += "A" if len(digits) % 4 == 1 else ""
         size = _private_key(base64.b64decode(digits + "=" * (-len(digits) % 4)))

@@ -46,6 +46,15 @@ def test_keys_are_confirmed_by_their_lengths():
     assert find_secrets(text(ssh[:-9])) == []
 
 
+def test_keys_in_indented_and_escaped_lines():
+    lines = [text(RSA)[i : i + 64] for i in range(0, len(text(RSA)), 64)]
+    for joint in ("\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n"):
+        key = joint.join(lines)
+        before, after = f"key: -----BEGIN PRIVATE KEY-----{joint}", f"{joint}-----END PRIVATE KEY-----{joint}next: value"
+        assert find_secrets(before + key + after) == [("key", len(before), len(before + key))]
+        assert redact(before + key + after) == f"{before}[REDACTED]{after}"
+
+
 def test_signed_tokens_need_an_algorithm():
     part = lambda o: base64.urlsafe_b64encode(json.dumps(o).encode()).decode().rstrip("=")
     good, bad = f"{part({'alg': 'HS256'})}.{part({'sub': 1})}.c2ln", f"{part({'a': 'HS256'})}.{part({'sub': 1})}.c2ln"
