@@ -13,6 +13,7 @@ import numpy as np
 import tiktoken
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How the tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -24,12 +25,12 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 class Encoder:
-    """Encodes texts; special tokens' names in them are ordinary text."""
+    """Encodes texts; the name of a special token in them becomes that token."""
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
 
     def ids(self, text: str | None) -> bytes:
         """Packed ids of a text; null is empty."""
-        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes() if text else b""
+        return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes() if text else b""

@@ -15,16 +15,19 @@ from freightlens.llm.packing import Limits, pack_documents
 from freightlens.llm.tokens import Encoder, read_ranks
 
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-TOKENIZER.encode_special_tokens = True
 ENCODER = Encoder(read_ranks())
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.sampled_from(list("ab' \n\t.1é 　\x00\x1cZs世")), max_size=30))
+@given(st.lists(st.sampled_from([*"ab' \n\t.1é 　\x00\x1cZs世", "<|endoftext|>"]), max_size=30).map("".join))
 def test_ids_are_the_tokenizers(text):
     assert np.frombuffer(ENCODER.ids(text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_keep_their_id():
+    assert np.frombuffer(ENCODER.ids("a<|endoftext|>b"), "<u4").tolist() == [64, 50256, 65]
+
+
 def check(docs, pieces, limits):
     want = {i: [*TOKENIZER.encode(t or "", add_special_tokens=False).ids, 1] for i, t, _ in docs}
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
