@@ -28,7 +28,8 @@ RULES = (
 DAMPING = 0.85
 #: The spread ends when a round moves less than this part of all trust and distrust.
 STILL = 1e-4
-ABSOLUTE_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+#: A link that names a host, from the slashes on; the scheme may be left out.
+HOST_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?(//[^"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -55,8 +56,8 @@ def fitting_rule(host: Column, path: Column, rules: tuple = RULES) -> tuple[Colu
 
 def host_links(pages: DataFrame) -> DataFrame:
     """``(source, target, links)``: links in ``pages`` (url, html) from one host to another."""
-    targets = F.explode(F.regexp_extract_all("html", F.lit(ABSOLUTE_LINK), F.lit(1)))
-    found = pages.select(host_of(F.col("url")).alias("source"), targets.alias("link")).select("source", host_of(F.col("link")).alias("target"))
+    targets = F.explode(F.regexp_extract_all("html", F.lit(HOST_LINK), F.lit(1)))
+    found = pages.select(host_of(F.col("url")).alias("source"), targets.alias("link")).select("source", host_of(F.concat(F.lit(":"), "link")).alias("target"))
     return found.filter("source != '' and target != '' and source != target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 

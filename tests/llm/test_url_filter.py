@@ -44,6 +44,11 @@ def test_hosts_are_judged_by_their_links(spark):
     assert [v for *_, v in verdicts(spark, rows)] == ["allow", "block", "allow", "block", "block", "allow"]
 
 
+def test_links_without_a_scheme_count(spark):
+    rows = [("http://bad.net/es/", ""), ("http://farm.org/", '<a href="//bad.net/es/">x</a>'), ("http://own.org/", '<a href="/bad.net/es/">x</a>')]
+    assert [v for *_, v in verdicts(spark, rows)] == ["block", "block", "allow"]
+
+
 def test_spread_equals_plain_iteration(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 1), ("d", "c", 5)]
     frame = spark.createDataFrame(links, "source string, target string, links long")
