@@ -1,13 +1,14 @@
 """Personal data in texts replaced by keyed surrogates of the same type and form.
 
 Found are mail addresses, phone numbers, IPv4 addresses, card-like numbers and names after a form of
-address. The same value gets the same surrogate everywhere (upper case in mail addresses and the
+address, with all other mentions of the words of such a name in the same text. The same value gets the same surrogate everywhere (upper case in mail addresses and the
 punctuation of numbers do not matter), and different values get different ones:
 
 * numbers go through a keyed permutation of all numbers of their length, so two never meet; their
   punctuation stays, phone numbers keep their first digits, and card numbers stay valid or invalid;
 * names and mail addresses are made from a keyed hash. Names keep their script and, by the form of
   address, their gender: made-up given names end in a vowel for women and in a consonant for men.
+  Initials become other initials; particles such as "van" stay.
   Spark then looks for different values with one surrogate and gives all but one another try.
 
 A null text stays null; a text without personal data stays as it is.
@@ -30,9 +31,18 @@ ADDRESS = r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0
 CARD = r"(?P<card>(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-]))"
 PHONE = r"(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,14}(?!\w))"
 WOMEN, MEN, ANYONE = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Г-жа"), ("Mr", "Herr", "Monsieur", "Sr", "Señor", "Г-н"), ("Dr", "Prof")
-NAME = rf"(?P<title>\b(?:{'|'.join(WOMEN + MEN + ANYONE)})\b\.?[ ])(?P<name>[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:[ -][^\W\d_a-zа-яß-ÿ][^\W\d_]+)?)"
+LETTER, CAPITAL = r"[^\W\d_]", rf"[^\W\d_{''.join(c for c in map(chr, range(0x590)) if c.islower())}]"
+#: A capitalised word of two letters or more; an apostrophe belongs to it unless a short ending such as 's follows.
+WORD = rf"{CAPITAL}(?:{LETTER}|['’](?={CAPITAL}|{LETTER}{{3}}))+"
+INITIAL = rf"{CAPITAL}(?:\.|(?=[ -]{CAPITAL}{LETTER}))"
+PARTICLE = r"(?:(?:v[ao]n(?:[ ](?:de[rnm]?|het|und[ ]zu))?|vom|ter|ten|de(?:[ ](?:l[ao]s?|el))?|del|della|di|da|dos|du|la|le|bin|ibn|af|av|y)[ ]|al-|[dl]['’])"
+TITLES = "|".join(WOMEN + MEN + ANYONE)
+NAME_WORD = rf"(?!(?:{TITLES})\b){WORD}"
+NAME = rf"(?P<title>(?:\b(?:{TITLES})\b\.?[ ])+)(?P<name>(?:(?:zu|des)[ ])?(?:{PARTICLE}?(?:{INITIAL}[ -]?|{NAME_WORD}[ -]))*{PARTICLE}?(?:{NAME_WORD}|{INITIAL}))"
 PERSONAL = re.compile("|".join((EMAIL, ADDRESS, CARD, PHONE, NAME)))
 
+MENTION = re.compile(rf"\b{WORD}")
+NAME_PART = re.compile(rf"\b(?:{WORD}|{CAPITAL}(?!\w))")
 NUMBER_OR_EMAIL = re.compile(r"[\d@]")
 
 LATIN = (["b", "d", "f", "g", "k", "l", "m", "n", "r", "s", "t", "v"], ["a", "e", "i", "o"])
@@ -92,24 +102,37 @@ def _made_up(number: int, value: str, ending: str) -> str:
     return out.upper() if value.isupper() and len(value) > 1 else out.capitalize()
 
 
+def _initial(key: bytes, letter: str) -> str:
+    """Another capital of the same script."""
+    first, count = ("А", 32) if "А" <= letter <= "Я" else ("A", 26)
+    return chr(ord(first) + (ord(letter) - ord(first) + 1 + _number(key, "initial", letter) % (count - 1)) % count)
+
+
 def hashed_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """Surrogate of a mail address (``email``) or of one word of a name (``woman``, ``man``, ``family``)."""
-    number = _number(key, kind, value.lower(), attempt)
+    if kind != "email" and len(value) == 1:
+        return _initial(key, value)
+    number = _number(key, kind, _plain(value), attempt)
     if kind != "email":
         return _made_up(number, value, kind)
     domain = value.lower().rpartition("@")[2]
     return f"{_made_up(number, 'x', '').lower()}.{number % 97}@{_made_up(_number(key, 'domain', domain), 'x', '').lower()}.example.com"
 
 
+def _plain(word: str) -> str:
+    """One spelling for all mentions of a word."""
+    return word.lower().replace("’", "'")
+
+
 def _words(found: re.Match) -> list[tuple[str, str]]:
     """The kind and text of the parts of a match that get hashed surrogates."""
     if found["email"]:
         return [("email", found["email"])]
     if not found["name"]:
         return []
-    title = found["title"].strip(" .")
-    gender = "woman" if title in WOMEN else "man" if title in MEN else "family"
-    words = re.split("[ -]", found["name"])
+    titles = found["title"].replace(".", "").split()
+    gender = next(("woman" if t in WOMEN else "man" for t in titles if t not in ANYONE), "family")
+    words = NAME_PART.findall(found["name"])
     return [(gender, w) for w in words[:-1]] + [("family", words[-1])]
 
 
@@ -123,18 +146,40 @@ def replace_personal(text: str | None, key: bytes, attempts: dict[str, int]) ->
     if not text or not (NUMBER_OR_EMAIL.search(text) or _may_name(text)):
         return text, 0
 
+    def hashed(kind: str, value: str) -> str:
+        return hashed_surrogate(key, kind, value, attempts.get(f"{kind} {_plain(value)}", 0))
+
     def surrogate(found: re.Match) -> str:
         whole = found[0]
         if found["ip"]:
             return _address(key, whole)
-        if hashed := _words(found):
-            new = [hashed_surrogate(key, k, w, attempts.get(f"{k} {w.lower()}", 0)) for k, w in hashed]
-            joint = "-" if "-" in (found["name"] or "") else " "
-            return (found["title"] or "") + joint.join(new)
+        if found["email"]:
+            return hashed("email", whole)
+        if found["name"]:
+            new = iter([hashed(*w) for w in _words(found)])
+            return found["title"] + NAME_PART.sub(lambda _: next(new), found["name"])
         digits = iter(_digits(key, "card" if found["card"] else "phone", re.sub(r"\D", "", whole)))
         return re.sub(r"\d", lambda _: next(digits), whole)
 
-    return PERSONAL.subn(surrogate, text)
+    matches = list(PERSONAL.finditer(text))
+    kinds: dict[str, str] = {}
+    for kind, word in (w for m in matches if m["name"] for w in _words(m) if len(w[1]) > 1):
+        # A word that is a family name anywhere in the text is one wherever it stands alone.
+        kinds[_plain(word)] = "family" if kind == "family" else kinds.get(_plain(word), kind)
+    count = len(matches)
+
+    def mention(found: re.Match) -> str:
+        nonlocal count
+        kind = kinds.get(_plain(found[0]))
+        count += kind is not None
+        return hashed(kind, found[0]) if kind else found[0]
+
+    out, at = [], 0
+    for found in matches:
+        between = text[at : found.start()]
+        out += [MENTION.sub(mention, between) if kinds else between, surrogate(found)]
+        at = found.end()
+    return "".join([*out, MENTION.sub(mention, text[at:]) if kinds else text[at:]]), count
 
 
 def clashing_values(docs: DataFrame, key: bytes) -> dict[str, int]:
@@ -143,7 +188,7 @@ def clashing_values(docs: DataFrame, key: bytes) -> dict[str, int]:
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def hashed_values(texts: pd.Series) -> pd.Series:
         likely = (t if t and ("@" in t or _may_name(t)) else "" for t in texts)
-        found = ({f"{k} {w.lower()}" for m in PERSONAL.finditer(t) for k, w in _words(m)} for t in likely)
+        found = ({f"{k} {_plain(w)}" for m in PERSONAL.finditer(t) for k, w in _words(m) if len(w) > 1} for t in likely)
         return pd.Series([sorted(f) for f in found], dtype=object)
 
     values = settled(docs.select(F.explode(hashed_values("text")).alias("value")).distinct())
