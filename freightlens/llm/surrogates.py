@@ -29,7 +29,18 @@ from freightlens.llm.frames import settled
 EMAIL = r"(?P<email>(?<![\w.+-])[\w.+-]*[\w+-]@[\w-]+(?:\.[\w-]+)+)"
 ADDRESS = r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
 CARD = r"(?P<card>(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-PHONE = r"(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,14}(?!\w))"
+GAP = r"[ ./()-]{0,3}"
+PHONES = (
+    rf"\+(?:[17](?:{GAP}\d){{10}}|3[34](?:[ ]?\(0\))?(?:{GAP}\d){{9}})",  # countries whose numbers have one length
+    rf"\+\d(?:{GAP}\d){{7,14}}",
+    r"0\d(?P<gap>[ .-])\d\d(?:(?P=gap)\d\d){3}",  # 01 23 45 67 89
+    r"(?:0\d{2,4}|\(0\d{1,4}\))[ ]?[/-]?[ ]?\d\d(?:[ ]\d\d){2,3}",  # 030 12 34 56 78
+    r"\(?0\d{1,4}(?:\)[ ]?|[ ]?[/-][ ]?|[ ])\d{5,8}",  # 030 1234567
+    r"[6-9]\d(?:\d[ .-]\d\d|[ .-]\d{3})(?:[ .-]\d\d){2}",  # 612 34 56 78, 91 234 56 78
+    r"(?:8[ -]?)?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d",  # 8 (912) 345-67-89
+    r"(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}",
+)
+PHONE = rf"(?P<phone>(?<!\w)(?:{'|'.join(PHONES)})(?!\w))"
 WOMEN, MEN, ANYONE = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Г-жа"), ("Mr", "Herr", "Monsieur", "Sr", "Señor", "Г-н"), ("Dr", "Prof")
 LETTER, CAPITAL = r"[^\W\d_]", rf"[^\W\d_{''.join(c for c in map(chr, range(0x590)) if c.islower())}]"
 #: A capitalised word of two letters or more; an apostrophe belongs to it unless a short ending such as 's follows.
