@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import decontamination, embeddings, language_model, packing, quality, secrets, sharding, simhash, surrogates, url_filter
+from freightlens.llm import (
+    decontamination,
+    divergence,
+    embeddings,
+    language_id,
+    language_model,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    surrogates,
+    url_filter,
+)
 from freightlens.llm.frames import read_table
 
 
@@ -61,3 +74,13 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """Every document with its personal data replaced; without a key, a new one is drawn and forgotten."""
     return surrogates.with_surrogates(read_table(spark, root, "documents"), key or os.urandom(32))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set them apart."""
+    return divergence.divergence_audit(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    return language_id.language_report(read_table(spark, root, "documents"))
