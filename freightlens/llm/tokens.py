@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -17,6 +18,9 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How the tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A run of white space too long for the look-ahead in ``SPLIT``.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
 
 def read_ranks(path: str | None = None) -> bytes:
     """The rank file's content; ``path`` defaults to ``RANK_FILE`` in the folder TOKENIZER_DIR names."""
@@ -30,7 +34,28 @@ class Encoder:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+        self.white_space = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
 
     def ids(self, text: str | None) -> bytes:
         """Packed ids of a text; null is empty."""
-        return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes() if text else b""
+        if not text:
+            return b""
+        try:
+            found = self.bpe.encode(text, allowed_special="all")
+        except ValueError:
+            found = self._around_long_spaces(text)
+        return np.array(found, "<u4").tobytes()
+
+    def _around_long_spaces(self, text: str) -> list[int]:
+        """The same ids, with each long run of white space encoded on its own.
+
+        As ``SPLIT`` has it, the last character of a run goes with the text after it.
+        """
+        out, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            end -= end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end)
+            out += self.bpe.encode(text[at : run.start()], allowed_special="all")
+            out += self.white_space.encode(text[run.start() : end])
+            at = end
+        return out + self.bpe.encode(text[at:], allowed_special="all")

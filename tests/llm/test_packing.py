@@ -28,6 +28,12 @@ def test_special_tokens_keep_their_id():
     assert np.frombuffer(ENCODER.ids("a<|endoftext|>b"), "<u4").tolist() == [64, 50256, 65]
 
 
+def test_very_long_white_space():
+    for space in (" " * 5_000_000, "\n" * 1_000_000, "\r\n \t\u3000" * 200_000, "\x1f " * 200_000):
+        for text in (space, f"one{space}two <|endoftext|>{space}<|endoftext|>\n"):
+            assert np.array_equal(np.frombuffer(ENCODER.ids(text), "<u4"), TOKENIZER.encode(text, add_special_tokens=False).ids)
+
+
 def check(docs, pieces, limits):
     want = {i: [*TOKENIZER.encode(t or "", add_special_tokens=False).ids, 1] for i, t, _ in docs}
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -55,7 +61,7 @@ def made_up(n, seed=2):
 
 
 def test_documents_fill_sequences_without_padding(spark):
-    docs = [*made_up(900), (9001, None, "user"), (9002, "", "user"), (9003, "word " * 30000, "user")]
+    docs = [*made_up(900), (9001, None, "user"), (9002, "", "user"), (9003, "word " * 30000, "user"), (9004, " " * 1_000_000, "user")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, start string").repartition(3)
     lengths = check([(i, t, "assistant") for i, t, _ in docs], pack_documents(frame).collect(), Limits())
     assert all(n == 2048 or n & (n - 1) == 0 for n in lengths)
