@@ -230,13 +230,15 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> D
     Vectors link if their labels are equal and their cosine is at least ``min_cosine``. Columns: vec_id,
     n_links (other vectors linked directly), component_id (smallest vec_id of the group), kept (whether
     that is the row's own). Rows without an id or label, and vectors that are null, zero or hold null or
-    non-finite components, link with nothing. Vectors of different lengths never link.
+    non-finite components, link with nothing. Vectors of different lengths never link. Rows that share a
+    vec_id but not the vector are vectors of their own.
     """
     fits = _can_link(F.col("embedding"), F.col("label")) & F.col("vec_id").isNotNull()
     keys = [F.when(fits, F.xxhash64(*pair)).alias(name) for name, pair in (("key", ("label", "embedding")), ("key2", ("embedding", "label")))]
     keyed = rows.select("vec_id", F.col("label").cast("long").alias("label"), "embedding", *keys)
     first = [F.first(c).alias(c) for c in ("label", "embedding")]
-    entries = settled(keyed.filter("key is not null").groupBy("key", "key2").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), *first))
+    entries = keyed.filter("key is not null").groupBy("key", "key2").agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"), *first)
+    entries = settled(entries.withColumn("id", F.monotonically_increasing_id()))
     lengths = [r[0] for r in entries.select(F.size("embedding")).distinct().collect()]
     found = rows.sparkSession.createDataFrame([], FOUND)
     for length in lengths:
@@ -245,8 +247,11 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> D
     found = settled(found)
     groups = connected_components(found.filter("links = 0").select("u", "v")).toDF("id", "group")
     links = found.groupBy(F.col("u").alias("id")).agg(F.sum("links").alias("links"))
-    known = entries.select("key", "key2", "id", "copies").join(links, "id", "left").join(groups, "id", "left")
-    known = known.select("key", "key2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group", "id").alias("group"))
+    known = entries.select("key", "key2", "id", "least", "copies").join(links, "id", "left").join(groups, "id", "left")
+    # Groups are named by their smallest vec_id; entries without links name themselves.
+    names = known.filter("group is not null").groupBy("group").agg(F.min("least").alias("name"))
+    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    known = known.join(names, "group", "left").select("key", "key2", links.alias("n_links"), F.coalesce("name", "least").alias("group"))
     out = keyed.select("vec_id", "key", "key2").join(known, ["key", "key2"], "left")
     component = F.coalesce("group", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))

@@ -95,4 +95,7 @@ def test_repeated_and_unnamed_rows(spark):
     rows = [(3, [1.0, 2.0], 0, 1, "x"), (3, [1.0, 2.0], 0, 1, "x"), (None, [1.0, 2.0], 0, 1, "x")]
     got = sorted(map(str, map(tuple, embeddings.near_duplicate_vectors(spark.createDataFrame(rows, ROWS)).collect())))
     assert got == ["(3, 1, 3, True)", "(3, 1, 3, True)", "(None, 0, None, True)"]
+    alike = [(1, [1.0, 2.0], 0, 1, "x"), (1, [1.0, 2.01], 0, 1, "x"), (2, [1.01, 2.0], 0, 1, "x"), (0, [2.0, -1.0], 0, 1, "x")]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(alike, ROWS)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(0, 0, 0), (1, 2, 1), (1, 2, 1), (2, 2, 1)]
     assert found(spark, []) == {}
