@@ -4,9 +4,9 @@ Three literal kinds are reported as they stand: ``assign`` (a password-like name
 ``access`` (cloud access key ids) and ``hex`` (long hexadecimal strings). Two more kinds are
 reported only after decoding a candidate and reading what it holds:
 
-* ``key``: base64 or hexadecimal text whose bytes are a private key, either DER (a sequence whose
-  nested lengths add up and whose fields are those of a PKCS#1, PKCS#8 or SEC 1 key) or the
-  OpenSSH format (a magic string and length-prefixed fields);
+* ``key``: base64 or hexadecimal text whose bytes are a private key: DER (a sequence whose nested
+  lengths add up and whose fields are those of an RSA, DSA, PKCS#8 or SEC 1 key), the OpenSSH format
+  (a magic string and length-prefixed fields), or a whole key file that holds one of these;
 * ``token``: a signed web token whose first part decodes to a JSON object naming an algorithm.
 
 Offsets count code points; ends are exclusive. A null text has no secrets.
@@ -34,12 +34,18 @@ LITERALS = {
 }
 KINDS = [*LITERALS, "key", "token"]
 
-#: DER sequences begin with the byte 0x30, OpenSSH keys with their magic string.
-#: Their lines may be indented, or joined by escaped line breaks as in JSON.
+#: DER sequences begin with the byte 0x30, OpenSSH keys with their magic string and key files with dashes.
+#: Lines may be indented, or joined by escaped line breaks as in JSON.
+BASE64_START = re.compile(r"(?=(?:M[A-P]|b3BlbnNzaC1r|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{30})")
+HEX_START = re.compile(r"(?=(?:30|6[fF]70656[eE]737368)[0-9a-fA-F]{60})")
 LINE_BREAK = r"(?:[ \t]*(?:[\r\n]|\\+[rn]))+[ \t]*"
-BASE64_KEY = re.compile(rf"(?:M[A-P]|b3BlbnNzaC1r)[A-Za-z0-9+/]{{30,}}(?:{LINE_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
 KEY_LINE = re.compile(rf"(?:{LINE_BREAK})?([A-Za-z0-9+/]+)")
-HEX_KEY = re.compile(r"(?:30|6[fF]70656[eE]737368)[0-9a-fA-F]{60,}")
+HEX_DIGITS = re.compile(r"[0-9a-fA-F]+")
+KEY_FILE = re.compile(rb"(?:-----BEGIN [^-]+-----.+?-----END [^-]+-----\s*)+", re.DOTALL)
+#: No key or key file is longer, in bytes.
+LONGEST_KEY = 1 << 18
+#: Nor is a line break with its indentation, in characters.
+LONGEST_GAP = 256
 SIGNED_TOKEN = re.compile(r"ey[JA][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 OPENSSH = b"openssh-key-v1\x00"
@@ -86,11 +92,12 @@ def _der_key(data: bytes) -> int:
         inner = _elements(data, part[1], part[2])
         return bool(inner) and inner[0][0] == OBJECT_ID
 
-    pkcs1 = len(tags) >= 9 and tags[:9] == [INTEGER] * 9
+    # RSA keys hold nine integers, DSA keys six.
+    numbers = tags[:9] == [INTEGER] * 9 or tags == [INTEGER] * 6
     sec1 = tags[:2] == [INTEGER, OCTETS] and data[parts[0][1] : parts[0][2]] == b"\x01"
     pkcs8 = tags[:3] == [INTEGER, SEQUENCE, OCTETS] and names_algorithm(parts[1])
     encrypted = tags == [SEQUENCE, OCTETS] and names_algorithm(parts[0])
-    return outer[2] if pkcs1 or sec1 or pkcs8 or encrypted else 0
+    return outer[2] if numbers or sec1 or pkcs8 or encrypted else 0
 
 
 def _openssh_key(data: bytes) -> int:
@@ -112,28 +119,56 @@ def _openssh_key(data: bytes) -> int:
     return at if at <= len(data) else 0
 
 
+def _key_file(data: bytes) -> int:
+    """Length of the key files that ``data`` begins with, or 0 if they hold no private key."""
+    found = KEY_FILE.match(data)
+    return found.end() if found and _base64_keys(found[0].decode("latin-1")) else 0
+
+
 def _private_key(data: bytes) -> int:
-    return _der_key(data) or _openssh_key(data)
+    return _der_key(data) or _openssh_key(data) or _key_file(data)
+
+
+def _expected(head: bytes) -> int:
+    """How many bytes have to be read for the key that begins with ``head``, or 0 if none does."""
+    outer = _element(head, 0)
+    size = outer[2] if outer and outer[0] == SEQUENCE else 0 if head[0] == SEQUENCE else LONGEST_KEY
+    return size if size <= LONGEST_KEY else 0
 
 
 def _base64_keys(text: str) -> list[tuple[int, int]]:
-    out = []
-    for found in BASE64_KEY.finditer(text):
-        places = [i for line in KEY_LINE.finditer(text, *found.span()) for i in range(*line.span(1))]
-        digits = "".join(text[i] for i in places)
+    """Places of base64 keys; one may begin anywhere, also in a line or block of other base64 text."""
+    out, end = [], 0
+    for found in BASE64_START.finditer(text):
+        start = found.start()
+        wanted = _expected(base64.b64decode(text[start : start + 8])) if start >= end else 0
+        digits, lines, at = "", [], start
+        while (missing := -(-wanted * 8 // 6) - len(digits)) > 0 and (line := KEY_LINE.match(text, at, at + max(missing, LONGEST_GAP))):
+            lines.append((len(digits), line.start(1)))
+            digits, at = digits + line[1][:missing], line.end()
         digits += "A" if len(digits) % 4 == 1 else ""
         size = _private_key(base64.b64decode(digits + "=" * (-len(digits) % 4)))
         if size:
-            end = places[min(len(places), -(-size * 8 // 6)) - 1] + 1
-            while end < found.end() and text[end] == "=":
+            last = -(-size * 8 // 6)
+            before, begin = max(line for line in lines if line[0] < last)
+            end = begin + last - before
+            while text[end : end + 1] == "=":
                 end += 1
-            out.append((found.start(), end))
+            out.append((start, end))
     return out
 
 
 def _hex_keys(text: str) -> list[tuple[int, int]]:
-    found = [(m.start(), _private_key(binascii.unhexlify(m[0][: len(m[0]) // 2 * 2]))) for m in HEX_KEY.finditer(text)]
-    return [(start, start + 2 * size) for start, size in found if size]
+    out, end = [], 0
+    for found in HEX_START.finditer(text):
+        start = found.start()
+        wanted = _expected(binascii.unhexlify(text[start : start + 12])) if start >= end else 0
+        digits = HEX_DIGITS.match(text, start, start + 2 * wanted) if wanted else None
+        size = _private_key(binascii.unhexlify(digits[0][: len(digits[0]) // 2 * 2])) if digits else 0
+        if size:
+            end = start + 2 * size
+            out.append((start, end))
+    return out
 
 
 def _names_algorithm(token: str) -> bool:

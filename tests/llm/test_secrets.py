@@ -55,6 +55,31 @@ def test_keys_in_indented_and_escaped_lines():
         assert redact(before + key + after) == f"{before}[REDACTED]{after}"
 
 
+def test_dsa_keys_encoded_files_and_keys_after_other_text():
+    dsa = der(0x30, *[der(2, bytes([1]) * n) for n in (1, 128, 20, 128, 128, 20)])
+    assert find_secrets(f"key {text(dsa)} end") == [("key", 4, 4 + len(text(dsa)))]
+    assert find_secrets(text(der(0x30, *[der(2, bytes([1]) * 40)] * 5))) == []
+    for key in (RSA, dsa, EC8):
+        lines = "\n".join(text(key)[i : i + 64] for i in range(0, len(text(key)), 64))
+        file = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+        certificate = f"-----BEGIN CERTIFICATE-----\n{text(b'made up ' * 40)}\n-----END CERTIFICATE-----\n"
+        assert redact(f"tls.key: {text(file.encode())}\nkind: Secret") == "tls.key: [REDACTED]\nkind: Secret"
+        assert redact(f"all: {text((certificate + file).encode())}\nnext") == "all: [REDACTED]\nnext"
+        assert find_secrets(f"tls.crt: {text(certificate.encode())}") == []
+        # A line of other text that could begin a key itself, and other base64 text in the same line.
+        for before in ("AMABCDEFGHIJKLMNOPQRSTUVWXYZABCDEFGHIJ\n", "MAMAMAMAMAMAMAMAMAMAMAMAMAMAMAMAMAMAMAMA", f"{text(EC8)}\n"):
+            assert ("key", len(before), len(before + lines)) in find_secrets(f"{before}{lines}\nand more")
+        hexed = "30" * 8 + key.hex()
+        assert ("key", 16, len(hexed)) in find_secrets(hexed)
+
+
+def test_long_texts_take_little_time():
+    blob = "MIIE" + "MAMB30x/" * 40_000
+    assert find_secrets(blob) == []
+    assert find_secrets(f"{blob}\n{text(RSA)}") == [("key", len(blob) + 1, len(blob) + 1 + len(text(RSA)))]
+    assert find_secrets("30" * 50_000) == [("hex", 0, 100_000)]
+
+
 def test_signed_tokens_need_an_algorithm():
     part = lambda o: base64.urlsafe_b64encode(json.dumps(o).encode()).decode().rstrip("=")
     good, bad = f"{part({'alg': 'HS256'})}.{part({'sub': 1})}.c2ln", f"{part({'a': 'HS256'})}.{part({'sub': 1})}.c2ln"
