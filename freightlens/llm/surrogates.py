@@ -29,7 +29,10 @@ from freightlens.llm.frames import settled
 EMAIL = r"(?P<email>(?<![\w.+-])[\w.+-]*[\w+-]@[\w-]+(?:\.[\w-]+)+)"
 ADDRESS = r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
 CARD = r"(?P<card>(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-]))"
+ACCOUNT = r"(?P<account>\b[A-Z]{2}\d\d(?:[ ]?[A-Z\d]{4}){2,7}(?:[ ]?[A-Z\d]{1,3})?\b)"
 GAP = r"[ ./()-]{0,3}"
+#: Words after which a group of digits is a phone number.
+CUES = "tel|phone|telephone|téléphone|telefon|teléfono|call|mobile|móvil|portable|handy|fax|cell|appelez|llame"
 PHONES = (
     rf"\+(?:[17](?:{GAP}\d){{10}}|3[34](?:[ ]?\(0\))?(?:{GAP}\d){{9}})",  # countries whose numbers have one length
     rf"\+\d(?:{GAP}\d){{7,14}}",
@@ -38,7 +41,11 @@ PHONES = (
     r"\(?0\d{1,4}(?:\)[ ]?|[ ]?[/-][ ]?|[ ])\d{5,8}",  # 030 1234567
     r"[6-9]\d(?:\d[ .-]\d\d|[ .-]\d{3})(?:[ .-]\d\d){2}",  # 612 34 56 78, 91 234 56 78
     r"(?:8[ -]?)?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d",  # 8 (912) 345-67-89
-    r"(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}",
+    r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}",
+    r"\d{3}(?P<dash>[.-])\d{3}(?P=dash)\d{4}",
+    r"\d{3}-\d\d-\d{4}",  # social security numbers
+    # Other groups of digits may be quantities or years, so a word has to announce them.
+    rf"(?i:{CUES})\b\.?:?(?:[ ](?:me|us|at|on|under|unter|au|al|is|ist|no\.?|nr\.?)){{0,2}}[ ]\d{{2,4}}(?:[ .-]?\d{{2,4}}){{2,3}}",
 )
 PHONE = rf"(?P<phone>(?<!\w)(?:{'|'.join(PHONES)})(?!\w))"
 WOMEN, MEN, ANYONE = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Г-жа"), ("Mr", "Herr", "Monsieur", "Sr", "Señor", "Г-н"), ("Dr", "Prof")
@@ -50,9 +57,21 @@ PARTICLE = r"(?:(?:v[ao]n(?:[ ](?:de[rnm]?|het|und[ ]zu))?|vom|ter|ten|de(?:[ ](
 TITLES = "|".join(WOMEN + MEN + ANYONE)
 NAME_WORD = rf"(?!(?:{TITLES})\b){WORD}"
 NAME = rf"(?P<title>(?:\b(?:{TITLES})\b\.?[ ])+)(?P<name>(?:(?:zu|des)[ ])?(?:{PARTICLE}?(?:{INITIAL}[ -]?|{NAME_WORD}[ -]))*{PARTICLE}?(?:{NAME_WORD}|{INITIAL}))"
-PERSONAL = re.compile("|".join((EMAIL, ADDRESS, CARD, PHONE, NAME)))
-
-MENTION = re.compile(rf"\b{WORD}")
+PERSONAL = re.compile("|".join((EMAIL, ADDRESS, ACCOUNT, CARD, PHONE, NAME)))
+
+#: Capitalised words in a row.
+MENTION = re.compile(rf"\b{WORD}(?:[ -]{WORD})*")
+ONE_WORD = re.compile(rf"\b{WORD}")
+#: Names that are ordinary words too: without a form of address they count only beside another part of the name.
+ORDINARY = frozenset(
+    "april august baker banks bishop black brown carpenter cook day dean fields fisher ford forest grace grant gray green"
+    " hall heath hill hope hunter joy june king lake lane long mark may miller moore page park price rich rose short"
+    " smart stone summer taylor walker west white will winter wood woods young"
+    " bauer becker braun engel fischer fuchs fuß groß jung kaiser klein koch könig krause kurz lang müller neumann richter"
+    " sommer schäfer schmidt schneider schwarz vogel wagner weber weiß wolf zimmermann"
+    " blanc bois boulanger dubois fontaine grand leblanc legrand marchand noir petit rivière roux"
+    " blanco campos cruz flores iglesias leal león montes paz reyes ríos rojo romero santos sierra torres".split()
+)
 NAME_PART = re.compile(rf"\b(?:{WORD}|{CAPITAL}(?!\w))")
 NUMBER_OR_EMAIL = re.compile(r"[\d@]")
 
@@ -89,6 +108,29 @@ def _digits(key: bytes, kind: str, digits: str) -> str:
     return digits[:kept] + permuted(key, digits[kept:], "phone" + digits[:kept])
 
 
+def _is_card(digits: str) -> bool:
+    """Whether a long number may be a card's: not a book number, and unusual lengths need the check digit."""
+    if len(digits) == 13 and digits[:3] in ("978", "979"):
+        return False
+    return len(digits) in (15, 16) or int(digits[-1]) == _check_digit(digits[:-1])
+
+
+def _account(key: bytes, account: str) -> str:
+    """A bank account number of the same country and form; its check digits stay right or wrong."""
+    plain = account.replace(" ", "")
+    places = [i for i in range(4, len(plain)) if plain[i].isdigit()]
+    other = list(plain)
+    for i, digit in zip(places, permuted(key, "".join(plain[i] for i in places), "account"), strict=True):
+        other[i] = digit
+
+    def check(letters: str) -> int:
+        return 98 - int("".join(str(int(c, 36)) for c in letters[4:] + letters[:2] + "00")) % 97
+
+    other[2:4] = f"{(check(''.join(other)) + int(plain[2:4]) - check(plain)) % 100:02}"
+    new = iter(other)
+    return re.sub(r"[A-Z\d]", lambda _: next(new), account)
+
+
 def _address(key: bytes, ip: str) -> str:
     """A keyed permutation of the addresses, within those that hosts can have and within the others."""
     parts = [int(p) for p in ip.split(".")]
@@ -142,11 +184,22 @@ def _words(found: re.Match) -> list[tuple[str, str]]:
     if not found["name"]:
         return []
     titles = found["title"].replace(".", "").split()
-    gender = next(("woman" if t in WOMEN else "man" for t in titles if t not in ANYONE), "family")
+    gender = next(("woman" if t in WOMEN else "man" for t in titles if t not in ANYONE), "given")
     words = NAME_PART.findall(found["name"])
     return [(gender, w) for w in words[:-1]] + [("family", words[-1])]
 
 
+def _kinds(matches: list[re.Match]) -> dict[str, str]:
+    """One kind for each word of the names in a text, so that all its mentions get one surrogate.
+
+    A family name anywhere is one everywhere; else a form of address that tells the gender decides.
+    """
+    found: dict[str, set[str]] = {}
+    for kind, word in (w for m in matches if m["name"] for w in _words(m)):
+        found.setdefault(_plain(word), set()).add(kind)
+    return {word: next((k for k in ("family", "woman", "man") if k in kinds), "family") for word, kinds in found.items()}
+
+
 def _may_name(text: str) -> bool:
     """Whether a form of address occurs at all: a quick test that spares most texts the patterns."""
     return any(title in text for title in WOMEN + MEN + ANYONE)
@@ -160,37 +213,53 @@ def replace_personal(text: str | None, key: bytes, attempts: dict[str, int]) ->
     def hashed(kind: str, value: str) -> str:
         return hashed_surrogate(key, kind, value, attempts.get(f"{kind} {_plain(value)}", 0))
 
+    matches = [m for m in PERSONAL.finditer(text) if not m["card"] or _is_card(re.sub(r"\D", "", m[0]))]
+    kinds = _kinds(matches)
+
+    def named(found: re.Match) -> str:
+        return hashed(kinds[_plain(found[0])], found[0])
+
     def surrogate(found: re.Match) -> str:
         whole = found[0]
         if found["ip"]:
             return _address(key, whole)
+        if found["account"]:
+            return _account(key, whole)
         if found["email"]:
             return hashed("email", whole)
         if found["name"]:
-            new = iter([hashed(*w) for w in _words(found)])
-            return found["title"] + NAME_PART.sub(lambda _: next(new), found["name"])
+            return found["title"] + NAME_PART.sub(named, found["name"])
         digits = iter(_digits(key, "card" if found["card"] else "phone", re.sub(r"\D", "", whole)))
         return re.sub(r"\d", lambda _: next(digits), whole)
 
-    matches = list(PERSONAL.finditer(text))
-    kinds: dict[str, str] = {}
-    for kind, word in (w for m in matches if m["name"] for w in _words(m) if len(w[1]) > 1):
-        # A word that is a family name anywhere in the text is one wherever it stands alone.
-        kinds[_plain(word)] = "family" if kind == "family" else kinds.get(_plain(word), kind)
     count = len(matches)
 
-    def mention(found: re.Match) -> str:
-        nonlocal count
-        kind = kinds.get(_plain(found[0]))
-        count += kind is not None
-        return hashed(kind, found[0]) if kind else found[0]
+    def mentions(found: re.Match) -> str:
+        known = [_plain(w) for w in ONE_WORD.findall(found[0]) if _plain(w) in kinds]
+        if all(w in ORDINARY for w in known) and len(known) < 2:
+            return found[0]
+
+        def mention(word: re.Match) -> str:
+            nonlocal count
+            if _plain(word[0]) not in kinds:
+                return word[0]
+            count += 1
+            return named(word)
+
+        return ONE_WORD.sub(mention, found[0])
 
     out, at = [], 0
     for found in matches:
         between = text[at : found.start()]
-        out += [MENTION.sub(mention, between) if kinds else between, surrogate(found)]
+        out += [MENTION.sub(mentions, between) if kinds else between, surrogate(found)]
         at = found.end()
-    return "".join([*out, MENTION.sub(mention, text[at:]) if kinds else text[at:]]), count
+    return "".join([*out, MENTION.sub(mentions, text[at:]) if kinds else text[at:]]), count
+
+
+def _hashed_values(matches: list[re.Match]) -> set[str]:
+    """Kind and text of all that gets a hashed surrogate; initials may share theirs."""
+    emails = {f"email {_plain(m['email'])}" for m in matches if m["email"]}
+    return emails | {f"{kind} {word}" for word, kind in _kinds(matches).items() if len(word) > 1}
 
 
 def clashing_values(docs: DataFrame, key: bytes) -> dict[str, int]:
@@ -199,7 +268,7 @@ def clashing_values(docs: DataFrame, key: bytes) -> dict[str, int]:
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def hashed_values(texts: pd.Series) -> pd.Series:
         likely = (t if t and ("@" in t or _may_name(t)) else "" for t in texts)
-        found = ({f"{k} {_plain(w)}" for m in PERSONAL.finditer(t) for k, w in _words(m) if len(w) > 1} for t in likely)
+        found = (_hashed_values(list(PERSONAL.finditer(t))) for t in likely)
         return pd.Series([sorted(f) for f in found], dtype=object)
 
     values = settled(docs.select(F.explode(hashed_values("text")).alias("value")).distinct())
