@@ -22,12 +22,17 @@ from freightlens.operators import (
     audits,
     components,
     contacts,
+    credits,
     crosswalk,
     directory,
+    followup,
     linking,
     outreach,
+    quotes,
+    references,
     reports,
     responses,
+    roles,
     sketches,
     threads,
 )
@@ -852,3 +857,58 @@ def automation_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How contacts learned from earlier outreach fare on later mail, under several thresholds."""
     run = run_for(spark, root)
     return outreach.automation_backtest(run.first_response_rows(), run.config.home_domain, BACKTEST_CUTOFF, BACKTEST_RULES)
+
+
+def recent_automation_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers scored for automation with recent outreach counting more."""
+    run = run_for(spark, root)
+    c = run.config
+    return credits.recent_candidates(run.carrier_pairs(), c.home_domain, c.as_of, c.min_total, c.min_top_pct)
+
+
+def shared_carrier_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Messages about several carriers, divided by whom each address usually serves."""
+    run = run_for(spark, root)
+    return credits.shared_carrier_credits(run.carrier_pairs(), run.config.home_domain)
+
+
+def outreach_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of outreach per thread, their length, and whether each was answered."""
+    run = run_for(spark, root)
+    replies = followup.outside_replies(run.events, run.config.home_domain, run.config.exclude_sender)
+    return followup.outreach_bursts(run.linked(), replies)
+
+
+def contact_responsiveness(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how fast, in working time, each carrier address answers our outreach."""
+    run = run_for(spark, root)
+    return followup.contact_responsiveness(run.outreach_rows(), run.events, run.calendar, run.config.home_domain)
+
+
+# -- who is who, and what the patterns miss ------------------------------------------------------------
+
+
+def external_address_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each external address belongs to a carrier or a customer, with a confidence."""
+    run = run_for(spark, root)
+    sides = roles.party_sides(run.tables.parties, run.tables.party_types, run.config)
+    return roles.address_roles(run.linked(False), run.crosswalk, sides, run.config.home_domain)
+
+
+def misspelt_references(spark: SparkSession, root: str) -> DataFrame:
+    """Known references one typing error away from identifiers that match no load."""
+    run = run_for(spark, root)
+    return references.misspelt_references(unmatched_identifier_tokens(spark, root), run.lookup, run.tables.load_activity)
+
+
+def verbatim_reference_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Known references written in mail in any form, and whether the identifier patterns miss them."""
+    run = run_for(spark, root)
+    events = run.events.select("message_id", "subject", "email_text")
+    return references.verbatim_mentions(events, run.lookup, linking.add_identifiers(events, run.config))
+
+
+def new_message_text(spark: SparkSession, root: str) -> DataFrame:
+    """What each message newly says, without what it quotes of its thread, and the identifiers in it."""
+    run = run_for(spark, root)
+    return quotes.new_message_text(run.events, run.config)
