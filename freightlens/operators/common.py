@@ -52,3 +52,9 @@ def row_hash(columns: list[str]) -> Column:
     """
     micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return F.sha2(F.to_json(F.struct(*columns), {**micros, "ignoreNullFields": "false"}), 256)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, read from files, dealt over all cores if the files have fewer splits than there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

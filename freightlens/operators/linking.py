@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
-from freightlens.functions.text import body_identifiers, clean_body, nulls_last, subject_identifiers
-from freightlens.operators.common import least_row_per_key, null_safe_join
-from freightlens.operators.messages import body_hash, described_messages, multi_message_threads, tracking_mail
+from freightlens.functions.text import body_identifiers, clean_body, domain_of, home_flag, nulls_last, subject_identifiers
+from freightlens.operators.common import least_row_per_key, null_safe_join, spread
+from freightlens.operators.messages import body_hash, described_messages, several_messages, tracking_mail
 
 
 def _empty():
@@ -99,10 +99,18 @@ def match_identifiers(df: DataFrame, lookup: DataFrame, use_body: bool = True) -
     )
 
 
-def identified_messages(events: DataFrame, calendar: DataFrame, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Extracted tracking mail of all senders with ``ids_subject``, ``ids_body`` and ``body_hash`` instead of the body."""
-    rows = add_identifiers(tracking_mail(events, config), config).withColumn("body_hash", body_hash(F.col("email_text")))
-    rows = multi_message_threads(rows.drop("email_text", "email_text_clean"))
+def identified_messages(
+    events: DataFrame, calendar: DataFrame, config: TrackingConfig = DEFAULT_CONFIG, home: bool | None = None
+) -> DataFrame:
+    """Extracted tracking mail with ``ids_subject``, ``ids_body`` and ``body_hash`` instead of the body.
+
+    ``home`` keeps the mail of one side (True: sent from home). Only bodies of that side are cleaned; which threads
+    have several messages is told from the mail of both.
+    """
+    mail = tracking_mail(events, config)
+    wanted = mail if home is None else mail.filter(home_flag(domain_of(F.col("sender")), config.home_domain) == int(home))
+    rows = add_identifiers(spread(wanted), config).withColumn("body_hash", body_hash(F.col("email_text")))
+    rows = several_messages(rows.drop("email_text", "email_text_clean"), mail)
     return described_messages(rows, calendar, config, carried=("ids_subject", "ids_body"))
 
 
@@ -111,15 +119,19 @@ def dedupe_messages(df: DataFrame, bodies: DataFrame) -> DataFrame:
 
     Copies tied on all three are ordered further by thread, subject, sender and
     recipients, so the pick never depends on partitioning. ``df`` has a
-    ``body_hash``; only the texts of messages with different bodies at the same
-    two times are looked up in ``bodies`` (message_id, email_text).
+    ``body_hash``; only if messages have different bodies at the same two times
+    are those texts looked up in ``bodies`` (message_id, email_text).
     """
     versions = F.min("body_hash") != F.max("body_hash")
     tied = df.groupBy("message_id", "time_sent_utc", "time_received_utc").agg(versions.alias("_tied")).filter("_tied")
-    wanted = null_safe_join(bodies.select("message_id", "email_text"), tied.select("message_id").distinct(), "message_id", "left_semi")
-    texts = wanted.groupBy(body_hash(F.col("email_text")).alias("body_hash")).agg(F.any_value("email_text").alias("_text"))
+    if tied.isEmpty():
+        rows = df.withColumn("_text", F.lit(None).cast("string"))
+    else:
+        wanted = null_safe_join(bodies.select("message_id", "email_text"), tied.select("message_id").distinct(), "message_id", "left_semi")
+        texts = wanted.groupBy(body_hash(F.col("email_text")).alias("body_hash")).agg(F.any_value("email_text").alias("_text"))
+        rows = df.join(texts, "body_hash", "left")
     order = ["time_sent_utc", "time_received_utc", "_no_body", "_text", "conversation_id", "subject", "sender", "recipient"]
-    rows = df.join(texts, "body_hash", "left").withColumn("_no_body", F.col("body_hash").isNull())
+    rows = rows.withColumn("_no_body", F.col("body_hash").isNull())
     return least_row_per_key(rows, ["message_id"], [F.col(c) for c in order]).select(*df.columns)
 
 

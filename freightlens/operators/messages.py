@@ -76,10 +76,10 @@ def drop_empty_recipients(df: DataFrame) -> DataFrame:
     return df.filter(F.size("recipients") > 0)
 
 
-def multi_message_threads(df: DataFrame) -> DataFrame:
-    """Keep threads holding two or more distinct message ids; null ids form one thread."""
+def several_messages(df: DataFrame, mail: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose thread has two or more distinct message ids in ``mail``; null ids form one thread."""
     threads = (
-        df.groupBy("conversation_id")
+        mail.groupBy("conversation_id")
         .agg(F.min("message_id").alias("_lo"), F.max("message_id").alias("_hi"))
         .filter(F.col("_lo") != F.col("_hi"))
         .select("conversation_id")
@@ -87,6 +87,11 @@ def multi_message_threads(df: DataFrame) -> DataFrame:
     return null_safe_join(df, threads, "conversation_id", "left_semi")
 
 
+def multi_message_threads(df: DataFrame) -> DataFrame:
+    """Keep threads holding two or more distinct message ids; null ids form one thread."""
+    return several_messages(df, df)
+
+
 def regroup_recipients(df: DataFrame, home_domain: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """Merge rows equal in every column but ``recipients``.
 

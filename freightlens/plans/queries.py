@@ -26,16 +26,20 @@ from freightlens.operators import (
     crosswalk,
     directory,
     followup,
+    history,
     linking,
+    lookup,
     outreach,
     quotes,
     references,
     reports,
     responses,
     roles,
+    routing,
     sketches,
     threads,
 )
+from freightlens.operators.common import spread
 from freightlens.operators.models import (
     accuracy_report,
     predict_tracking,
@@ -116,14 +120,14 @@ def refnum_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_message_bodies(spark: SparkSession, root: str, config: TrackingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Plain-text body of every notification row (copies kept)."""
-    ev = run_for(spark, root, config).events.select("message_id", "time_received_utc", "email_text")
+    ev = spread(run_for(spark, root, config).events.select("message_id", "time_received_utc", "email_text"))
     return ev.select("message_id", "time_received_utc", clean_body(F.col("email_text")).alias("email_text_clean"))
 
 
 def message_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Identifier candidates from the subject and the cleaned body of every notification row."""
     run = run_for(spark, root)
-    rows = run.events.select("message_id", "time_received_utc", "subject", "email_text")
+    rows = spread(run.events.select("message_id", "time_received_utc", "subject", "email_text"))
     rows = linking.add_identifiers(rows, run.config)
     return rows.select("message_id", "time_received_utc", "ids_subject", "ids_body")
 
@@ -783,14 +787,14 @@ def worker_outreach_load(spark: SparkSession, root: str) -> DataFrame:
     """Per staff login and week: outreach messages, threads and distinct carriers.
 
     Outreach rows (linked home-sent mail without internal-only mail) are matched
-    to the staff directory by exact sender address; senders outside the
-    directory (shared mailboxes) are left out. Weeks start on Monday.
+    to the staff directory by sender address, whatever its case and outer spaces;
+    senders outside the directory (shared mailboxes) are left out. Weeks start on Monday.
     """
     run = run_for(spark, root)
     staff = directory.worker_directory(run.tables.workers, run.tables.branches).filter(
         F.col("email_address").isNotNull()
-    ).select(F.col("email_address").alias("sender"), "login")
-    rows = run.outreach_rows().join(staff, "sender")
+    ).select(F.lower(F.trim("email_address")).alias("_address"), "login").distinct()
+    rows = run.outreach_rows().join(staff, F.lower(F.trim("sender")) == F.col("_address"))
     week = F.to_date(F.date_trunc("week", F.col("time_sent_utc")))
     return rows.groupBy("login", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -904,7 +908,7 @@ def misspelt_references(spark: SparkSession, root: str) -> DataFrame:
 def verbatim_reference_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Known references written in mail in any form, and whether the identifier patterns miss them."""
     run = run_for(spark, root)
-    events = run.events.select("message_id", "subject", "email_text")
+    events = spread(run.events.select("message_id", "subject", "email_text"))
     return references.verbatim_mentions(events, run.lookup, linking.add_identifiers(events, run.config))
 
 
@@ -912,3 +916,35 @@ def new_message_text(spark: SparkSession, root: str) -> DataFrame:
     """What each message newly says, without what it quotes of its thread, and the identifiers in it."""
     run = run_for(spark, root)
     return quotes.new_message_text(run.events, run.config)
+
+
+# -- lookups, routing and training data ---------------------------------------------------------------
+
+
+def find_linked_messages(spark: SparkSession, root: str, wanted: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Linked mail by message, thread or carrier: ``wanted`` lists (kind, value) pairs.
+
+    The tables are written once per run. By default the first message, the longest thread and one carrier are shown.
+    """
+    run = run_for(spark, root)
+    folder = run.lookup_tables()
+    index, texts = (spark.read.parquet(f"{folder}/{name}") for name in ("index", "texts"))
+    if wanted is None:
+        first = run.linked().agg(F.min("message_id")).first()[0]
+        longest = [r.conversation_id for r in largest_threads(spark, root).filter("rank = 1").collect()]
+        wanted = [("message", first), *[("thread", c) for c in longest], ("carrier", "T0000000")]
+    return lookup.find_linked_messages(index, texts, wanted)
+
+
+def route_tracking_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Load, carrier and carrier contact for every tracking request from outside."""
+    run = run_for(spark, root)
+    plan = outreach.contact_plan(run.carrier_distribution_multi(), run.carrier_pairs(), run.config.home_domain)
+    known = run.recipient_distribution(), run.customer_candidates(), run.carrier_candidates(), plan
+    return routing.route_tracking_requests(run.linked(False), run.crosswalk, *known, run.config.home_domain)
+
+
+def carrier_feature_history(spark: SparkSession, root: str) -> DataFrame:
+    """Training table of the readiness model: each carrier before every month, and its outreach in that month."""
+    run = run_for(spark, root)
+    return history.carrier_feature_history(run.outreach_rows(), run.config.home_domain)

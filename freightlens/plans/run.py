@@ -12,15 +12,17 @@ stays a lazy plan, and nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
-from freightlens.operators import contacts, crosswalk, linking, messages, threads
+from freightlens.operators import contacts, crosswalk, linking, lookup, messages, threads
 from freightlens.operators.common import least_row_per_key
-from freightlens.session import checkpoint_dir
+from freightlens.operators.messages import tracking_mail
+from freightlens.session import checkpoint_dir, job_dir
 from freightlens.sources.tables import Tables
 
 
@@ -68,33 +70,44 @@ class TrackingRun:
         return crosswalk.refnum_lookup(self.crosswalk)
 
     # -- linking ------------------------------------------------------------
-    def _matched(self) -> DataFrame:
-        """Extracted rows of all senders with identifiers and matches, without bodies.
+    def _matched(self, home: bool) -> DataFrame:
+        """Extracted rows of one side's senders with identifiers and matches, without bodies.
 
-        Every linking job starts here, so a run reads and cleans each body once.
+        Every linking job starts here, so a run reads and cleans each body at most once, and only
+        those of the sides that it needs.
         """
 
         def build():
-            rows = self._materialize(linking.identified_messages(self.events, self.calendar, self.config))
+            rows = self._materialize(linking.identified_messages(self.events, self.calendar, self.config, home))
             return self._materialize(linking.match_identifiers(rows, self.lookup))
 
-        return self._stage("matched", build)
+        return self._stage(("matched", home), build)
 
     def identified(self, home_only: bool | None = None) -> DataFrame:
         """Extracted rows (copies kept) with identifiers and matches, before one row per message."""
         home = self.config.home_senders_only if home_only is None else home_only
-        return threads.filter_by_sender_side(self._matched()) if home else self._matched()
+        return self._matched(True) if home else self._matched(True).unionByName(self._matched(False))
 
     def linked(self, home_only: bool | None = None) -> DataFrame:
         """One row per message with matches and the thread's first customer match."""
         home = self.config.home_senders_only if home_only is None else home_only
 
         def build():
-            rows = linking.dedupe_messages(self.identified(home), self.events)
+            rows = linking.dedupe_messages(self.identified(home), tracking_mail(self.events, self.config))
             return self._materialize(linking.propagate_thread_match(rows))
 
         return self._stage(("linked", home), build)
 
+    def lookup_tables(self) -> str:
+        """Folder with the linked messages as tables for lookups (see ``operators.lookup``)."""
+
+        def build():
+            folder = job_dir(self.spark, "linked_messages", uuid.uuid4().hex)
+            lookup.write_lookup_tables(self.linked(), tracking_mail(self.events, self.config), folder)
+            return folder
+
+        return self._stage("lookup_tables", build)
+
     def outreach_rows(self) -> DataFrame:
         """Linked home-sent messages without internal-only mail."""
         return self._stage("outreach", lambda: threads.drop_internal_only(self.linked()))

@@ -252,10 +252,10 @@ def test_worker_outreach_load(spark, case):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     staff = defaultdict(list)
     for login, addr in con.execute(f"SELECT login, email_address FROM ({s.WORKER_DIRECTORY_SQL}) WHERE email_address IS NOT NULL").fetchall():
-        staff[addr].append(login)
+        staff[addr.strip(" ").lower()].append(login)
     per = defaultdict(list)
     for r in brute.drop_internal(linked):
-        for login in staff.get(r["sender"], []):
+        for login in staff.get(r["sender"].strip(" ").lower(), []):
             d = r["time_sent_utc"].date()
             per[(login, d - dt.timedelta(days=d.weekday()))].append(r)
     exp = [
