@@ -4,7 +4,8 @@ A rule names a host, with all its subdomains, and the beginning of a path; the l
 decides. Hosts whose pages the rules mostly allow are trusted seeds, those whose pages they mostly
 block are distrusted ones. Both spread over the links between hosts by personalised PageRank: trust
 along the links, distrust against them, since a host that links to bad hosts is suspect. A page that
-no rule fits is blocked if its host's distrust exceeds its trust.
+no rule fits is blocked if its host's distrust exceeds its trust. Every seed gives the same amount, however
+many there are, so seeds that no links join to a host have no say in its verdict.
 
 Links are counted per pair of hosts before anything is joined, so the size of the graph follows the
 number of hosts that link to one another, not that of pages.
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.frames import settled
+from freightlens.operators.common import with_row
 
 #: (host, beginning of the path, verdict)
 RULES = (
@@ -26,7 +28,7 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 DAMPING = 0.85
-#: The spread ends when a round moves less than this part of all trust and distrust.
+#: The spread ends when no host's trust or distrust changes by more than this part of it.
 STILL = 1e-4
 #: A link that names a host, from the slashes on; the scheme may be left out.
 HOST_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?(//[^"'\s>]+)"""
@@ -82,7 +84,8 @@ def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
         last = rank.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
         every = passed.unionByName(again).unionByName(last)
         rank = settled(every.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
-        moved = rank.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        change = F.abs(F.col("score") - F.col("before")) / F.greatest("score", "before")
+        moved = rank.filter("score > 0 or before > 0").agg(F.max(change)).first()[0] or 0.0
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return rank.groupBy("host").agg(of("trust"), of("distrust"))
 
@@ -99,8 +102,11 @@ def judge_pages(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     share = lambda decision: F.count(F.when(F.col("by_rule") == decision, 1))
     counts = judged.filter("host != ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked"), F.count(F.lit(1)).alias("pages"))
     kind = F.when(2 * F.col("allowed") > F.col("pages"), "trust").when(2 * F.col("blocked") > F.col("pages"), "distrust")
-    seeds = counts.select("host", kind.alias("kind"), F.greatest("allowed", "blocked").cast("double").alias("weight")).filter("kind is not null")
-    suspect = spread_trust(host_links(pages), seeds).filter("distrust > trust").select("host", F.lit("block").alias("by_links"))
+    seeds = counts.select("host", kind.alias("kind"), F.lit(1.0).alias("weight")).filter("kind is not null")
+    # Shares of all trust and of all distrust, turned back into amounts.
+    amounts = seeds.agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}ed") for kind in ("trust", "distrust")])
+    spread = with_row(spread_trust(host_links(pages), seeds), amounts)
+    suspect = spread.filter("distrust * distrusted > trust * trusted").select("host", F.lit("block").alias("by_links"))
     return judged.join(suspect, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", "by_links", F.lit("allow")).alias("verdict")
     )

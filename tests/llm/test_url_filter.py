@@ -65,5 +65,14 @@ def test_spread_equals_plain_iteration(spark):
             assert (got[h][kind] if h in got else 0) == pytest.approx(score, abs=1e-3)
 
 
+def test_seeds_elsewhere_change_no_verdict(spark):
+    rows = [("http://good.com/", link("mixed.org", "liked.org")), ("http://bad.net/es/", ""), ("http://mixed.org/", link("bad.net")), ("http://liked.org/", link("bad.net", *[f"x{i}.org" for i in range(9)]))]
+    rows += [(f"http://step{i}.org/", link(f"step{i + 1}.org")) for i in range(4)] + [("http://step4.org/", link("bad.net"))]
+    alone = verdicts(spark, rows)
+    assert {host: verdict for host, _, _, verdict in alone}["step0.org"] == "block"
+    for elsewhere in ([f"http://b{i}.net/fr/" for i in range(300)], [f"http://g{i}.com/" for i in range(300)]):
+        assert verdicts(spark, rows + [(url, None) for url in elsewhere])[: len(rows)] == alone
+
+
 def test_empty_table(spark):
     assert verdicts(spark, []) == []
