@@ -1,173 +1,109 @@
-"""Incremental crosswalk maintenance from change batches of the replica tables.
-
-Layout under one base folder (shared storage):
-
-``replicas/<table>/bucket=<b>/batch_id=<n>``  versions of hash buckets of each
-    replica's primary key (its first column); a batch writes a new version of
-    only the buckets its changed keys fall into, so the current replica is a
-    scan that keeps each bucket's latest version;
-``crosswalk/bucket=<b>/batch_id=<n>``  versions of the crosswalk's hash buckets
-    of the load number.
-
-A batch touches a set of loads: those reached from its changed rows (new and
-previous versions) through the replica keys. Every crosswalk rule is per load,
-so rebuilding only those loads from the current replicas is exact. Each touched
-bucket gets a new version (old rows of other loads kept, new rows added),
-appended and then committed; readers take every bucket's latest committed
-version, so they see the previous table until the batch completes, loads that
-no longer qualify disappear, and no file is ever replaced or deleted.
+"""Upkeep of the crosswalk from change batches of the order system's tables.
+
+Two plain Parquet tables under one folder, both only appended to:
+
+``changes/<table>``  every change row with the number of its batch; a table's
+    current rows are each key's latest ones (the key is the first column);
+``crosswalk``  the rows of every rebuilt load with the number of the batch, and
+    one row without copies per such load, so that a load which no longer
+    qualifies has a latest batch too. Equal rows are stored once, with their
+    number.
+
+Every rule of the crosswalk is per load. A batch therefore rebuilds only the
+loads that its changed rows lead to, through any version of the rows between;
+some of those loads may come out unchanged. Readers see a load's former rows
+until the new ones are written. A batch that runs again appends equal rows,
+which count once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT_CONFIG, TrackingConfig
 from freightlens.operators.common import least_row_per_key
-from freightlens.operators.crosswalk import build_crosswalk
+from freightlens.operators.crosswalk import CROSSWALK_COLUMNS, build_crosswalk
 from freightlens.session import checkpoint_dir
 from freightlens.sources.tables import ORDER_TABLES, SCHEMAS
-from freightlens.streaming.common import read_facts, write_batch_facts
-
-BUCKETS = 64
-_CROSSWALK_TYPES = [
-    ("load_number", "bigint"),
-    ("party_code", "string"),
-    ("party_name", "string"),
-    ("refnum", "string"),
-    ("carrier_code", "string"),
-    ("carrier_name", "string"),
-]
 
 
 def _key(name: str) -> str:
     return SCHEMAS[name].fieldNames()[0]
 
 
-class CrosswalkStore:
-    def __init__(self, spark: SparkSession, base: str, config: TrackingConfig = DEFAULT_CONFIG, buckets: int = BUCKETS):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.config = config
-        self.buckets = buckets
-        checkpoint_dir(spark)
-
-    # -- replicas -------------------------------------------------------------
-    def _state(self, name: str) -> str:
-        return f"{self.base}/replicas/{name}"
-
-    def _replica_rows(self, name: str, before_batch: int | None = None) -> DataFrame | None:
-        """Current rows of one replica with their key bucket: each bucket's latest version."""
-        got = read_facts(self.spark, self._state(name))
-        if got is None:
-            return None
-        if before_batch is not None:
-            got = got.filter(F.col("batch_id") < before_batch)
-        latest = got.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-        return got.join(latest, ["bucket", "batch_id"], "left_semi").drop("batch_id")
-
-    def replica(self, name: str, before_batch: int | None = None) -> DataFrame:
-        """Current rows of one replica (latest version per primary key), optionally as of before a batch."""
-        rows = self._replica_rows(name, before_batch)
-        if rows is None:
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        return rows.select(*SCHEMAS[name].fieldNames())
-
-    def replicas(self, before_batch: int | None = None) -> dict[str, DataFrame]:
-        return {n: self.replica(n, before_batch) for n in ORDER_TABLES}
-
-    def _apply_replica(self, name: str, batch_id: int, changes: DataFrame) -> None:
-        """New versions of the key buckets the batch touches: kept rows plus the changed rows."""
-        key = _key(name)
-        cols = SCHEMAS[name].fieldNames()
-        changed = least_row_per_key(changes.select(*cols), [key], [F.col(c) for c in cols if c != key])
-        changed = changed.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int"))
-        merged = changed
-        current = self._replica_rows(name, before_batch=batch_id)
-        if current is not None:
-            touched = changed.select("bucket").distinct()
-            kept = current.join(touched, "bucket", "left_semi").join(changed.select(key), key, "left_anti")
-            merged = kept.unionByName(changed)
-        # The scan's file list is fixed when the query is planned, so appending to
-        # the folder it reads from is safe.
-        write_batch_facts(merged, self._state(name), batch_id, ("bucket",))
-
-    def _current_buckets(self) -> DataFrame | None:
-        """Rows of each bucket's latest version (markers included), with the bucket column."""
-        got = read_facts(self.spark, f"{self.base}/crosswalk")
-        if got is None:
-            return None
-        latest = got.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-        return got.join(latest, ["bucket", "batch_id"], "left_semi").filter(F.col("load_number").isNotNull()).drop("batch_id")
-
-    def crosswalk(self) -> DataFrame:
-        current = self._current_buckets()
-        if current is None:
-            return self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _CROSSWALK_TYPES))
-        return current.drop("bucket")
-
-    # -- change handling ----------------------------------------------------------
-    def _touched_loads(self, changes: dict[str, DataFrame], states: list[dict[str, DataFrame]]) -> DataFrame:
-        """Loads reached from changed rows, through the replicas before and after the batch."""
-        out = []
-        for state in states:
-            act, orders, op, bookings = (
-                state["load_activity"],
-                state["customer_orders"],
-                state["order_parties"],
-                state["load_bookings"],
-            )
-
-            def loads_of_orders(order_ids: DataFrame) -> DataFrame:
-                nums = orders.join(order_ids, "order_id", "left_semi").select("order_number")
-                return act.join(nums, "order_number", "left_semi").select("load_number")
-
-            for name, ch in changes.items():
-                k = _key(name)
-                keys = ch.select(k).distinct()
-                rows = state[name].join(keys, k, "left_semi")
-                if name in ("load_activity", "load_bookings"):
-                    out.append(rows.select("load_number"))
-                elif name == "customer_orders":
-                    out.append(act.join(rows.select("order_number"), "order_number", "left_semi").select("load_number"))
-                elif name == "order_parties":
-                    out.append(loads_of_orders(rows.select("order_id")))
-                elif name == "reference_numbers":
-                    ops = op.join(rows.select(F.col("foreign_id").alias("order_party_id")), "order_party_id", "left_semi")
-                    out.append(loads_of_orders(ops.select("order_id")))
-                elif name == "parties":
-                    ops = op.join(rows.select("party_number"), "party_number", "left_semi")
-                    out.append(loads_of_orders(ops.select("order_id")))
-                    carriers = rows.select(F.col("party_code").alias("carrier_code"))
-                    out.append(bookings.join(carriers, "carrier_code", "left_semi").select("load_number"))
-                elif name == "party_types":
-                    out.append(act.select("load_number"))
-        touched = out[0]
-        for o in out[1:]:
-            touched = touched.unionByName(o)
-        return touched.filter(F.col("load_number").isNotNull()).distinct()
-
-    def apply(self, batch_id: int, changes: dict[str, DataFrame]) -> None:
-        """Merge one change batch: log it, rebuild the touched loads, append their buckets' new versions."""
-        for name, ch in changes.items():
-            self._apply_replica(name, batch_id, ch)
-        # Both states feed many joins below; keep them cached for this batch only.
-        before = {n: df.persist() for n, df in self.replicas(before_batch=batch_id).items()}
-        after = {n: df.persist() for n, df in self.replicas().items()}
-        touched = self._touched_loads(changes, [before, after]).checkpoint()
-        bucket = F.pmod(F.xxhash64("load_number"), F.lit(self.buckets)).cast("int")
-        rebuilt = build_crosswalk(
-            {**after, "load_activity": after["load_activity"].join(touched, "load_number", "left_semi")}, self.config
-        ).withColumn("bucket", bucket)
-        buckets = touched.select(bucket.alias("bucket")).distinct()
-        merged = rebuilt
-        current = self._current_buckets()
-        if current is not None:
-            kept = current.join(buckets, "bucket", "left_semi").join(touched, "load_number", "left_anti")
-            merged = kept.unionByName(rebuilt)
-        # One marker row per touched bucket, so a bucket whose loads all left gets a new (empty) version.
-        markers = buckets.select(*[F.lit(None).cast(t).alias(c) for c, t in _CROSSWALK_TYPES], "bucket")
-        write_batch_facts(merged.unionByName(markers), f"{self.base}/crosswalk", batch_id, ("bucket",))
-        for df in (*before.values(), *after.values()):
-            df.unpersist()
+def record_changes(spark: SparkSession, folder: str, batch_id: int, changes: dict[str, DataFrame]) -> None:
+    """Append one batch of change rows; a table without changes gets no rows, but exists from then on."""
+    for name in ORDER_TABLES:
+        columns = SCHEMAS[name].fieldNames()
+        rows = changes[name].select(*columns) if name in changes else spark.createDataFrame([], SCHEMAS[name])
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{folder}/changes/{name}")
+
+
+def current_rows(changes: DataFrame, name: str) -> DataFrame:
+    """Each key's row in its latest batch; of several there, the least one."""
+    order = [-F.col("batch_id"), *[F.col(c) for c in SCHEMAS[name].fieldNames()[1:]]]
+    return least_row_per_key(changes, [_key(name)], order).drop("batch_id")
+
+
+def touched_loads(changed: dict[str, DataFrame], versions: dict[str, DataFrame]) -> DataFrame:
+    """Distinct loads that the changed rows lead to through any version of the rows between."""
+    activity, orders, order_parties, bookings = (
+        versions[n] for n in ("load_activity", "customer_orders", "order_parties", "load_bookings")
+    )
+
+    def of_order_numbers(rows: DataFrame) -> DataFrame:
+        return activity.join(rows, "order_number", "left_semi").select("load_number")
+
+    def of_orders(rows: DataFrame) -> DataFrame:
+        return of_order_numbers(orders.join(rows, "order_id", "left_semi"))
+
+    # A changed row's former versions may have led to other loads.
+    rows = {n: versions[n].join(df.select(_key(n)), _key(n), "left_semi") for n, df in changed.items()}
+    found = []
+    for name, df in rows.items():
+        if name in ("load_activity", "load_bookings"):
+            found.append(df.select("load_number"))
+        elif name == "customer_orders":
+            found.append(of_order_numbers(df))
+        elif name == "order_parties":
+            found.append(of_orders(df))
+        elif name == "reference_numbers":
+            owners = df.select(F.col("foreign_id").alias("order_party_id"))
+            found.append(of_orders(order_parties.join(owners, "order_party_id", "left_semi")))
+        elif name == "parties":
+            found.append(of_orders(order_parties.join(df, "party_number", "left_semi")))
+            carriers = df.select(F.col("party_code").alias("carrier_code"))
+            found.append(bookings.join(carriers, "carrier_code", "left_semi").select("load_number"))
+        elif name == "party_types":
+            found.append(activity.select("load_number"))
+    return reduce(DataFrame.unionByName, found).filter(F.col("load_number").isNotNull()).distinct()
+
+
+def apply_changes(
+    spark: SparkSession, folder: str, batch_id: int, changes: dict[str, DataFrame], config: TrackingConfig = DEFAULT_CONFIG
+) -> None:
+    """Merge one batch of changed rows per table into the crosswalk under ``folder``.
+
+    Batches have growing numbers; after a failure, the last one is applied again.
+    """
+    checkpoint_dir(spark)
+    record_changes(spark, folder, batch_id, changes)
+    versions = {n: spark.read.parquet(f"{folder}/changes/{n}") for n in ORDER_TABLES}
+    changed = {n: versions[n].filter(F.col("batch_id") == batch_id) for n in changes}
+    touched = touched_loads(changed, versions).checkpoint()
+    tables = {n: current_rows(df, n) for n, df in versions.items()}
+    tables["load_activity"] = tables["load_activity"].join(touched, "load_number", "left_semi")
+    rebuilt = build_crosswalk(tables, config).groupBy(*CROSSWALK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = rebuilt.unionByName(touched.withColumn("copies", F.lit(0).cast("long")), allowMissingColumns=True)
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{folder}/crosswalk")
+
+
+def current_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """The crosswalk after the batches applied so far (at least one)."""
+    rows = spark.read.parquet(f"{folder}/crosswalk")
+    latest = rows.groupBy("load_number").agg(F.max("batch_id").alias("batch_id"))
+    current = rows.filter(F.col("copies") > 0).distinct().join(latest, ["load_number", "batch_id"], "left_semi")
+    return current.select(*CROSSWALK_COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")

@@ -1,30 +1,34 @@
 """Building blocks shared by the streaming jobs.
 
-Pattern: a Structured Streaming file source feeds ``foreachBatch``; each
-micro-batch appends compact facts as a new attempt folder partitioned by
-``batch_id`` and records the attempt in a commit log once it is written.
-Readers take the latest committed attempt of each batch, so a batch re-run
-after a failure replaces its earlier attempt logically without any file being
-deleted, and the streaming checkpoint records which input files were taken, so
-a restart resumes where the stop left off. Results are aggregations over the
-facts. No state grows inside the executors' memory: the facts live in tables.
+A Structured Streaming file source feeds one of two kinds of tables:
+
+* appended tables, written by Spark's own file sink. Its log lists the files of
+  each finished batch, and readers see only those, each exactly once;
+* current tables, for running totals that Spark keeps in its state store. Each
+  batch appends the totals it changed, and readers take each key's latest.
+  Totals are absolute, so a batch that runs again repeats them and changes
+  nothing.
+
+The state store is RocksDB: on local disks, with its versions in the checkpoint
+folder, so state grows neither in memory nor with the number of batches, and a
+lost executor's part is loaded again elsewhere.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from freightlens.session import job_dir
 from freightlens.sources.tables import SCHEMAS
 
-
 # Version of the folder layout under the state folder; a new layout starts afresh.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def source_pattern(root: str, name: str = "message_events") -> str:
@@ -47,79 +51,41 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     return job_dir(spark, "streams", STATE_LAYOUT, job, tag)
 
 
-def write_batch_facts(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Append one attempt of a batch's facts, then record the attempt as committed.
-
-    Nothing is ever replaced or deleted: a replayed batch writes a new attempt,
-    and readers take the latest committed attempt of every batch, so a replay
-    never double counts and a half-written attempt is never read.
-    """
-    attempt = "a" + uuid.uuid4().hex
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .withColumn("attempt", F.lit(attempt))
-        .write.mode("append")
-        .partitionBy(*partition_by, "batch_id", "attempt")
-        .parquet(path)
-    )
-    commit = df.sparkSession.createDataFrame(
-        [(batch_id, attempt, time.time_ns())], "batch_id long, attempt string, committed_at long"
-    )
-    commit.write.mode("append").parquet(f"{path}/_commits")
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def read_facts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The committed facts so far (latest attempt of each batch), or None before the first commit.
-
-    Folders written by :func:`write_batch_facts` carry a commit log; other
-    folders (plain append-only tables) are read as they are.
-    """
-    data = _read_or_none(spark, path, schema)
-    if data is None or "attempt" not in data.columns:
-        return data
-    commits = _read_or_none(spark, f"{path}/_commits")
-    if commits is None:
-        return None
-    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
-    return data.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
-
-
-def run_available(stream: DataFrame, checkpoint: str, handler, name: str | None = None) -> None:
+def _run_available(spark: SparkSession, writer: DataStreamWriter, base: str) -> None:
     """Process everything available now, batch by batch, then stop."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        # A query copies the settings when it starts.
+        query = writer.option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
 
 
-def first_rows_in_batch(batch: DataFrame, key: str = "message_id") -> DataFrame:
-    """Each key's first row in stored order within a micro-batch."""
-    from freightlens.operators.common import least_row_per_key
+def append_available(stream: DataFrame, base: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Append the stream's new rows to ``<base>/table``; returns all rows of that table."""
+    spark = stream.sparkSession
+    table = f"{base}/table"
+    writer = stream.writeStream.format("parquet").option("path", table)
+    _run_available(spark, writer.partitionBy(*partition_by) if partition_by else writer, base)
+    return spark.read.schema(stream.schema).parquet(table).select(*stream.columns)
 
-    return least_row_per_key(batch, [key], [F.col("_file"), F.col("_row")])
 
+def update_available(totals: DataFrame, key: str, base: str) -> DataFrame:
+    """Bring the running totals up to date in ``<base>/table``; returns each key's current row.
 
-def new_first_rows(batch: DataFrame, seen_path: str, batch_id: int, key: str = "message_id") -> DataFrame:
-    """First rows of keys never seen in an earlier batch (earlier = smaller batch id)."""
-    firsts = first_rows_in_batch(batch, key)
-    seen = read_facts(batch.sparkSession, seen_path)
-    if seen is None:
-        return firsts
-    earlier = seen.filter(F.col("batch_id") < batch_id).select(key)
-    return firsts.join(earlier, key, "left_anti")
+    ``totals`` is a streaming aggregation by ``key``.
+    """
+    spark = totals.sparkSession
+    table = f"{base}/table"
+    values = [c for c in totals.columns if c != key]
+
+    def append_changed(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+
+    # The table exists from the start, also if no input ever comes.
+    spark.createDataFrame([], totals.schema).withColumn("batch_id", F.lit(0).cast("long")).write.mode("append").parquet(table)
+    _run_available(spark, totals.writeStream.outputMode("update").foreachBatch(append_changed), base)
+    latest = spark.read.parquet(table).groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(key, "_latest.*")
