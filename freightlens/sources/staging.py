@@ -1,28 +1,30 @@
-"""Staging a folder of CSV exports: read every file with its header and count its rows."""
+"""Staging a folder of CSV exports: read every table with its header and count its rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+EXPORT_NAME = r"([^/]+\.csv)(?:/[^/]+)?$"
 
-def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """All CSV files of a folder in one read: header per file, quoted fields may span lines.
 
-    ``multiLine`` parsing reads each file as a whole (a quoted field may hold CR
-    and LF), so files are the unit of parallelism; every file's first record is
-    its header.
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of all exports ``<name>.csv`` of a folder in one read, each with the export's ``file_name``.
+
+    An export is one file or a folder of part files, each with its own header,
+    as Spark writes them. ``multiLine`` parsing reads a file as a whole, since a
+    quoted field may hold CR and LF; large exports spread over their parts.
     """
     return (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(f"{folder.rstrip('/')}/{pattern}")
-        .select(F.col("_metadata.file_name").alias("file_name"))
+        .csv(f"{folder.rstrip('/')}/*.csv")
+        .select(F.regexp_extract("_metadata.file_path", EXPORT_NAME, 1).alias("file_name"))
     )
 
 
-def csv_row_counts(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """One row per file: file name and its number of data rows."""
-    return read_csv_folder(spark, folder, pattern).groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
+def csv_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per export: its name and its number of data rows."""
+    return read_csv_folder(spark, folder).groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens.sources.sinks import export_candidates, write_by_suffix, write_csv
+from freightlens.sources.staging import csv_row_counts
 
 
 def test_csv_lists_round_trip(spark, tmp_path):
@@ -36,3 +37,11 @@ def test_candidates_write_nothing_when_empty(spark, tmp_path):
     empty = spark.createDataFrame([], "carrier_code string, total long")
     assert export_candidates(empty, str(tmp_path / "c")) is False
     assert not (tmp_path / "c").exists()
+
+
+def test_exports_of_one_or_several_files_are_counted_as_one(spark, tmp_path):
+    rows = spark.range(1000).select("id", F.lit('two\r\nlines, with a "quote"').alias("text"))
+    rows.repartition(4).write.option("header", True).option("escape", '"').csv(str(tmp_path / "parts.csv"))
+    (tmp_path / "single.csv").write_text('id,text\n1,"a\nb"\n2,\n')
+    got = {r.file_name: r.row_count for r in csv_row_counts(spark, str(tmp_path)).collect()}
+    assert got == {"parts.csv": 1000, "single.csv": 2}
