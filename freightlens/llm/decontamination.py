@@ -44,18 +44,21 @@ def _block_hash(words: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
 
 
 class WuManber:
-    """Finds patterns of one length, given as rows of word hashes, in a sequence of word hashes."""
+    """Finds patterns of one length in a sequence of word hashes.
 
-    def __init__(self, patterns: np.ndarray):
-        self.length = patterns.shape[1]
+    The patterns are the runs of ``length`` words of ``source`` that begin at ``start``. Runs overlap, so only their
+    beginnings are kept beside the one copy of the words.
+    """
+
+    def __init__(self, source: np.ndarray, start: np.ndarray, length: int):
+        self.length = length
         self.block = min(BLOCK, self.length)
         self.shift = np.full(1 << SHIFT_BITS, self.length - self.block + 1, np.int64)
-        flat, start = patterns.ravel(), np.arange(len(patterns)) * self.length
         for end in range(self.block - 1, self.length):
-            np.minimum.at(self.shift, self._slot(_block_hash(flat, start + end, self.block)), self.length - 1 - end)
-        suffix = _block_hash(flat, start + self.length - 1, self.block)
+            np.minimum.at(self.shift, self._slot(_block_hash(source, start + end, self.block)), self.length - 1 - end)
+        suffix = _block_hash(source, start + self.length - 1, self.block)
         self.order = np.argsort(suffix, kind="stable")
-        self.suffix, self.patterns = suffix[self.order], patterns[self.order]
+        self.source, self.suffix, self.start = source, suffix[self.order], start[self.order]
 
     @staticmethod
     def _slot(h: np.ndarray) -> np.ndarray:
@@ -91,7 +94,7 @@ class WuManber:
             pattern = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[done:upto], n)
             same = np.ones(len(place), bool)
             for k in range(self.length):
-                same[same] = words[place[same] + k] == self.patterns[pattern[same], k]
+                same[same] = words[place[same] + k] == self.source[self.start[pattern[same]] + k]
             starts.append(place[same])
             which.append(self.order[pattern[same]])
             done = upto
@@ -111,7 +114,7 @@ class Benchmark:
             # Longer items than the window have all their runs, one of its length or less has itself.
             runs = counts[items] - length + 1
             start = np.repeat(begin[items], runs) + np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-            self.searches.append((WuManber(words[start[:, None] + np.arange(length)]), np.repeat(items, runs)))
+            self.searches.append((WuManber(words, start, int(length)), np.repeat(items, runs)))
 
     def scan(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[set[str]]]:
         """For a batch of texts: which words lie in passages, and the names of each text's items."""
