@@ -18,8 +18,6 @@ which count once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,38 +46,36 @@ def current_rows(changes: DataFrame, name: str) -> DataFrame:
     return least_row_per_key(changes, [_key(name)], order).drop("batch_id")
 
 
-def touched_loads(changed: dict[str, DataFrame], versions: dict[str, DataFrame]) -> DataFrame:
-    """Distinct loads that the changed rows lead to through any version of the rows between."""
-    activity, orders, order_parties, bookings = (
-        versions[n] for n in ("load_activity", "customer_orders", "order_parties", "load_bookings")
-    )
+def touched_loads(versions: dict[str, DataFrame], batch_id: int) -> DataFrame:
+    """Distinct loads that the batch's changed rows lead to, through any version of the rows between.
+
+    Changes are followed the way the crosswalk is built: from references and parties to order parties, orders and
+    loads, and from carriers to bookings. Changed party types concern every load and are not looked at here.
+    """
+
+    def among(name: str, key: str, keys: DataFrame) -> DataFrame:
+        return versions[name].join(keys.toDF(key), key, "left_semi")
 
-    def of_order_numbers(rows: DataFrame) -> DataFrame:
-        return activity.join(rows, "order_number", "left_semi").select("load_number")
-
-    def of_orders(rows: DataFrame) -> DataFrame:
-        return of_order_numbers(orders.join(rows, "order_id", "left_semi"))
-
-    # A changed row's former versions may have led to other loads.
-    rows = {n: versions[n].join(df.select(_key(n)), _key(n), "left_semi") for n, df in changed.items()}
-    found = []
-    for name, df in rows.items():
-        if name in ("load_activity", "load_bookings"):
-            found.append(df.select("load_number"))
-        elif name == "customer_orders":
-            found.append(of_order_numbers(df))
-        elif name == "order_parties":
-            found.append(of_orders(df))
-        elif name == "reference_numbers":
-            owners = df.select(F.col("foreign_id").alias("order_party_id"))
-            found.append(of_orders(order_parties.join(owners, "order_party_id", "left_semi")))
-        elif name == "parties":
-            found.append(of_orders(order_parties.join(df, "party_number", "left_semi")))
-            carriers = df.select(F.col("party_code").alias("carrier_code"))
-            found.append(bookings.join(carriers, "carrier_code", "left_semi").select("load_number"))
-        elif name == "party_types":
-            found.append(activity.select("load_number"))
-    return reduce(DataFrame.unionByName, found).filter(F.col("load_number").isNotNull()).distinct()
+    def changed(name: str) -> DataFrame:
+        # With their former versions, which may have led to other loads.
+        return among(name, _key(name), versions[name].filter(F.col("batch_id") == batch_id).select(_key(name)))
+
+    parties = changed("parties")
+    order_ids = (
+        changed("order_parties").select("order_id")
+        .unionByName(among("order_parties", "order_party_id", changed("reference_numbers").select("foreign_id")).select("order_id"))
+        .unionByName(among("order_parties", "party_number", parties.select("party_number")).select("order_id"))
+    )
+    order_numbers = changed("customer_orders").select("order_number").unionByName(
+        among("customer_orders", "order_id", order_ids).select("order_number")
+    )
+    loads = (
+        changed("load_activity").select("load_number")
+        .unionByName(among("load_activity", "order_number", order_numbers).select("load_number"))
+        .unionByName(changed("load_bookings").select("load_number"))
+        .unionByName(among("load_bookings", "carrier_code", parties.select("party_code")).select("load_number"))
+    )
+    return loads.filter(F.col("load_number").isNotNull()).distinct()
 
 
 def apply_changes(
@@ -92,8 +88,11 @@ def apply_changes(
     checkpoint_dir(spark)
     record_changes(spark, folder, batch_id, changes)
     versions = {n: spark.read.parquet(f"{folder}/changes/{n}") for n in ORDER_TABLES}
-    changed = {n: versions[n].filter(F.col("batch_id") == batch_id) for n in changes}
-    touched = touched_loads(changed, versions).checkpoint()
+    if "party_types" in changes:
+        touched = versions["load_activity"].select("load_number").filter(F.col("load_number").isNotNull()).distinct()
+    else:
+        touched = touched_loads(versions, batch_id)
+    touched = touched.checkpoint()
     tables = {n: current_rows(df, n) for n, df in versions.items()}
     tables["load_activity"] = tables["load_activity"].join(touched, "load_number", "left_semi")
     rebuilt = build_crosswalk(tables, config).groupBy(*CROSSWALK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
