@@ -265,3 +265,29 @@ def test_worker_outreach_load(spark, case):
     ]
     got = sorted(norm(tuple(r)) for r in q.worker_outreach_load(spark, root).collect())
     assert got == sorted(norm(x) for x in exp)
+
+
+def test_match_count_histogram(spark, case):
+    root, *_, rows = case
+    counts = [r["match_count"] for r in rows if r["match_count"] > 0]
+    mean, most = statistics.fmean(counts), max(counts)
+    expected = [(n, emails, mean, most) for n, emails in sorted(Counter(counts).items())[:10]]
+    got = q.match_count_histogram(spark, root).collect()
+    assert norm(sorted(map(tuple, got))) == norm(expected)
+
+
+def test_thread_timeline(spark, case):
+    root, _, _, home, *_ = case
+    messages = defaultdict(set)
+    for r in home:
+        if r["conversation_id"] is not None:
+            messages[r["conversation_id"]].add(r["message_id"])
+    largest = min(messages, key=lambda c: (-len(messages[c]), c))
+    rows = [r for r in home if r["conversation_id"] == largest]
+    # Missing values come last.
+    rows.sort(key=lambda r: [(r[c] is None, r[c] or "") for c in ("time_sent_utc", "message_id", "time_received_utc")])
+    shown = ("message_id", "time_sent_utc", "sender")
+    expected = [(i, *(r[c] for c in shown)) for i, r in enumerate(rows, start=1)]
+    got = q.thread_timeline(spark, root).orderBy("position").collect()
+    assert norm([(r["position"], *(r[c] for c in shown)) for r in got]) == norm(expected)
+    assert q.thread_timeline(spark, root, "no such thread").count() == 0
