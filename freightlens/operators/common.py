@@ -13,10 +13,11 @@ They encode two scale rules used throughout the library:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import nulls_last
+from freightlens.session import checkpoint_dir
 
 
 def least_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -58,3 +59,30 @@ def spread(df: DataFrame) -> DataFrame:
     """``df``, read from files, dealt over all cores if the files have fewer splits than there are cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def numbered(df: DataFrame, group: str, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: each row's place 1..n within its ``group`` by ``order``, without gaps.
+
+    A distributed rank that stays balanced when one group holds a large share
+    of all rows: rows are range-partitioned on (group, order), so a big group
+    spans several partitions; each partition numbers its part of every group,
+    the numbered rows are checkpointed (one fixed partition assignment), and
+    each part is shifted by the row counts of the same group in earlier
+    partitions, taken from a small (partition, group) count table.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
+    keys = [F.col(group).asc_nulls_first(), *order, F.col("_tie").asc()]
+    ranged = df.withColumn("_tie", tie).repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    local_w = Window.partitionBy("_part", group).orderBy(*keys)
+    checkpoint_dir(spark)
+    local = ranged.withColumn("_local", F.row_number().over(local_w)).checkpoint(eager=True)
+    counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        "_part", F.col(group).alias("_g"), "_off"
+    )
+    joined = local.join(offsets, (local["_part"] == offsets["_part"]) & local[group].eqNullSafe(offsets["_g"]))
+    return joined.select(*[local[c] for c in df.columns], (local["_local"] + F.col("_off")).cast("int").alias(name))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import domain_of, has_external_recipient
-from freightlens.operators.common import null_safe_join
-from freightlens.session import checkpoint_dir
+from freightlens.operators.common import null_safe_join, numbered
 
 
 def drop_internal_only(df: DataFrame) -> DataFrame:
@@ -76,32 +75,8 @@ def message_order() -> list[Column]:
 
 
 def number_thread_messages(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Position of each row in its thread by (send time, message id, receive time); 1..n, no gaps.
-
-    A distributed rank that stays balanced when one thread holds a large share
-    of all rows: rows are range-partitioned on (thread, message order), so a big
-    thread spans several partitions; each partition numbers its part of every
-    thread, the numbered rows are checkpointed (one fixed partition assignment),
-    and each part is shifted by the row counts of the same thread in earlier
-    partitions, taken from a small (partition, thread) count table.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
-    keys = [F.col("conversation_id").asc_nulls_first(), *message_order(), F.col("_tie").asc()]
-    ranged = df.withColumn("_tie", tie).repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
-    local_w = Window.partitionBy("_part", "conversation_id").orderBy(*keys)
-    checkpoint_dir(spark)
-    local = ranged.withColumn("_local", F.row_number().over(local_w)).checkpoint(eager=True)
-    counts = local.groupBy("_part", "conversation_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("conversation_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
-        "_part", F.col("conversation_id").alias("_c"), "_off"
-    )
-    joined = local.join(
-        offsets, (local["_part"] == offsets["_part"]) & local["conversation_id"].eqNullSafe(offsets["_c"])
-    )
-    return joined.select(*[local[c] for c in df.columns], (local["_local"] + F.col("_off")).cast("int").alias("position"))
+    """Position of each row in its thread by (send time, message id, receive time); 1..n, no gaps."""
+    return numbered(df, "conversation_id", message_order(), "position", partitions)
 
 
 def thread_timeline(df: DataFrame, conversation_id: str | Column) -> DataFrame:

@@ -39,7 +39,7 @@ from freightlens.operators import (
     sketches,
     threads,
 )
-from freightlens.operators.common import spread
+from freightlens.operators.common import numbered, spread
 from freightlens.operators.models import (
     accuracy_report,
     predict_tracking,
@@ -225,8 +225,8 @@ def contact_concentration_ranking(spark: SparkSession, root: str) -> DataFrame:
     both = carrier_recipient_contacts(spark, root).withColumn("direction", F.lit("recipient")).unionByName(
         carrier_sender_contacts(spark, root).withColumn("direction", F.lit("sender"))
     )
-    order = Window.partitionBy("direction").orderBy(F.desc("top_pct"), F.desc("total"), "carrier_code")
-    ranked = contacts.top_contact(both).withColumn("rank", F.row_number().over(order).cast("int"))
+    order = [F.desc("top_pct"), F.desc("total"), F.asc("carrier_code")]
+    ranked = numbered(contacts.top_contact(both), "direction", order, "rank")
     return ranked.select("direction", "rank", "carrier_code", "carrier_name", "top_address", "top_pct", "total")
 
 

@@ -14,7 +14,7 @@ from freightlens.operators import audits
 from freightlens.operators.models import readiness_model
 from freightlens.plans import queries as q
 from freightlens.sources.tables import SCHEMAS, scan_table
-from freightlens.streaming.jobs import merge_ingest_batch
+from freightlens.streaming.jobs import ingest_messages
 
 
 def credits_by_hand(rows, flat):
@@ -71,8 +71,8 @@ def event(spark, **changes):
 def test_rows_a_few_microseconds_apart_are_both_kept(spark, tmp_path):
     both = event(spark).unionByName(event(spark, time_received_utc=dt.datetime(2025, 3, 1, 9, 0, 0, 200)))
     assert audits.duplicate_delivery_report(both).first().distinct_rows == 2
-    merge_ingest_batch(spark, str(tmp_path / "messages"), both.unionByName(event(spark)))
-    assert spark.read.parquet(str(tmp_path / "messages")).count() == 2
+    both.unionByName(event(spark)).write.parquet(str(tmp_path / "inbox"))
+    assert ingest_messages(spark, str(tmp_path / "inbox"), str(tmp_path / "state")).count() == 2
 
 
 def test_only_whole_arrays_of_strings_are_lists(spark):
