@@ -66,3 +66,8 @@ def test_relational_jobs_stay_on_the_jvm(spark, root):
     for job in ("extract_tracking_messages", "build_load_crosswalk", "refnum_lookup", "thread_summary", "strip_tags_fallback"):
         p = plan_of(getattr(q, job)(spark, root))
         assert "EvalPython" not in p
+
+
+def test_word_runs_are_shuffled_once_to_find_quotes(spark, root):
+    plan = q.new_message_text(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bGenerate inline", plan)) == 1
