@@ -70,8 +70,14 @@ def split_by_time(df: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]
 
 
 def train_tracking_classifier(messages: DataFrame, cutoff: dt.date, model_path: str | None = None):
-    """Fit on messages sent before ``cutoff``; returns (model, held-out messages with text)."""
-    rows = tracking_label(message_text(messages.filter(F.col("classification").isNotNull() & F.col("time_sent_utc").isNotNull())))
+    """Fit on messages sent before ``cutoff``; returns (model, held-out messages with text).
+
+    ``messages`` has the ``text`` of :func:`message_text`. It is kept in the checkpoint folder, since fitting,
+    prediction and the report each read it.
+    """
+    checkpoint_dir(messages.sparkSession)
+    labelled = tracking_label(messages.filter(F.col("classification").isNotNull() & F.col("time_sent_utc").isNotNull()))
+    rows = labelled.select("message_id", "time_sent_utc", "text", "label").checkpoint()
     train, held = split_by_time(rows, cutoff)
     model = classifier_pipeline().fit(train)
     if model_path:

@@ -71,3 +71,7 @@ def test_relational_jobs_stay_on_the_jvm(spark, root):
 def test_word_runs_are_shuffled_once_to_find_quotes(spark, root):
     plan = q.new_message_text(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"\bGenerate inline", plan)) == 1
+
+
+def test_classified_mail_is_read_from_what_the_training_kept(spark, root):
+    assert "Scan parquet" not in plan_of(q.tracking_message_classifier(spark, root))
