@@ -75,3 +75,7 @@ def test_word_runs_are_shuffled_once_to_find_quotes(spark, root):
 
 def test_classified_mail_is_read_from_what_the_training_kept(spark, root):
     assert "Scan parquet" not in plan_of(q.tracking_message_classifier(spark, root))
+
+
+def test_accuracy_is_reported_from_what_the_training_kept(spark, root):
+    assert "Scan parquet" not in plan_of(q.tracking_classifier_accuracy(spark, root))
