@@ -79,7 +79,8 @@ def train_tracking_classifier(messages: DataFrame, cutoff: dt.date, model_path:
     labelled = tracking_label(messages.filter(F.col("classification").isNotNull() & F.col("time_sent_utc").isNotNull()))
     rows = labelled.select("message_id", "time_sent_utc", "text", "label").checkpoint()
     train, held = split_by_time(rows, cutoff)
-    model = classifier_pipeline().fit(train)
+    # Each task shuffles a gradient over all features in every step, however few messages it has.
+    model = classifier_pipeline().fit(train.coalesce(messages.sparkSession.sparkContext.defaultParallelism))
     if model_path:
         model.write().save(model_path)
     return model, train, held

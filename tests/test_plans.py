@@ -1,10 +1,13 @@
 """Physical-plan checks: pushdown, pruning, no Cartesian products, Python only where intended."""
 
+import datetime as dt
 import re
+from types import SimpleNamespace
 
 import pytest
 from conftest import tables
 
+from freightlens.operators import models
 from freightlens.plans import queries as q
 
 
@@ -79,3 +82,15 @@ def test_classified_mail_is_read_from_what_the_training_kept(spark, root):
 
 def test_accuracy_is_reported_from_what_the_training_kept(spark, root):
     assert "Scan parquet" not in plan_of(q.tracking_classifier_accuracy(spark, root))
+
+
+def test_more_mail_does_not_mean_more_training_tasks(spark, monkeypatch):
+    # Made-up mail in many more partitions than there are cores.
+    cores = spark.sparkContext.defaultParallelism
+    sent = dt.datetime(2025, 5, 1)
+    rows = [(f"m{i}", f"load {i}", "Tracking" if i % 2 else "Other", sent) for i in range(100)]
+    mail = spark.createDataFrame(rows, "message_id string, text string, classification string, time_sent_utc timestamp")
+    fitted = []
+    monkeypatch.setattr(models, "classifier_pipeline", lambda: SimpleNamespace(fit=fitted.append))
+    models.train_tracking_classifier(mail.repartition(5 * cores), dt.date(2025, 5, 20))
+    assert fitted[0].count() == len(rows) and fitted[0].rdd.getNumPartitions() <= cores
